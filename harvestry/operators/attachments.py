@@ -15,8 +15,8 @@ def distinct_attempts(fetch_log: DataFrame) -> DataFrame:
 
 
 def is_success():
-    """An attempt answered 200 with no transport error."""
-    return (F.col("status_code") == 200) & F.col("error").isNull()
+    """An attempt answered 200 with no transport error (never null)."""
+    return F.coalesce((F.col("status_code") == 200) & F.col("error").isNull(), F.lit(False))
 
 
 def attempt_order():

@@ -125,3 +125,74 @@ def changed_recaptures(item_pages_all: DataFrame) -> DataFrame:
 def latest_capture_rows(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     lean = usable_captures(snapshots, profile).select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
     return latest_per_url(lean)
+
+
+# Reference SQL (DuckDB) for the functions above; snapshots is a view.
+_MAINTENANCE = "'https://repositorio.example.edu/maintenance.html'"
+_CAPTURES = "(SELECT DISTINCT capture_id, url, final_url, http_status, fetched_at, ingested_at FROM snapshots)"
+_LAG_US = "(epoch_us(ingested_at) - epoch_us(fetched_at))"
+_PAGE_TYPE = (
+    "CASE WHEN contains(url, '/browse?') THEN 'listing' "
+    "WHEN suffix(url, '?show=full') THEN 'full_record' ELSE 'item' END"
+)
+
+OUTAGE_CAPTURES_BY_DAY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS day, COUNT(*) AS all_captures,
+  CAST(SUM(CASE WHEN final_url = {_MAINTENANCE} THEN 1 ELSE 0 END) AS BIGINT) AS outage_captures,
+  SUM(CASE WHEN final_url = {_MAINTENANCE} THEN 1 ELSE 0 END)::DOUBLE / COUNT(*) AS outage_share
+FROM {_CAPTURES} WHERE fetched_at IS NOT NULL GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT capture_id, url, fetched_at, ingested_at, CAST(floor({_LAG_US} / 1000000.0) AS BIGINT) AS delay_seconds
+FROM {_CAPTURES} WHERE fetched_at IS NOT NULL AND {_LAG_US} > 86400000000
+"""
+
+CAPTURE_LAG_BY_PAGE_TYPE_SQL = f"""
+WITH c AS (
+  SELECT {_PAGE_TYPE} AS page_type, CAST(floor({_LAG_US} / 1000000.0) AS BIGINT) AS lag
+  FROM {_CAPTURES} WHERE fetched_at IS NOT NULL
+)
+SELECT page_type, COUNT(*) AS captures, MAX(lag) AS max_lag_seconds,
+  CAST(SUM(CASE WHEN lag > 86400 THEN 1 ELSE 0 END) AS BIGINT) AS late_captures
+FROM c GROUP BY page_type
+"""
+
+_LATEST = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, ingested_at DESC, capture_id DESC) AS rn
+    FROM (SELECT DISTINCT capture_id, url, final_url, fetched_at, ingested_at FROM snapshots
+          WHERE http_status = 200 AND html IS NOT NULL AND final_url <> {_MAINTENANCE})
+  ) WHERE rn = 1
+"""
+
+REDIRECTED_REQUESTS_SQL = f"""
+SELECT url, final_url, {_PAGE_TYPE} AS page_type FROM ({_LATEST}) WHERE final_url <> url
+"""
+
+WITHDRAWN_ITEMS_SQL = f"""
+WITH c AS (
+  SELECT * FROM {_CAPTURES}
+  WHERE http_status IS NOT NULL AND final_url <> {_MAINTENANCE}
+    AND NOT contains(url, '/browse?') AND NOT suffix(url, '?show=full')
+), r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, ingested_at DESC, capture_id DESC) AS rn
+  FROM c
+)
+SELECT url, fetched_at,
+  EXISTS (SELECT 1 FROM c AS c2 WHERE c2.url = r.url AND c2.http_status = 200) AS had_content
+FROM r WHERE rn = 1 AND http_status = 404
+"""
+
+LISTING_COVERAGE_GAPS_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT COALESCE(TRY_CAST(regexp_extract(url, 'offset=([0-9]+)', 1) AS BIGINT), 0) AS off
+  FROM ({_LATEST}) WHERE contains(url, '/browse?')
+), s AS (
+  SELECT unnest(generate_series(0, (SELECT MAX(off) FROM o), 20)) AS missing_offset
+)
+SELECT CAST(missing_offset AS BIGINT) AS missing_offset FROM s
+WHERE missing_offset NOT IN (SELECT off FROM o)
+"""

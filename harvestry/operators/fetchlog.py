@@ -117,3 +117,67 @@ def partial_stored_files(stored_files: DataFrame) -> DataFrame:
     return stored_files.filter(stored_bytes != F.col("size_bytes")).select(
         "path", "size_bytes", stored_bytes.alias("stored_bytes")
     )
+
+
+# Reference SQL (DuckDB) for the functions above; fetch_log and stored_files
+# are views under their names. Exact copies of a log row count once.
+_ATTEMPTS = "(SELECT DISTINCT * FROM fetch_log)"
+_OK = "(status_code = 200 AND error IS NULL)"
+
+RETRY_CANDIDATES_SQL = f"""
+WITH per_url AS (
+  SELECT url, COUNT(*) AS attempts, MAX(fetched_at) AS last_attempt_at,
+    COALESCE(BOOL_OR(COALESCE({_OK}, false)), false) AS ever_ok
+  FROM {_ATTEMPTS} GROUP BY url
+)
+SELECT url, attempts, last_attempt_at FROM per_url
+WHERE NOT ever_ok AND attempts < 823
+  AND last_attempt_at <= (SELECT MAX(fetched_at) FROM fetch_log) - INTERVAL 420 SECOND
+"""
+
+TRANSFER_STATUS_TEXT_SQL = f"""
+SELECT attempt_id,
+  CASE WHEN status_code IS NULL THEN NULL
+       WHEN status_code = 200 AND declared_bytes IS NULL
+         THEN printf('%.2f MB descargados de tamaño desconocido', COALESCE(received_bytes, 0)::DOUBLE / 1048576)
+       WHEN status_code = 200
+         THEN printf('%.2f MB descargados de %.2f MB', COALESCE(received_bytes, 0)::DOUBLE / 1048576,
+                     declared_bytes::DOUBLE / 1048576)
+       ELSE 'Error al descargar el archivo: ' || status_code::VARCHAR END AS status
+FROM {_ATTEMPTS}
+"""
+
+INCOMPLETE_DOWNLOADS_SQL = f"""
+SELECT attempt_id, url, declared_bytes, received_bytes, declared_bytes - received_bytes AS missing_bytes
+FROM {_ATTEMPTS}
+WHERE status_code = 200 AND (error IS NOT NULL OR COALESCE(received_bytes < declared_bytes, false))
+"""
+
+DOWNLOAD_VOLUME_BY_DAY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS day, COUNT(*) AS downloads,
+  CAST(COALESCE(SUM(received_bytes), 0) AS BIGINT) AS bytes, COUNT(DISTINCT url) AS distinct_urls
+FROM {_ATTEMPTS} WHERE {_OK} GROUP BY 1
+"""
+
+FETCH_OUTCOMES_BY_DAY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS day,
+  CASE WHEN status_code IS NULL THEN 'transport_error'
+       WHEN status_code = 200 AND error IS NULL THEN 'success'
+       WHEN status_code = 200 THEN 'incomplete' ELSE 'http_error' END AS outcome,
+  COUNT(*) AS attempts
+FROM {_ATTEMPTS} GROUP BY 1, 2
+"""
+
+MOST_RETRIED_URLS_SQL = f"""
+WITH per_url AS (
+  SELECT url, COUNT(*) AS attempts, CAST(SUM(CASE WHEN {_OK} THEN 1 ELSE 0 END) AS BIGINT) AS successes
+  FROM {_ATTEMPTS} GROUP BY url
+)
+SELECT CAST(row_number() OVER (ORDER BY attempts DESC, url) AS INTEGER) AS rank, url, attempts, successes
+FROM per_url ORDER BY attempts DESC, url LIMIT 20
+"""
+
+PARTIAL_STORED_FILES_SQL = """
+SELECT path, size_bytes, CAST(octet_length(content) AS BIGINT) AS stored_bytes
+FROM stored_files WHERE octet_length(content) <> size_bytes
+"""

@@ -99,3 +99,27 @@ def new_catalog_rows(candidates: DataFrame, prior_sheet: DataFrame, next_index)
     one_per_url = first_per_key(fresh, "item_url", CRAWL_ORDER)
     one_per_title = first_per_key(one_per_url, "title", CRAWL_ORDER)
     return number_in_order(one_per_title, CRAWL_ORDER, next_index)
+
+
+# Reference SQL (DuckDB) for ``resume_point`` over the prior_sheet table.
+RESUME_POINT_SQL = """
+WITH r AS (
+  SELECT DISTINCT indice,
+    COALESCE(TRY_CAST(regexp_extract(url_base, 'offset=([0-9]+)', 1) AS BIGINT), 0) AS off
+  FROM prior_sheet
+)
+SELECT CAST(COALESCE(MAX(indice), 0) + 1 AS BIGINT) AS next_index,
+  CAST(COALESCE((SELECT MAX(off) FROM r WHERE indice = (SELECT MAX(indice) FROM r)), 0) AS BIGINT) AS resume_offset
+FROM r
+"""
+
+# Reference SQL (DuckDB) for the listing offsets of captured and sheet URLs.
+LISTING_OFFSETS_SQL = """
+WITH urls AS (
+  SELECT url FROM snapshots WHERE contains(url, '/browse?')
+  UNION
+  SELECT url_base AS url FROM prior_sheet WHERE url_base IS NOT NULL
+)
+SELECT url, COALESCE(TRY_CAST(regexp_extract(url, 'offset=([0-9]+)', 1) AS BIGINT), 0) AS listing_offset
+FROM urls
+"""

@@ -60,3 +60,23 @@ def latest_snapshots(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
 def distinct_captures(snapshots: DataFrame, columns) -> DataFrame:
     """Captures counted once each, whatever copies were delivered."""
     return snapshots.select(*columns).dropDuplicates(["capture_id"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the
+# functions above.
+LATEST_SNAPSHOTS_SQL = """
+WITH usable AS (
+  SELECT DISTINCT capture_id, url, final_url, fetched_at, ingested_at
+  FROM snapshots
+  WHERE http_status = 200 AND html IS NOT NULL
+    AND final_url <> 'https://repositorio.example.edu/maintenance.html'
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, ingested_at DESC, capture_id DESC) AS rn
+  FROM usable
+)
+SELECT url, capture_id, final_url, fetched_at,
+  CASE WHEN contains(url, '/browse?') THEN 'listing'
+       WHEN suffix(url, '?show=full') THEN 'full_record' ELSE 'item' END AS page_type
+FROM ranked WHERE rn = 1
+"""
