@@ -89,15 +89,23 @@ def _make_parser(profile: SiteProfile):
     return run
 
 
-def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, min_partitions: int | None = None) -> DataFrame:
     """Parse every row of ``pages`` (capture columns, ``page_type`` and ``html``).
 
     Returns the capture columns and ``PAGE_FIELDS``; ``html`` is dropped.
+    Parsing costs far more CPU per byte than scanning, so when the scan yields
+    fewer partitions than ``min_partitions`` (default: the cluster's
+    parallelism), pages are first spread by ``capture_id``. Large inputs already
+    arrive in many file splits and are parsed where they are read.
     """
     from harvestry.session import ship_package
 
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     inputs = pages.select(*PASS_THROUGH, "html")
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if inputs.rdd.getNumPartitions() < wanted:
+        inputs = inputs.repartition(wanted, "capture_id")
     in_schema = {f.name: f for f in inputs.schema.fields}
     out_schema = T.StructType([in_schema[n] for n in PASS_THROUGH] + PAGE_FIELDS.fields)
     return inputs.mapInArrow(_make_parser(profile), out_schema)
