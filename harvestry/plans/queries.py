@@ -368,3 +368,31 @@ def load_prior_sheet(spark, root):
 
 def validate_prior_sheet(spark, root):
     return sheet.validate_prior_sheet(read_prior_sheet(spark, root))
+
+
+# -------------------------------------------------------------- streaming
+
+def snapshot_stream_dedup(spark, root):
+    """Stream the captures into a capture table once each; returns the table."""
+    from harvestry.session import new_scratch_path
+    from harvestry.streaming import ingest
+
+    work = new_scratch_path(spark, "capture-stream")
+    query = ingest.ingest_captures(
+        ingest.capture_stream(spark, f"{root.rstrip('/')}/snapshots.parquet"), f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return ingest.read_capture_table(spark, f"{work}/table").select(*ingest.CAPTURE_COLUMNS)
+
+
+def track_fetch_state(spark, root):
+    """Stream the download log into the per-URL fetch state; returns the state."""
+    from harvestry.session import new_scratch_path
+    from harvestry.streaming import ingest
+
+    work = new_scratch_path(spark, "fetch-state")
+    query = ingest.track_fetch_state(
+        ingest.attempt_stream(spark, f"{root.rstrip('/')}/fetch_log.parquet"), f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return ingest.read_fetch_state(spark, f"{work}/table")
