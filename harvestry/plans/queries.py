@@ -396,3 +396,19 @@ def track_fetch_state(spark, root):
     )
     query.awaitTermination()
     return ingest.read_fetch_state(spark, f"{work}/table")
+
+
+def harvest_stream(spark, root):
+    """Run the incremental harvest over the captures as a stream; returns the rows."""
+    from harvestry.session import new_scratch_path
+    from harvestry.streaming import harvest as sh
+    from harvestry.streaming.ingest import capture_stream
+
+    ship_package(spark)
+    work = new_scratch_path(spark, "harvest-stream")
+    query = sh.harvest_stream(
+        spark, capture_stream(spark, f"{root.rstrip('/')}/snapshots.parquet"), read_prior_sheet(spark, root),
+        f"{work}/out", f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return sh.read_stream_catalog(spark, f"{work}/out")

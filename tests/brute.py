@@ -196,3 +196,56 @@ def reconcile(root, rows, pages, keys):
             ext = None if url is None else url_extension(url)
             out.append((c["item_index"], i, url, ext, path, outcome, status))
     return out
+
+
+def stream_harvest(root):
+    """Catalog rows of the incremental harvest: captures applied one arrival time
+    at a time; after each, the ready candidates are taken in crawl order."""
+    caps = {}
+    for r in table(root, "snapshots"):
+        if r["http_status"] == 200 and r["html"] is not None and r["final_url"] != MAINT:
+            caps[r["capture_id"]] = r
+    prior = table(root, "prior_sheet")
+    next_index, resume_offset = resume(prior)
+    urls = {r["url_repo"] for r in prior}
+    titles = {r["titulo"] for r in prior}
+    latest, parsed, rows = {}, {}, []
+
+    def rec(r):
+        return (r["fetched_at"] is not None, r["fetched_at"] or OLDEST, r["ingested_at"], r["capture_id"])
+
+    def fields(r):
+        if r["capture_id"] not in parsed:
+            parsed[r["capture_id"]] = page_fields(page_type(r["url"]), r["final_url"], r["html"], DEFAULT_PROFILE)
+        return parsed[r["capture_id"]]
+
+    order = sorted(caps.values(), key=lambda r: (r["ingested_at"], r["capture_id"]))
+    times = sorted({r["ingested_at"] for r in order})
+    i = 0
+    for t in times:
+        while i < len(order) and order[i]["ingested_at"] == t:
+            r = order[i]
+            if r["url"] not in latest or rec(r) > rec(latest[r["url"]]):
+                latest[r["url"]] = r
+            i += 1
+        cands = []
+        for url, r in latest.items():
+            if page_type(url) != "listing" or offset_of(url) < resume_offset:
+                continue
+            for pos, link in enumerate(fields(r)["item_links"]):
+                page = latest.get(link) if link is not None else None
+                if page is None or page_type(link) != "item":
+                    continue
+                f = fields(page)
+                if not f["has_title"]:
+                    continue
+                if f["full_record_url"] is not None and f["full_record_url"] not in latest:
+                    continue
+                cands.append((offset_of(url), pos, url, page["final_url"], f["title"]))
+        for off, pos, lurl, item_url, title in sorted(cands):
+            if item_url in urls or title in titles:
+                continue
+            urls.add(item_url)
+            titles.add(title)
+            rows.append((next_index + len(rows), off, pos, lurl, item_url, title))
+    return rows
