@@ -412,3 +412,25 @@ def harvest_stream(spark, root):
     )
     query.awaitTermination()
     return sh.read_stream_catalog(spark, f"{work}/out")
+
+
+# ------------------------------------------------------------ fetch, store
+
+def fetch_pending(spark, root):
+    """Fetch what the harvest still needs (pages, then attachments) over HTTP;
+    every attempt is a row, failures included."""
+    from harvestry.plans.jobs import fetch_pending as run
+    from harvestry.session import new_scratch_path
+
+    return run(spark, root, new_scratch_path(spark, "fetches"), min_interval_s=1.0).drop("content")
+
+
+def store_attachments(spark, root):
+    """Fetch attachments not stored yet and store complete bodies; returns the
+    stored paths and sizes."""
+    from harvestry.plans.jobs import fetch_and_store
+    from harvestry.session import new_scratch_path
+
+    return fetch_and_store(spark, root, new_scratch_path(spark, "store"), min_interval_s=1.0).select(
+        "path", "size_bytes", "stored_at"
+    )
