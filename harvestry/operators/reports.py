@@ -187,7 +187,7 @@ def near_duplicate_titles(titles: DataFrame) -> DataFrame:
 
 
 def prior_item_drift(prior_sheet: DataFrame, titles: DataFrame) -> DataFrame:
-    rows = prior_sheet.select("indice", "url_repo", "titulo").distinct()
+    rows = prior_sheet.distinct().select("indice", "url_repo", "titulo")
     return (
         rows.join(titles.select(F.col("url").alias("url_repo"), F.col("title").alias("page_title")), "url_repo")
         .filter(F.col("page_title") != F.col("titulo"))

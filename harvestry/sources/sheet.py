@@ -101,13 +101,14 @@ def load_prior_sheet(prior_sheet: DataFrame) -> DataFrame:
 
 
 def prior_as_catalog(prior_sheet: DataFrame) -> DataFrame:
-    """The sheet's rows as catalog rows for merging: index, title, URLs."""
-    return prior_sheet.select(
+    """The sheet's rows as catalog rows for merging: index, title, URLs; one
+    per distinct sheet row (exact copies once)."""
+    return prior_sheet.distinct().select(
         F.col("indice").alias("item_index"),
         F.col("titulo").alias("title"),
         F.col("url_repo").alias("item_url"),
         F.col("url_base").alias("listing_url"),
-    ).distinct()
+    )
 
 
 def validate_prior_sheet(prior_sheet: DataFrame) -> DataFrame:
