@@ -25,21 +25,22 @@ def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
 def number_in_order(df: DataFrame, order: list, start, name: str = "item_index") -> DataFrame:
     """Add ``name``: 0-based rank of each row by ``order`` plus ``start``, gapless.
 
-    ``order`` must be a unique key so that the numbering is deterministic.
-    Rows are range-partitioned by ``order`` and numbered inside their partition;
-    each partition then adds the number of rows in the partitions before it. The
-    numbered rows are checkpointed to the shared folder first, so a retried task
-    cannot see a different partitioning than the counts were taken from.
+    ``order`` must be a unique key so that the numbering is deterministic. The
+    input is checkpointed to the shared folder once; rows are then
+    range-partitioned by ``order`` (so a crowded key range is split across
+    tasks), numbered inside their partition, and shifted by the number of rows
+    in the partitions before them. Range bounds are sampled from the
+    checkpointed rows, so a recomputed stage sees the same partitions.
     """
     spark = df.sparkSession
     scratch_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    fixed = df.checkpoint(eager=True)
+    tagged = (
+        fixed.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
