@@ -3,7 +3,7 @@ can reach from the first listing page."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.operators.pages import item_links, listing_offset
@@ -71,3 +71,29 @@ def reachable_pages(latest_pages: DataFrame, checkpoint_every: int = 8) -> DataF
             reached = reached.checkpoint(eager=True)
     types = latest_pages.select("url", "page_type")
     return reached.join(types, "url").select("url", "page_type", "depth")
+
+
+def listing_pages(
+    spark: SparkSession,
+    template: str,
+    start: int = 0,
+    step: int = 20,
+    stop_at: int = 2999,
+    max_offset: int = 5879,
+) -> DataFrame:
+    """Listing URLs to walk: one per offset from ``start`` in steps of ``step``,
+    up to and including the first offset at or beyond ``stop_at``, never past
+    ``max_offset``. ``template`` holds ``{offset}``. The defaults give offsets
+    0 to 3000, 151 pages.
+    """
+    if start >= stop_at:
+        last = start
+    else:
+        last = start + -(-(stop_at - start) // step) * step
+    last = min(last, max_offset)
+    offsets = spark.range(start, last + 1, step) if last >= start else spark.range(0)
+    head, _, tail = template.partition("{offset}")
+    return offsets.select(
+        F.col("id").alias("listing_offset"),
+        F.concat(F.lit(head), F.col("id").cast("string"), F.lit(tail)).alias("listing_url"),
+    )

@@ -44,6 +44,7 @@ def resolve_candidates(links: DataFrame, latest_pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("has_title"), F.lit(False)).alias("has_title"),
         F.col("title"),
         F.col("full_record_url"),
+        F.col("parse_error").alias("item_parse_error"),
     )
     full = latest_pages.select(
         F.col("url").alias("full_record_url"),
@@ -53,6 +54,7 @@ def resolve_candidates(links: DataFrame, latest_pages: DataFrame) -> DataFrame:
     joined = links.join(target, "url", "left").join(full, "full_record_url", "left")
     reason = (
         F.when(F.col("item_captured").isNull(), F.lit("not_captured"))
+        .when(F.col("item_parse_error").isNotNull(), F.lit("parse_error"))
         .when(~F.col("has_title"), F.lit("no_title"))
         .when(F.col("full_record_url").isNotNull() & F.col("full_captured").isNull(), F.lit("full_record_not_captured"))
     )
@@ -61,10 +63,12 @@ def resolve_candidates(links: DataFrame, latest_pages: DataFrame) -> DataFrame:
 
 def crawl_failures(listing_pages: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
     """Pages met by the crawl but not usable, one row per (url, page_type)."""
-    no_links = listing_pages.filter(F.size("item_links") == 0).select(
-        "url", F.lit("listing").alias("page_type"), F.lit("no_links").alias("error")
+    no_links = listing_pages.filter(F.coalesce(F.size("item_links"), F.lit(0)) <= 0).select(
+        "url",
+        F.lit("listing").alias("page_type"),
+        F.when(F.col("parse_error").isNotNull(), F.lit("parse_error")).otherwise(F.lit("no_links")).alias("error"),
     )
-    items = candidates.filter(F.col("failure").isin("not_captured", "no_title")).select(
+    items = candidates.filter(F.col("failure").isin("not_captured", "parse_error", "no_title")).select(
         "url", F.lit("item").alias("page_type"), F.col("failure").alias("error")
     )
     missing_full = (

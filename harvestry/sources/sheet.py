@@ -198,3 +198,72 @@ def to_wide(catalog: DataFrame, slots: int = WIDE_SLOTS, on_overflow: str = "err
             )
             cols.append(value.alias(name))
     return base.select(*cols)
+
+
+# ------------------------------------------------------------------ reading
+
+CATALOG_DDL = (
+    "item_index bigint, identifier string, title string, authors array<string>, authors_raw array<string>, "
+    "abstract string, collections array<string>, date_issued string, listing_url string, item_url string, "
+    "persistent_url string, storage_key string, metadata_path string, "
+    "attachments array<struct<ordinal:int,url:string,ext:string,path:string,outcome:string,status:string>>"
+)
+
+
+def read_catalog(spark, path: str, layout: str = "nested") -> DataFrame:
+    """The catalog at ``path``, or an empty one with the catalog schema.
+
+    ``layout='nested'`` reads the Parquet catalog table; ``layout='wide'`` reads
+    a sheet written by ``write_wide_csv`` (slot i is attachment i) back into
+    nested rows, trimming cells and turning the missing-value texts into nulls.
+    Outcomes are not in the sheet and come back null.
+    """
+    from pyspark.errors import AnalysisException
+
+    blocks = BLOCK_HEADERS
+    empty = spark.createDataFrame([], CATALOG_DDL)
+    try:
+        if layout == "nested":
+            return spark.read.schema(CATALOG_DDL).parquet(path)
+        wide = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    except AnalysisException:
+        return empty
+    if layout != "wide":
+        raise ValueError("layout must be 'nested' or 'wide'")
+
+    def cell(name):
+        return F.regexp_replace(F.coalesce(F.col(f"`{name}`"), F.lit("")), r"^\s+|\s+$", "")
+
+    atts = F.filter(
+        F.array(*[
+            F.struct(
+                F.lit(i + 1).alias("ordinal"),
+                cell(slot_names(blocks[2][0])[i]).alias("url"),
+                cell(slot_names(blocks[1][0])[i]).alias("ext"),
+                cell(slot_names(blocks[0][0])[i]).alias("path"),
+                F.lit(None).cast("string").alias("outcome"),
+                cell(slot_names(blocks[3][0])[i]).alias("status"),
+            )
+            for i in range(WIDE_SLOTS)
+        ]),
+        lambda a: (a["path"] != "") | (a["url"] != "") | (a["status"] != ""),
+    )
+    text = {name: cell(name) for name in SHEET_HEADERS}
+    return wide.select(
+        text["Indice"].cast("bigint").alias("item_index"),
+        F.col("`dc.identifier`").alias("identifier"),
+        F.col("Titulo").alias("title"),
+        F.when(text["Autores"] == MISSING_TEXT, F.lit(None)).when(text["Autores"] == "", F.array().cast("array<string>"))
+        .otherwise(F.split(text["Autores"], "- ")).alias("authors"),
+        F.lit(None).cast("array<string>").alias("authors_raw"),
+        F.when(text["Abstract"] != MISSING_TEXT, F.col("Abstract")).alias("abstract"),
+        F.when(text["Coleccion"] == MISSING_TEXT, F.lit(None)).when(text["Coleccion"] == "", F.array().cast("array<string>"))
+        .otherwise(F.split(text["Coleccion"], ", ")).alias("collections"),
+        F.when(text["dc.date.issued"] != MISSING_TEXT, F.col("`dc.date.issued`")).alias("date_issued"),
+        F.col("URL_Base").alias("listing_url"),
+        F.col("Url_Repo").alias("item_url"),
+        F.when(text["DOI"] != MISSING_TEXT, F.col("DOI")).alias("persistent_url"),
+        F.lit(None).cast("string").alias("storage_key"),
+        F.when(text["Metadato"] != NO_METADATA_PATH, F.col("Metadato")).alias("metadata_path"),
+        atts.alias("attachments"),
+    )

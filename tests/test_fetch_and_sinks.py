@@ -91,3 +91,18 @@ def test_catalog_append_is_idempotent(spark, harvest_run):
     again = run_harvest(spark, root, work)
     assert again["catalog"].count() == 0
     assert spark.read.parquet(f"{work}/catalog").count() == before
+
+
+def test_wide_sheet_reads_back(spark, harvest_run):
+    from harvestry.sources.sheet import read_catalog
+
+    _, work, _ = harvest_run
+    nested = {r.item_index: r for r in read_catalog(spark, f"{work}/catalog").collect()}
+    wide = {r.item_index: r for r in read_catalog(spark, f"{work}/sheet", layout="wide").collect()}
+    assert wide.keys() == nested.keys()
+    for idx, row in nested.items():
+        back = wide[idx]
+        assert (back.title, back.item_url, back.abstract, back.collections) == (row.title, row.item_url, row.abstract, row.collections)
+        kept = [a for a in row.attachments[:30] if a.outcome in ("existing", "downloaded")]
+        assert [a.path for a in back.attachments if a.path.startswith("doc/")] == [a.path for a in kept]
+    assert read_catalog(spark, f"{work}/no-such-table").count() == 0
