@@ -36,6 +36,15 @@ class Harvest:
     def __init__(self, store: PageStore):
         self.store = store
         self.spark = store.spark
+        self._written: dict = {}
+
+    def _written_once(self, name: str, build) -> DataFrame:
+        """A table many outputs read, written once to the shared scratch folder."""
+        if name not in self._written:
+            path = new_scratch_path(self.spark, name)
+            build().write.parquet(path)
+            self._written[name] = self.spark.read.parquet(path)
+        return self._written[name]
 
     @classmethod
     def open(cls, spark, root: str) -> "Harvest":
@@ -108,7 +117,7 @@ class Harvest:
 
     @property
     def identifiers(self) -> DataFrame:
-        return rec.resolve_identifiers(self.items, self.metadata_rows)
+        return self._written_once("identifiers", lambda: rec.resolve_identifiers(self.items, self.metadata_rows))
 
     @property
     def issued_dates(self) -> DataFrame:
@@ -116,8 +125,11 @@ class Harvest:
 
     @property
     def storage_keys(self) -> DataFrame:
-        idents = self.identifiers.join(self.items.select("item_index", "title"), "item_index")
-        return rec.storage_keys(idents, self.prior)
+        def build():
+            idents = self.identifiers.join(self.items.select("item_index", "title"), "item_index")
+            return rec.storage_keys(idents, self.prior)
+
+        return self._written_once("storage-keys", build)
 
     @property
     def authors(self) -> DataFrame:
@@ -140,8 +152,11 @@ class Harvest:
 
     @property
     def reconciled(self) -> DataFrame:
-        keyed = self.attachment_links.join(self.storage_keys.select("item_index", "storage_key"), "item_index")
-        return att.reconcile_attachments(keyed, self.store.stored_files, self.fetch_state)
+        def build():
+            keyed = self.attachment_links.join(self.storage_keys.select("item_index", "storage_key"), "item_index")
+            return att.reconcile_attachments(keyed, self.store.stored_files, self.fetch_state)
+
+        return self._written_once("attachments", build)
 
     @property
     def nested_attachments(self) -> DataFrame:
