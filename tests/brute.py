@@ -249,3 +249,50 @@ def stream_harvest(root):
             titles.add(title)
             rows.append((next_index + len(rows), off, pos, lurl, item_url, title))
     return rows
+
+
+def ascii_name(raw):
+    import unicodedata
+
+    kept = "".join(ch for ch in unicodedata.normalize("NFKD", raw) if ch.isascii() and (ch.isalnum() or ch in " -'"))
+    return kept.strip(" ")
+
+
+def rendered(rows, pages, keys):
+    out = {}
+    for c in rows:
+        page = pages[c["page_url"]]
+        fr = pages.get(c["full_record_url"]) if c["full_record_url"] else None
+        authors = page["authors_raw"]
+        colls = page["collections"]
+        date = None
+        if fr:
+            dates = [m for m in fr["metadata"] if m["label"] == "dc.date.issued" and m["value_text"] is not None]
+            date = dates[0]["value_own_text"] if dates else None
+        has_file = bool(fr and fr["has_export_table"])
+        out[c["item_index"]] = (
+            "No disponible" if authors is None else "- ".join(ascii_name(a) for a in authors),
+            "No disponible" if colls is None else ", ".join(colls),
+            page["abstract"] if page["abstract"] is not None else "No disponible",
+            date if date is not None else "No disponible",
+            page["persistent_url"] if page["persistent_url"] is not None else "No disponible",
+            f"metadato/{keys[c['item_index']][1]}.csv" if has_file else "sin meta ruta",
+        )
+    return out
+
+
+def export_lines(rows, pages, keys):
+    import csv
+    import io
+
+    out = set()
+    for c in rows:
+        fr = pages.get(c["full_record_url"]) if c["full_record_url"] else None
+        if not fr or not fr["has_export_table"]:
+            continue
+        export = [m for m in fr["metadata"] if m["in_export_table"]]
+        for i, m in enumerate(export):
+            buf = io.StringIO()
+            csv.writer(buf, delimiter="|", lineterminator="\r\n").writerow(m["cells"])
+            out.add((keys[c["item_index"]][1], i, buf.getvalue()))
+    return out

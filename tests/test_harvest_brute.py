@@ -56,3 +56,13 @@ def test_reconcile(spark, case):
     want = brute.reconcile(root, rows, pages, keys)
     got = [tuple(r) for r in q.reconcile_attachments(spark, root).collect()]
     assert normalise(got) == normalise(want)
+
+
+def test_rendered_fields_and_metadata_csv(spark, case):
+    root, rows, _, pages = case
+    idents = brute.identifiers(rows, pages)
+    keys = brute.storage_keys(rows, idents, brute.table(root, "prior_sheet"))
+    got = {r.item_index: tuple(r)[1:] for r in q.render_catalog_fields(spark, root).collect()}
+    assert got == brute.rendered(rows, pages, keys)
+    lines = {tuple(r) for r in q.export_metadata_csv(spark, root).collect()}
+    assert lines == brute.export_lines(rows, pages, keys)
