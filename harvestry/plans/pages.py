@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from harvestry.operators.extract import parse_pages
 from harvestry.operators.snapshots import latest_per_url, page_type, usable_captures
 from harvestry.profiles import DEFAULT_PROFILE, SiteProfile
-from harvestry.session import new_scratch_path
+from harvestry.session import arrow_batch_rows, new_scratch_path
 from harvestry.sources.tables import (
     read_fetch_log,
     read_prior_sheet,
@@ -25,6 +25,8 @@ from harvestry.sources.tables import (
 )
 
 _STORES: dict = {}
+# Pages per Arrow batch in the parse pass: a page can be hundreds of kilobytes.
+PAGES_PER_BATCH = 64
 
 
 class PageStore:
@@ -79,7 +81,8 @@ class PageStore:
     @cached_property
     def parsed(self) -> DataFrame:
         path = new_scratch_path(self.spark, "parsed-pages")
-        self.build_parsed().write.partitionBy("page_type").parquet(path)
+        with arrow_batch_rows(self.spark, PAGES_PER_BATCH):
+            self.build_parsed().write.partitionBy("page_type").parquet(path)
         return self.spark.read.parquet(path)
 
     def pages(self, kind: str, latest_only: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,20 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, rel)
         sc.addPyFile(archive)
         _shipped.add(key)
+
+
+@contextmanager
+def arrow_batch_rows(spark: SparkSession, limit: int):
+    """Cap rows per Arrow batch while a Python pass runs over large rows (whole
+    pages), so one batch stays a few megabytes; the previous setting is restored."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    current = int(previous) if previous else 10000
+    spark.conf.set(key, str(min(current, limit) if current > 0 else limit))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
