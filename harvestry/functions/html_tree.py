@@ -61,16 +61,32 @@ class Node:
         return [c for c in self.children if isinstance(c, Node) and (tag is None or c.tag == tag)]
 
 
+class Document(Node):
+    """The root of a parsed page, with its elements indexed by tag."""
+
+    __slots__ = ("by_tag",)
+
+    def __init__(self):
+        super().__init__("#document", {}, None)
+        self.by_tag: dict = {}
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
+        self.root = Document()
         self.stack = [self.root]
+        self.by_tag = self.root.by_tag
+        self.open_count: dict = {}
 
     def _pop_to(self, index: int) -> None:
+        for node in self.stack[index:]:
+            self.open_count[node.tag] -= 1
         del self.stack[index:]
 
     def _find_open(self, tag: str, stops: frozenset) -> int:
+        if not self.open_count.get(tag):
+            return -1
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
@@ -85,7 +101,7 @@ class _Builder(HTMLParser):
             if i > 0:
                 self._pop_to(i)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._pop_to(len(self.stack) - 1)
         if tag == "li":
             i = self._find_open("li", frozenset(("ul", "ol", "table")))
             if i > 0:
@@ -117,7 +133,7 @@ class _Builder(HTMLParser):
                     break
         elif tag == "option":
             if self.stack[-1].tag == "option":
-                self.stack.pop()
+                self._pop_to(len(self.stack) - 1)
 
     def handle_starttag(self, tag, attrs):
         self._implicit_close(tag)
@@ -127,8 +143,10 @@ class _Builder(HTMLParser):
                 attr_map[k] = "" if v is None else v
         node = Node(tag, attr_map, self.stack[-1])
         self.stack[-1].children.append(node)
+        self.by_tag.setdefault(tag, []).append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
+            self.open_count[tag] = self.open_count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         # A self-closing slash on a non-void element is ignored by browsers.
@@ -140,6 +158,8 @@ class _Builder(HTMLParser):
         if tag == "br":
             self.handle_starttag("br", [])
             return
+        if not self.open_count.get(tag):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
@@ -150,7 +170,7 @@ class _Builder(HTMLParser):
             self.stack[-1].children.append(data)
 
 
-def parse(html: str) -> Node:
+def parse(html: str) -> Document:
     builder = _Builder()
     builder.feed(html)
     builder.close()
@@ -164,13 +184,36 @@ def _matches(node: Node, step) -> bool:
     return (tag is None or node.tag == tag) and classes <= node.classes
 
 
-def select(root: Node, steps) -> list:
+def _has_ancestors(node: Node, steps, stop: Node) -> bool:
+    """Right-to-left check that ancestors of ``node`` below ``stop`` match
+    ``steps`` in order; taking the nearest match for each step is exact for
+    descendant combinators."""
+    i = len(steps) - 1
+    parent = node.parent
+    while i >= 0 and parent is not None and parent is not stop:
+        if _matches(parent, steps[i]):
+            i -= 1
+        parent = parent.parent
+    return i < 0
+
+
+def select(root: Node, steps, first_only: bool = False) -> list:
     """Elements matching a chain of descendant steps, in document order.
 
     ``steps`` is a sequence of ``(tag or None, frozenset of classes)``; each step
     must match a descendant of an element matching the previous one, as the CSS
-    descendant combinator does.
+    descendant combinator does. From a document root with a tag in the last
+    step, only elements of that tag are visited.
     """
+    index = root.by_tag if isinstance(root, Document) else None
+    if index is not None and steps[-1][0] is not None:
+        out = []
+        for node in index.get(steps[-1][0], ()):
+            if _matches(node, steps[-1]) and _has_ancestors(node, steps[:-1], root):
+                out.append(node)
+                if first_only:
+                    break
+        return out
     last = len(steps) - 1
     out = []
     stack = [(child, 0) for child in reversed(root.child_elements())]
@@ -185,7 +228,7 @@ def select(root: Node, steps) -> list:
 
 
 def select_first(root: Node, steps):
-    found = select(root, steps)
+    found = select(root, steps, first_only=True)
     return found[0] if found else None
 
 
