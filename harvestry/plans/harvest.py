@@ -91,7 +91,7 @@ class Harvest:
 
     @property
     def candidates(self) -> DataFrame:
-        return hv.resolve_candidates(self.links, self.latest_pages)
+        return self._written_once("candidates", lambda: hv.resolve_candidates(self.links, self.latest_pages))
 
     @property
     def failures(self) -> DataFrame:

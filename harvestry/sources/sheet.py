@@ -250,7 +250,7 @@ def read_catalog(spark, path: str, layout: str = "nested") -> DataFrame:
     )
     text = {name: cell(name) for name in SHEET_HEADERS}
     return wide.select(
-        text["Indice"].cast("bigint").alias("item_index"),
+        text["Indice"].try_cast("bigint").alias("item_index"),
         F.col("`dc.identifier`").alias("identifier"),
         F.col("Titulo").alias("title"),
         F.when(text["Autores"] == MISSING_TEXT, F.lit(None)).when(text["Autores"] == "", F.array().cast("array<string>"))

@@ -58,21 +58,27 @@ PRIOR_SHEET_SCHEMA = T.StructType(
 )
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(table_path(root, "snapshots"))
+def _read(spark: SparkSession, root: str, name: str, schema, fmt: str) -> DataFrame:
+    """``{root}/{name}.{fmt}`` (a file or a folder of files) with ``schema``;
+    ``fmt`` is any Spark file format, such as parquet or json."""
+    return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
 
 
-def read_fetch_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(FETCH_LOG_SCHEMA).parquet(table_path(root, "fetch_log"))
+def read_snapshots(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, root, "snapshots", SNAPSHOTS_SCHEMA, fmt)
 
 
-def read_stored_files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STORED_FILES_SCHEMA).parquet(table_path(root, "stored_files"))
+def read_fetch_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, root, "fetch_log", FETCH_LOG_SCHEMA, fmt)
 
 
-def read_prior_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(PRIOR_SHEET_SCHEMA).parquet(table_path(root, "prior_sheet"))
+def read_stored_files(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, root, "stored_files", STORED_FILES_SCHEMA, fmt)
+
+
+def read_prior_sheet(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, root, "prior_sheet", PRIOR_SHEET_SCHEMA, fmt)

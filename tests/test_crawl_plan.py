@@ -11,3 +11,13 @@ def test_listing_walk_bounds(spark):
     assert first[1].listing_url.endswith("offset=20")
     assert [r.listing_offset for r in listing_pages(spark, TEMPLATE, start=3000).collect()] == [3000]
     assert listing_pages(spark, TEMPLATE, start=5880).count() == 0
+
+
+def test_snapshots_in_json(spark, tmp_path):
+    from conftest import data_dir
+    from harvestry.sources.tables import read_snapshots
+
+    root = data_dir("sf0.001")
+    read_snapshots(spark, root).drop("html").write.json(str(tmp_path / "snapshots.json"))
+    back = read_snapshots(spark, str(tmp_path), fmt="json")
+    assert back.count() == read_snapshots(spark, root).count()
