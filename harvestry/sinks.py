@@ -111,15 +111,23 @@ def store_attachments(fetched: DataFrame, wanted: DataFrame, store: str, as_file
     (path, size_bytes, content, stored_at); with ``as_files_under`` each body is
     also published as a loose file. Returns the stored rows.
     """
-    ok = complete_bodies(fetched).select("url", "content")
-    rows = wanted.select("url", "path").dropDuplicates(["path"]).join(ok, "url").select(
+    spark = fetched.sparkSession
+    ok = complete_bodies(fetched).select("url", "content").dropDuplicates(["url"])
+    todo = wanted.select("url", "path").dropDuplicates(["path"])
+    try:
+        # A re-run after a failure skips what an earlier run already stored.
+        todo = todo.join(spark.read.parquet(store).select("path"), "path", "left_anti")
+    except AnalysisException:
+        pass
+    staged = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    todo.join(ok, "url").select(
         "path",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         "content",
         F.localtimestamp().alias("stored_at"),
-    )
-    rows.write.mode("append").parquet(store)
-    stored = rows.sparkSession.read.parquet(store).join(wanted.select("path"), "path", "left_semi")
+    ).write.parquet(staged)
+    spark.read.parquet(staged).write.mode("append").parquet(store)
+    stored = spark.read.parquet(store).join(wanted.select("path"), "path", "left_semi")
     if as_files_under is not None:
         base = as_files_under
 

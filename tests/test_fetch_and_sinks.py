@@ -55,6 +55,9 @@ def test_store_keeps_only_complete_bodies(spark):
     assert sorted((r.path, r.size_bytes) for r in stored.collect()) == [("doc/J_doc_2", 5), ("doc/K_doc_1", 5)]
     assert open(f"{work}/files/doc/K_doc_1", "rb").read() == b"hello"
     assert not os.path.exists(f"{work}/files/doc/K_doc_2")
+    # Running the same store step again stores nothing twice.
+    sinks.store_attachments(fetched, wanted, f"{work}/store")
+    assert spark.read.parquet(f"{work}/store").count() == 2
 
 
 def test_metadata_files(spark):
