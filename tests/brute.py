@@ -296,3 +296,77 @@ def export_lines(rows, pages, keys):
             csv.writer(buf, delimiter="|", lineterminator="\r\n").writerow(m["cells"])
             out.add((keys[c["item_index"]][1], i, buf.getvalue()))
     return out
+
+
+def reachable(pages):
+    from collections import deque
+
+    listings = [u for u, p in pages.items() if p["page_type"] == "listing"]
+    if not listings:
+        return {}
+    seed = min(listings, key=lambda u: (offset_of(u), u))
+    depth = {seed: 0}
+    todo = deque([seed])
+    while todo:
+        u = todo.popleft()
+        p = pages[u]
+        if p["page_type"] == "listing":
+            targets = list(p["next_links"]) + list(p["item_links"])
+        elif p["page_type"] == "item":
+            targets = [p["full_record_url"]]
+        else:
+            targets = []
+        for t in targets:
+            if t is not None and t in pages and t not in depth:
+                depth[t] = depth[u] + 1
+                todo.append(t)
+    return {(u, pages[u]["page_type"], d) for u, d in depth.items()}
+
+
+def changed_recaptures(root):
+    caps = {}
+    for r in table(root, "snapshots"):
+        if r["http_status"] == 200 and r["html"] is not None and r["final_url"] != MAINT and page_type(r["url"]) == "item":
+            caps[r["capture_id"]] = r
+    by_url = {}
+    for r in caps.values():
+        f = page_fields("item", r["final_url"], r["html"], DEFAULT_PROFILE)
+        by_url.setdefault(r["url"], []).append((r, (f["title"], f["abstract"])))
+    out = set()
+    for url, rows in by_url.items():
+        versions = {v for _, v in rows}
+        if len(versions) >= 2:
+            times = [r["fetched_at"] for r, _ in rows if r["fetched_at"] is not None]
+            out.add((url, len(rows), len(versions), min(times) if times else None, max(times) if times else None))
+    return out
+
+
+def title_groups(pages):
+    from harvestry.functions.text import fold
+
+    by_title, by_fold = {}, {}
+    for p in pages.values():
+        if p["page_type"] == "item" and p["has_title"]:
+            by_title.setdefault(p["title"], set()).add(p["final_url"])
+            by_fold.setdefault(fold(p["title"]), []).append(p)
+    dup = {(t, len(u), tuple(sorted(u))) for t, u in by_title.items() if len(u) >= 2}
+    near = set()
+    for k, ps in by_fold.items():
+        titles = sorted({p["title"] for p in ps})
+        if len(titles) >= 2:
+            near.add((k, tuple(titles), len({p["final_url"] for p in ps})))
+    return dup, near
+
+
+def keyword_matches(rows, pages, term="cion"):
+    from harvestry.functions.text import fold
+
+    needle = fold(term, False)
+    out = set()
+    for c in rows:
+        t = needle in fold(c["title"], False)
+        ab = pages[c["page_url"]]["abstract"]
+        a = ab is not None and needle in fold(ab, False)
+        if t or a:
+            out.add((c["item_index"], c["title"], "both" if t and a else ("title" if t else "abstract")))
+    return out
