@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from harvestry.operators.snapshots import (
     distinct_captures,
     is_outage,
-    latest_per_url,
     page_type,
     recency,
     usable_captures,
@@ -122,11 +121,6 @@ def changed_recaptures(item_pages_all: DataFrame) -> DataFrame:
     )
 
 
-def latest_capture_rows(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    lean = usable_captures(snapshots, profile).select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
-    return latest_per_url(lean)
-
-
 # Reference SQL (DuckDB) for the functions above; snapshots is a view.
 _MAINTENANCE = "'https://repositorio.example.edu/maintenance.html'"
 _CAPTURES = "(SELECT DISTINCT capture_id, url, final_url, http_status, fetched_at, ingested_at FROM snapshots)"

@@ -61,7 +61,7 @@ def resolve_candidates(links: DataFrame, latest_pages: DataFrame) -> DataFrame:
     return joined.withColumn("failure", reason)
 
 
-def crawl_failures(listing_pages: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
+def crawl_failures(listing_pages: DataFrame, candidates: DataFrame) -> DataFrame:
     """Pages met by the crawl but not usable, one row per (url, page_type)."""
     no_links = listing_pages.filter(F.coalesce(F.size("item_links"), F.lit(0)) <= 0).select(
         "url",

@@ -95,7 +95,7 @@ class Harvest:
 
     @property
     def failures(self) -> DataFrame:
-        return hv.crawl_failures(self.crawled_listings, self.links, self.candidates)
+        return hv.crawl_failures(self.crawled_listings, self.candidates)
 
     @cached_property
     def items(self) -> DataFrame:

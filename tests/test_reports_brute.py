@@ -3,7 +3,6 @@
 import pytest
 
 import brute
-from compare import normalise
 from conftest import data_dir
 from harvestry.plans import queries as q
 
