@@ -201,36 +201,49 @@ def prior_item_drift(prior_sheet: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 SENTENCE_SPLIT = r"(?<=[.!?;])\s+"
-WORD = r"[\p{L}\p{N}]+"
+SEGMENT_WORDS = 25
 
 
-def summarize_abstracts(items: DataFrame, sentences: int = 2) -> DataFrame:
-    """Extractive summary of each abstract: the ``sentences`` sentences whose
-    words are most frequent in the whole abstract, kept in their original order.
+def summarize_abstracts(items: DataFrame, segments: int = 2, segment_words: int = SEGMENT_WORDS) -> DataFrame:
+    """Extractive summary of each abstract: the ``segments`` passages whose words
+    are most frequent in the whole abstract, in their original order, joined by
+    an ellipsis. A passage is a sentence, or a run of ``segment_words`` words of
+    a longer sentence, so a summary stays short however the text is punctuated.
 
-    Every sentence of every abstract is scored (word frequencies per item, a
-    classic Luhn-style score), so long abstracts are read whole; the ranking is a
-    window per item, bounded by the length of one abstract.
+    Every passage of every abstract is scored (word frequencies per item, a
+    Luhn-style score), so long abstracts are read whole; the ranking is a window
+    per item, bounded by the length of one abstract.
     """
-    text = F.coalesce(F.col("abstract_body"), F.col("abstract"))
+    text = F.regexp_replace(F.coalesce(F.col("abstract_body"), F.col("abstract")), r"\s+", " ")
     sents = items.filter(text.isNotNull()).select(
-        "item_index", F.posexplode(F.split(F.regexp_replace(text, r"\s+", " "), SENTENCE_SPLIT)).alias("pos", "sentence")
-    ).filter(F.trim("sentence") != "")
-    words = sents.select(
-        "item_index", "pos", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit(WORD), 0)).alias("word")
+        "item_index", F.posexplode(F.split(F.trim(text), SENTENCE_SPLIT)).alias("s_pos", "sentence")
     )
+    tokens = sents.select(
+        "item_index", "s_pos", F.posexplode(F.split(F.trim("sentence"), " ")).alias("t_pos", "token")
+    ).filter(F.col("token") != "").withColumn("seg", F.floor(F.col("t_pos") / segment_words))
+    words = tokens.withColumn("word", F.lower(F.regexp_replace("token", r"[^\p{L}\p{N}]", ""))).filter(F.col("word") != "")
     freq = words.groupBy("item_index", "word").agg(F.count(F.lit(1)).alias("tf"))
     scored = (
         words.join(freq, ["item_index", "word"])
-        .groupBy("item_index", "pos")
+        .groupBy("item_index", "s_pos", "seg")
         .agg(F.avg("tf").alias("score"))
     )
-    rank = F.row_number().over(Window.partitionBy("item_index").orderBy(F.col("score").desc(), F.col("pos")))
-    top = scored.withColumn("r", rank).filter(F.col("r") <= sentences)
-    chosen = sents.join(top.select("item_index", "pos"), ["item_index", "pos"])
-    summary = chosen.groupBy("item_index").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "sentence"))), lambda s: s["sentence"]), " ").alias("summary"),
-        F.count(F.lit(1)).alias("summary_sentences"),
+    rank = F.row_number().over(
+        Window.partitionBy("item_index").orderBy(F.col("score").desc(), F.col("s_pos"), F.col("seg"))
     )
-    totals = sents.groupBy("item_index").agg(F.count(F.lit(1)).alias("abstract_sentences"))
+    top = scored.withColumn("r", rank).filter(F.col("r") <= segments).select("item_index", "s_pos", "seg")
+    passages = (
+        tokens.join(top, ["item_index", "s_pos", "seg"])
+        .groupBy("item_index", "s_pos", "seg")
+        .agg(F.array_sort(F.collect_list(F.struct("t_pos", "token"))).alias("t"))
+        .select("item_index", "s_pos", "seg", F.array_join(F.transform("t", lambda x: x["token"]), " ").alias("passage"))
+    )
+    summary = passages.groupBy("item_index").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("s_pos", "seg", "passage"))), lambda p: p["passage"]),
+            " … ",
+        ).alias("summary"),
+        F.count(F.lit(1)).alias("summary_passages"),
+    )
+    totals = tokens.groupBy("item_index").agg(F.count(F.lit(1)).alias("abstract_words"))
     return items.select("item_index", "title").join(summary, "item_index").join(totals, "item_index")

@@ -189,6 +189,17 @@ def harvest_catalog(spark, root):
     return _harvest(spark, root).catalog_rows
 
 
+def catalog_items(spark, root):
+    """New catalog rows with every field, attachments nested in order."""
+    return _harvest(spark, root).catalog
+
+
+def wide_sheet_rows(spark, root):
+    """New catalog rows in the 131-column sheet layout; items with more than 30
+    attachments keep their first 30 (``items_over_slot_limit`` lists them)."""
+    return sheet.to_wide(_harvest(spark, root).catalog, on_overflow="truncate")
+
+
 def quarantine_failures(spark, root):
     return _harvest(spark, root).failures
 
