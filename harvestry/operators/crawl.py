@@ -38,39 +38,78 @@ def link_edges(latest_pages: DataFrame) -> DataFrame:
     return edges.join(nodes, "dst", "left_semi")
 
 
-def reachable_pages(latest_pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
-    """Breadth-first search from the listing page with the smallest offset.
+def hop_table(edges: DataFrame, hops: int) -> DataFrame:
+    """Shortest distance (at most ``hops`` edges) between every pair of pages
+    joined by such a path: ``src, dst, w``. Built by squaring: each step joins
+    the table with itself, doubling the reach, and keeps the minimum per pair."""
+    table = edges.select("src", "dst", F.lit(1).cast("bigint").alias("w")).distinct().checkpoint(eager=True)
+    reach = 1
+    while reach < hops:
+        a, b = table.alias("a"), table.alias("b")
+        longer = a.join(b, F.col("a.dst") == F.col("b.src")).select(
+            F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.w") + F.col("b.w")).alias("w")
+        )
+        table = (
+            table.unionByName(longer)
+            .filter(F.col("src") != F.col("dst"))
+            .groupBy("src", "dst")
+            .agg(F.min("w").alias("w"))
+            .checkpoint(eager=True)
+        )
+        reach *= 2
+    return table
+
+
+def relax(dist: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Shortest distances from ``dist`` (url, depth: upper bounds) over weighted
+    ``edges`` (src, dst, w), relaxing only from pages whose distance just
+    improved, until nothing improves. Every round is checkpointed."""
+    while not frontier.isEmpty():
+        offers = (
+            frontier.select(F.col("url").alias("src"), "depth")
+            .join(edges, "src")
+            .groupBy(F.col("dst").alias("url"))
+            .agg(F.min(F.col("depth") + F.col("w")).alias("offer"))
+        )
+        improved = (
+            offers.join(dist, "url", "left")
+            .filter(F.col("depth").isNull() | (F.col("offer") < F.col("depth")))
+            .select("url", F.col("offer").alias("depth"))
+            .checkpoint(eager=True)
+        )
+        dist = dist.join(improved.select("url"), "url", "left_anti").unionByName(improved).checkpoint(eager=True)
+        frontier = improved
+    return dist
+
 
-    Each round joins the frontier with the edge table and removes pages already
-    reached, so it touches only new pages; the reached set is checkpointed every
-    few rounds to keep the lineage short. Rounds equal the crawl depth.
+def reachable_pages(latest_pages: DataFrame, listing_hops: int = 16) -> DataFrame:
+    """Fewest link hops from the listing page with the smallest offset to every
+    captured page it can reach.
+
+    Long paths run through chains of listing pages, so distances between
+    listing pages are first found over a table of shortcuts of up to
+    ``listing_hops`` hops (one round per ``listing_hops`` levels instead of one
+    per level); a final relaxation over all edges then reaches item and
+    full-record pages and corrects anything the listing-only step could not
+    see. The result is the exact breadth-first depth.
     """
     spark = latest_pages.sparkSession
     scratch_dir(spark)
     edges = link_edges(latest_pages).checkpoint(eager=True)
-    listings = latest_pages.filter(F.col("page_type") == "listing").select(
+    kinds = latest_pages.select("url", "page_type")
+    listings = kinds.filter(F.col("page_type") == "listing").select("url")
+    between_listings = edges.join(listings.select(F.col("url").alias("src")), "src", "left_semi").join(
+        listings.select(F.col("url").alias("dst")), "dst", "left_semi"
+    )
+    offsets = latest_pages.filter(F.col("page_type") == "listing").select(
         "url", listing_offset(F.col("url")).alias("off")
     )
-    seed = listings.agg(F.min_by("url", F.struct("off", "url")).alias("url")).filter(F.col("url").isNotNull())
-    reached = seed.select("url", F.lit(0).cast("bigint").alias("depth")).checkpoint(eager=True)
-    frontier = reached
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        step = (
-            frontier.select(F.col("url").alias("src"))
-            .join(edges, "src")
-            .select(F.col("dst").alias("url"))
-            .distinct()
-            .join(reached.select("url"), "url", "left_anti")
-            .select("url", F.lit(depth).cast("bigint").alias("depth"))
-        )
-        frontier = step.checkpoint(eager=True)
-        reached = reached.unionByName(frontier)
-        if depth % checkpoint_every == 0:
-            reached = reached.checkpoint(eager=True)
-    types = latest_pages.select("url", "page_type")
-    return reached.join(types, "url").select("url", "page_type", "depth")
+    seed = offsets.agg(F.min_by("url", F.struct("off", "url")).alias("url")).filter(F.col("url").isNotNull())
+    start = seed.select("url", F.lit(0).cast("bigint").alias("depth")).checkpoint(eager=True)
+    near = relax(start, start, hop_table(between_listings, listing_hops))
+    weighted = edges.select("src", "dst", F.lit(1).cast("bigint").alias("w"))
+    dist = relax(near, near, weighted)
+    return dist.join(kinds, "url").select("url", "page_type", "depth")
 
 
 def listing_pages(
