@@ -25,21 +25,23 @@ def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
 def number_in_order(df: DataFrame, order: list, start, name: str = "item_index") -> DataFrame:
     """Add ``name``: 0-based rank of each row by ``order`` plus ``start``, gapless.
 
-    ``order`` must be a unique key so that the numbering is deterministic. The
-    input is checkpointed to the shared folder once; rows are then
-    range-partitioned by ``order`` (so a crowded key range is split across
+    ``order`` must be a unique key so that the numbering is deterministic. Rows
+    are range-partitioned by ``order`` (so a crowded key range is split across
     tasks), numbered inside their partition, and shifted by the number of rows
-    in the partitions before them. Range bounds are sampled from the
-    checkpointed rows, so a recomputed stage sees the same partitions.
+    in the partitions before them. The range bounds are sampled at random, so
+    the partitioned, locally numbered rows are checkpointed to the shared
+    folder before the per-partition counts are taken from them: counts and rows
+    then come from the same partitioning, even if a stage is recomputed.
     """
     spark = df.sparkSession
     scratch_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    fixed = df.checkpoint(eager=True)
     tagged = (
-        fixed.repartitionByRange(parts, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

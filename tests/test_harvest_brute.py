@@ -66,3 +66,12 @@ def test_rendered_fields_and_metadata_csv(spark, case):
     assert got == brute.rendered(rows, pages, keys)
     lines = {tuple(r) for r in q.export_metadata_csv(spark, root).collect()}
     assert lines == brute.export_lines(rows, pages, keys)
+
+
+def test_catalog_rows_at_larger_scale(spark):
+    # Enough rows that the numbering's range bounds come from a sample.
+    root = data_dir("sf0.1")
+    rows, _, _ = brute.harvest(root)
+    got = sorted(tuple(r) for r in q.harvest_catalog(spark, root).collect())
+    want = [(c["item_index"], c["listing_offset"], c["link_pos"], c["listing_url"], c["item_url"], c["title"]) for c in rows]
+    assert got == sorted(want)
