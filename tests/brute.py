@@ -370,3 +370,40 @@ def keyword_matches(rows, pages, term="cion"):
         if t or a:
             out.add((c["item_index"], c["title"], "both" if t and a else ("title" if t else "abstract")))
     return out
+
+
+def sheet_rows(prior):
+    """Nested rows of the earlier sheet, one per distinct row, by the sheet rules."""
+    from harvestry.sources.tables import SHEET_BLOCKS, slot_names
+
+    def as_list(value, sep):
+        if value is None or value == "No disponible":
+            return None
+        return [] if value == "" else value.split(sep)
+
+    def entries(row, block):
+        slots = [row[n] or "" for n in slot_names(block)]
+        while slots and slots[-1] == "":
+            slots.pop()
+        return ",".join(slots).split(", ") if slots else []
+
+    out = []
+    for row in {tuple(sorted(r.items())) for r in prior}:
+        r = dict(row)
+        blocks = {b: entries(r, b) for b in SHEET_BLOCKS}
+        n = len(blocks["href_doc"])
+
+        def at(b, i):
+            return blocks[b][i] if i < len(blocks[b]) else ""
+
+        atts = tuple((i + 1, at("href_doc", i), at("ext_doc", i), at("doc_urls", i), at("stat_doc", i)) for i in range(n))
+
+        def missing(v):
+            return None if v == "No disponible" else v
+
+        out.append((
+            r["indice"], r["dc_identifier"], r["titulo"], as_list(r["autores"], "- "), missing(r["abstract"]),
+            as_list(r["coleccion"], ", "), missing(r["dc_date_issued"]), r["url_base"], r["url_repo"],
+            missing(r["doi"]), None if r["metadato"] == "sin meta ruta" else r["metadato"], atts,
+        ))
+    return out

@@ -132,3 +132,57 @@ def test_pending_pages_and_append(spark, case):
     old = [(dict(r)["indice"], dict(r)["titulo"], dict(r)["url_repo"], dict(r)["url_base"], False) for r in sheet]
     new = [(c["item_index"], c["title"], c["item_url"], c["listing_url"], True) for c in rows]
     assert sorted(tuple(r) for r in q.append_items(spark, root).collect()) == sorted(old + new)
+
+
+def test_earlier_sheet_and_orphans(spark, case):
+    root, _, _, prior, _, _, recon = case
+    want = brute.sheet_rows(prior)
+
+    def norm(r):
+        r = list(r)
+        r[3] = tuple(r[3]) if r[3] is not None else None
+        r[5] = tuple(r[5]) if r[5] is not None else None
+        r[11] = tuple(tuple(a) for a in r[11])
+        return tuple(r)
+
+    got = [norm(tuple(r)) for r in q.load_prior_sheet(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted((norm(r) for r in want), key=repr)
+    used = {p for *_, p, _, _ in [(x[0], x[4], x[5], x[6]) for x in recon]} | {
+        a[1].strip() for r in want for a in r[11]
+    }
+    stored = {(r["path"], r["stored_at"]) for r in brute.table(root, "stored_files")}
+    orphans = {(p, t) for p, t in stored if p not in used}
+    assert {tuple(r) for r in q.orphan_stored_files(spark, root).collect()} == orphans
+
+
+def test_sheet_validation(spark, case):
+    from harvestry.sources.tables import SHEET_BLOCKS, slot_names
+
+    root, _, _, prior, *_ = case
+    copies = Counter(tuple(sorted(r.items())) for r in prior)
+    variants = Counter(dict(row)["indice"] for row in copies)
+    want = []
+    for row, n in copies.items():
+        r = dict(row)
+        issues = []
+        if n > 1:
+            issues.append("repeated_row")
+        for block in SHEET_BLOCKS:
+            slots = [r[c] or "" for c in slot_names(block)]
+            while slots and slots[-1] == "":
+                slots.pop()
+            if slots and len(slots) != len(",".join(slots).split(", ")):
+                issues.append("shifted_slots")
+                break
+        if (r["href_doc_30"] or "") != "":
+            issues.append("full_slots")
+        if r["dc_date_issued"] == "Error":
+            issues.append("bad_date")
+        if r["titulo"] == "":
+            issues.append("no_title")
+        if variants[r["indice"]] > 1:
+            issues.append("repeated_index")
+        if issues:
+            want.append((r["indice"], r["url_repo"], tuple(sorted(issues))))
+    got = [(r.item_index, r.item_url, tuple(r.issues)) for r in q.validate_prior_sheet(spark, root).collect()]
+    assert sorted(got) == sorted(want)
