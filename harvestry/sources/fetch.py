@@ -1,9 +1,9 @@
 """Bulk fetching of pages and attachments, rate-limited per host.
 
-URLs are spread so that all URLs of one host land in the same partition, and
-each partition requests them one after another with at least
-``min_interval_s`` between requests that reached the host. Different hosts are
-fetched in parallel. The transport is pluggable: the default speaks HTTP(S)
+URLs are grouped by host (optionally split into a few slots per host), each
+group is fetched by one task one URL after another, with a minimum interval
+between requests that reached the host, so the host's overall request rate
+stays bounded; different hosts and slots are fetched in parallel. The transport is pluggable: the default speaks HTTP(S)
 with certificate checks, timeouts and a body-size cap; tests use an in-process
 one. Results are rows, failures included, never exceptions.
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -82,17 +81,12 @@ class HttpTransport:
             return Response(error=str(exc))
 
 
-def host_of(url: str) -> str:
-    return urlsplit(url).netloc.lower()
-
-
 def _fetch_partition(transport, min_interval_s: float):
     def run(batches):
         last_request = {}
         for pdf in batches:
             out = []
-            for url in pdf["url"]:
-                host = host_of(url)
+            for url, host in zip(pdf["url"], pdf["_slot"]):
                 wait = last_request.get(host, 0.0) + min_interval_s - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
@@ -119,21 +113,31 @@ def _fetch_partition(transport, min_interval_s: float):
     return run
 
 
-def fetch_urls(urls: DataFrame, transport=None, min_interval_s: float = 1.0) -> DataFrame:
+def fetch_urls(urls: DataFrame, transport=None, min_interval_s: float = 1.0, slots_per_host: int = 1) -> DataFrame:
     """Fetch every distinct URL of ``urls`` (column ``url``) once.
 
-    One partition per host keeps the rate limit per host exact; the number of
-    partitions follows the number of hosts, not the number of URLs.
+    Each host's URLs are split by a hash of the URL into ``slots_per_host``
+    slots; a slot is fetched by one task, with ``min_interval_s *
+    slots_per_host`` between its requests, so a host still gets at most one
+    request per ``min_interval_s`` on average while a large host's URLs are
+    spread over several tasks.
     """
     from harvestry.session import ship_package
 
     ship_package(urls.sparkSession)
     transport = transport or HttpTransport()
+    slots = max(1, int(slots_per_host))
     distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
-    by_host = distinct.withColumn("_host", F.lower(F.split(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), "/").getItem(0)))
-    hosts = max(1, int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = by_host.repartition(hosts, "_host").sortWithinPartitions("_host", "url").select("url")
-    return spread.mapInPandas(_fetch_partition(transport, min_interval_s), FETCH_SCHEMA)
+    host = F.lower(F.split(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), "/").getItem(0))
+    slot = F.concat(host, F.lit("#"), F.pmod(F.xxhash64("url"), F.lit(slots)).cast("string"))
+    parts = max(1, int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = (
+        distinct.withColumn("_slot", slot)
+        .repartition(parts, "_slot")
+        .sortWithinPartitions("_slot", "url")
+        .select("url", "_slot")
+    )
+    return spread.mapInPandas(_fetch_partition(transport, min_interval_s * slots), FETCH_SCHEMA)
 
 
 def complete_bodies(fetched: DataFrame) -> DataFrame:

@@ -109,3 +109,11 @@ def test_wide_sheet_reads_back(spark, harvest_run):
         kept = [a for a in row.attachments[:30] if a.outcome in ("existing", "downloaded")]
         assert [a.path for a in back.attachments if a.path.startswith("doc/")] == [a.path for a in kept]
     assert read_catalog(spark, f"{work}/no-such-table").count() == 0
+
+
+def test_fetch_spreads_a_host_over_slots(spark):
+    urls = [f"https://a.example/ok/{i}/ok" for i in range(12)]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    rows = fetch_urls(df, FakeSite(), min_interval_s=0.05, slots_per_host=3).collect()
+    assert sorted(r.url for r in rows) == sorted(urls)
+    assert all(r.status_code == 200 for r in rows)
