@@ -1,4 +1,7 @@
-"""Page extraction on small hand-written pages, including broken markup."""
+"""Page extraction on small hand-written pages, including broken markup.
+
+All pages and names below are made up for the test.
+"""
 
 from harvestry.functions.html_tree import own_text, parse, select_first, stripped_text, visible_text
 from harvestry.functions.page_fields import full_record_fields, item_fields, listing_fields
