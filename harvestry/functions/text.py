@@ -68,12 +68,27 @@ def _nfkd_series(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKD")
 
 
-def _fold_key_value(v: str) -> str:
-    return fold(v, True)
+_MARKS: dict = {}
 
 
-def _fold_plain_value(v: str) -> str:
-    return fold(v, False)
+def _combining_marks() -> dict:
+    """Translation table deleting every combining mark (category Mn); built once
+    per process from the Unicode database."""
+    if not _MARKS:
+        import sys
+
+        _MARKS.update({cp: None for cp in range(sys.maxunicode + 1) if unicodedata.category(chr(cp)) == "Mn"})
+    return _MARKS
+
+
+def _fold_series(collapse_space: bool):
+    def run(s: pd.Series) -> pd.Series:
+        folded = s.str.normalize("NFKD").str.translate(_combining_marks()).str.casefold()
+        if collapse_space:
+            folded = folded.str.replace(r"\s+", " ", regex=True).str.strip()
+        return folded
+
+    return run
 
 
 _UDFS: dict = {}
@@ -91,8 +106,8 @@ def _udf(name: str, fn) -> Callable[[Column], Column]:
 
 
 nfkd = _udf("nfkd", _nfkd_series)
-fold_key = _udf("fold_key", _series_map(_fold_key_value))
-fold_plain = _udf("fold_plain", _series_map(_fold_plain_value))
+fold_key = _udf("fold_key", _fold_series(True))
+fold_plain = _udf("fold_plain", _fold_series(False))
 extension = _udf("extension", _series_map(url_extension))
 
 

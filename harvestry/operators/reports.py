@@ -222,12 +222,9 @@ def summarize_abstracts(items: DataFrame, segments: int = 2, segment_words: int
         "item_index", "s_pos", F.posexplode(F.split(F.trim("sentence"), " ")).alias("t_pos", "token")
     ).filter(F.col("token") != "").withColumn("seg", F.floor(F.col("t_pos") / segment_words))
     words = tokens.withColumn("word", F.lower(F.regexp_replace("token", r"[^\p{L}\p{N}]", ""))).filter(F.col("word") != "")
-    freq = words.groupBy("item_index", "word").agg(F.count(F.lit(1)).alias("tf"))
-    scored = (
-        words.join(freq, ["item_index", "word"])
-        .groupBy("item_index", "s_pos", "seg")
-        .agg(F.avg("tf").alias("score"))
-    )
+    # Word frequency within the abstract, as a window: one shuffle, no join back.
+    tf = F.count(F.lit(1)).over(Window.partitionBy("item_index", "word"))
+    scored = words.withColumn("tf", tf).groupBy("item_index", "s_pos", "seg").agg(F.avg("tf").alias("score"))
     rank = F.row_number().over(
         Window.partitionBy("item_index").orderBy(F.col("score").desc(), F.col("s_pos"), F.col("seg"))
     )
