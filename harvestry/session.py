@@ -63,9 +63,15 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``harvestry`` importable on Python workers, once per Spark context."""
+    """Make ``harvestry`` importable on Python workers, once per Spark context.
+
+    Set ``spark.harvestry.shipPackage=false`` when executors already have the
+    package installed (a wheel or ``--py-files`` at submit time).
+    """
     sc = spark.sparkContext
     key = sc.applicationId
+    if spark.conf.get("spark.harvestry.shipPackage", "true").lower() == "false":
+        return
     with _lock:
         if key in _shipped:
             return
