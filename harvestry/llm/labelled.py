@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +24,18 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, use: Column,
     known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], object]) -> object:
+    """``fit(texts, labels)`` of a bounded sample, in one task of an executor rather than in
+    the driver's memory. Texts come in the order of their ids, so a model can be repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.int32())])
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        table = pa.Table.from_pylist(rows, schema).sort_by("doc_id")
+        model = fit(table["text"].combine_chunks(), table["label"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
+    lean = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label")
+    return pickle.loads(lean.repartition(1).mapInArrow(run, "model binary").first()["model"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.llm.labelled import training_sample
+from harvestry.llm.labelled import fitted, training_sample
 from harvestry.llm.words import SPACE, Words, hashed_words, mix
 
 #: Weights of the model: 2 to this power.
@@ -98,6 +98,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, use: Column, rows: int =
     good quality. The model learns from at most ``rows`` labelled documents for which
     ``use`` holds. Null and empty texts get the score of a text without words; if nothing is
     labelled, all scores are 0.5. Only the text is an input; other columns are ignored."""
-    sample = training_sample(docs, labels, "quality", use, rows).toArrow()
-    model = fit(sample["text"], sample["label"].to_numpy())
+    model = fitted(training_sample(docs, labels, "quality", use, rows), fit)
     return scored(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

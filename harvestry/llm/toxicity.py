@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.llm.labelled import training_sample
+from harvestry.llm.labelled import fitted, training_sample
 from harvestry.llm.quality import logistic, scored
 from harvestry.llm.words import SPACE, Words, hashed_words
 
@@ -261,6 +261,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, use: Column, rows: int =
     toxic text. The model learns from at most ``rows`` labelled documents for which ``use``
     holds. Null and empty texts get the score of a text without suspicious words. Only the
     text is an input; other columns are ignored."""
-    sample = training_sample(docs, labels, "toxic", use, rows).toArrow()
-    model = fit(sample["text"], sample["label"].to_numpy())
+    model = fitted(training_sample(docs, labels, "toxic", use, rows), fit)
     return scored(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
