@@ -38,4 +38,6 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], object]) ->
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
     lean = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label")
-    return pickle.loads(lean.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    found = lean.repartition(1).mapInArrow(run, "model binary").first()
+    # Spark runs no task at all over a table that it knows to be empty.
+    return pickle.loads(found["model"]) if found else fit(pa.array([], pa.string()), np.zeros(0, np.int32))
