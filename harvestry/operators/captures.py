@@ -98,12 +98,13 @@ def listing_coverage_gaps(latest_listings: DataFrame, step: int = LISTING_STEP)
     return expected.join(offsets, "missing_offset", "left_anti")
 
 
-def approx_distinct_captured_urls_per_day(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, rsd: float = 0.005) -> DataFrame:
-    """Distinct URLs usefully captured per day, by HyperLogLog++ sketches that
-    merge across partitions; ``rsd`` is the relative standard deviation."""
+def approx_distinct_captured_urls_per_day(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, precision: int = 17) -> DataFrame:
+    """Distinct URLs usefully captured per day, by HyperLogLog sketches that
+    merge across partitions, with 2 to the power ``precision`` registers each. Small days are
+    counted almost exactly."""
     usable = usable_captures(snapshots, profile).filter(F.col("fetched_at").isNotNull())
     return usable.groupBy(F.to_date("fetched_at").alias("day")).agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("urls_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", precision)).cast("double").alias("urls_est")
     )
 
 

@@ -40,10 +40,12 @@ def collection_author_counts(items: DataFrame, authors: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_authors_per_collection(items: DataFrame, authors: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct authors per collection from mergeable HyperLogLog++ sketches."""
+def approx_distinct_authors_per_collection(items: DataFrame, authors: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct authors per collection from mergeable HyperLogLog sketches with 2 to
+    the power ``precision`` registers; small collections are counted almost exactly."""
     rows = _collection_authors(items, authors)
-    return rows.groupBy("collection").agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors_est"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("author", precision)).cast("double")
+    return rows.groupBy("collection").agg(F.coalesce(estimate, F.lit(0.0)).alias("authors_est"))
 
 
 def author_item_counts(authors: DataFrame) -> DataFrame:

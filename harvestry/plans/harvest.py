@@ -33,8 +33,11 @@ class Harvest:
 
     _cache: dict = {}
 
-    def __init__(self, store: PageStore):
+    def __init__(self, store: PageStore, catalog: DataFrame | None = None):
+        """``catalog`` holds the rows of earlier harvests into the same output: they are
+        known items, and their indexes and storage keys are taken."""
         self.store = store
+        self.earlier = catalog
         self.spark = store.spark
         self._written: dict = {}
 
@@ -49,19 +52,32 @@ class Harvest:
     @classmethod
     def open(cls, spark, root: str) -> "Harvest":
         store = PageStore.open(spark, root)
-        key = (spark.sparkContext.applicationId, root)
-        if key not in cls._cache:
-            cls._cache[key] = cls(store)
-        return cls._cache[key]
+        # One harvest per store: a changed input has a new store.
+        if store not in cls._cache:
+            cls._cache[store] = cls(store)
+        return cls._cache[store]
 
     # ------------------------------------------------------------ inputs
     @property
     def prior(self) -> DataFrame:
         return self.store.prior_sheet
 
+    @property
+    def known(self) -> DataFrame:
+        """Sheet columns of all catalogued items: the earlier sheet's and the catalog's."""
+        columns = ["indice", "titulo", "url_repo", "dc_identifier", "url_base"]
+        sheet = self.prior.select(*columns)
+        if self.earlier is None:
+            return sheet
+        own = ["item_index", "title", "item_url", "identifier", "listing_url"]
+        return sheet.unionByName(self.earlier.select(*(F.col(a).alias(b) for a, b in zip(own, columns, strict=True))))
+
     @property
     def resume(self) -> DataFrame:
-        return hv.resume_point(self.prior)
+        """The next free index counts every catalogued item. The crawl goes on from the
+        sheet's offset, so that pages which arrive late at early offsets still count."""
+        offset = hv.resume_point(self.prior).select("resume_offset")
+        return hv.resume_point(self.known).select("next_index").crossJoin(offset)
 
     @property
     def listing_pages(self) -> DataFrame:
@@ -100,7 +116,7 @@ class Harvest:
     @cached_property
     def items(self) -> DataFrame:
         """New catalog rows with their item-page fields, materialised once."""
-        rows = hv.new_catalog_rows(self.candidates, self.prior, self.resume.select("next_index").scalar())
+        rows = hv.new_catalog_rows(self.candidates, self.known, self.resume.select("next_index").scalar())
         fields = self.item_pages.select(F.col("url").alias("page_url"), *ITEM_FIELDS)
         path = new_scratch_path(self.spark, "catalog-rows")
         rows.join(fields, "page_url", "left").write.parquet(path)
@@ -127,7 +143,7 @@ class Harvest:
     def storage_keys(self) -> DataFrame:
         def build():
             idents = self.identifiers.join(self.items.select("item_index", "title"), "item_index")
-            return rec.storage_keys(idents, self.prior)
+            return rec.storage_keys(idents, self.known)
 
         return self._written_once("storage-keys", build)
 

@@ -17,11 +17,20 @@ from harvestry import sinks
 from harvestry.operators.attachments import pending_attachment_urls
 from harvestry.operators.crawl import pending_page_urls
 from harvestry.plans.harvest import Harvest
+from harvestry.plans.pages import PageStore
+from harvestry.session import new_scratch_path
 from harvestry.sources.fetch import HttpTransport, fetch_urls
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a scratch table, so that a table it reads can be replaced."""
+    path = new_scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False, on_overflow: str = "error") -> dict:
-    """Harvest ``root`` into ``out``.
+    """Harvest ``root`` into ``out``, adding to what earlier runs put there.
 
     Writes ``failures`` (pages that could not be used, with the reason),
     ``catalog`` (nested rows, insert-only), ``metadato/{key}.csv`` per item,
@@ -29,14 +38,17 @@ def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False, on
     ``pending_attachments`` (inputs of the next fetch) and, on request,
     ``sheet`` (the 131-column CSV).
     """
-    h = Harvest.open(spark, root)
     base = out.rstrip("/")
+    h = Harvest(PageStore.open(spark, root), sinks.existing_table(spark, f"{base}/catalog"))
     h.failures.write.mode("overwrite").parquet(f"{base}/failures")
     appended = sinks.append_catalog(h.catalog, f"{base}/catalog")
     sinks.write_metadata_files(h.export_rows, base)
-    h.reconciled.write.mode("overwrite").parquet(f"{base}/attachments")
+    # Outcomes of items that earlier runs catalogued stay in the table.
+    before = sinks.existing_table(spark, f"{base}/attachments")
+    outcomes = h.reconciled if before is None else written(before.unionByName(h.reconciled), "outcomes")
+    outcomes.write.mode("overwrite").parquet(f"{base}/attachments")
     pending_page_urls(h.candidates, h.latest_pages).write.mode("overwrite").parquet(f"{base}/pending_pages")
-    pending_attachment_urls(h.reconciled).write.mode("overwrite").parquet(f"{base}/pending_attachments")
+    pending_attachment_urls(outcomes).write.mode("overwrite").parquet(f"{base}/pending_attachments")
     if wide:
         sinks.write_wide_csv(spark.read.parquet(f"{base}/catalog"), f"{base}/sheet", on_overflow=on_overflow)
     return {

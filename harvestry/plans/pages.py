@@ -25,10 +25,23 @@ from harvestry.sources.tables import (
 )
 
 _STORES: dict = {}
+INPUT_TABLES = ("snapshots", "fetch_log", "stored_files", "prior_sheet")
 # Pages per Arrow batch in the parse pass: a page can be hundreds of kilobytes.
 PAGES_PER_BATCH = 64
 
 
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Size and modification time of each input table, on whatever file system it is:
+    results kept for a folder are valid as long as this stays the same."""
+    state = []
+    for name in INPUT_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            state.append((name, files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 class PageStore:
     """Input tables of one harvest folder, and their parsed pages."""
 
@@ -39,8 +52,9 @@ class PageStore:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE) -> "PageStore":
-        """The store of ``root`` for this Spark application, parsed at most once."""
-        key = (spark.sparkContext.applicationId, root, profile)
+        """The store of ``root`` for this Spark application, parsed once for each state
+        of its input tables."""
+        key = (spark.sparkContext.applicationId, root, profile, input_state(spark, root))
         if key not in _STORES:
             _STORES[key] = cls(spark, root, profile)
         return _STORES[key]
@@ -82,8 +96,10 @@ class PageStore:
     def parsed(self) -> DataFrame:
         path = new_scratch_path(self.spark, "parsed-pages")
         with arrow_batch_rows(self.spark, PAGES_PER_BATCH):
-            self.build_parsed().write.partitionBy("page_type").parquet(path)
-        return self.spark.read.parquet(path)
+            parsed = self.build_parsed()
+            parsed.write.partitionBy("page_type").parquet(path)
+        # Without any usable page there are no files to take a schema from.
+        return self.spark.read.schema(parsed.schema).parquet(path)
 
     def pages(self, kind: str, latest_only: bool = True) -> DataFrame:
         df = self.parsed.filter(F.col("page_type") == kind)

@@ -14,13 +14,21 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.sources.fetch import complete_bodies
 from harvestry.sources.sheet import to_wide
 
 
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def append_catalog(new_rows: DataFrame, path: str) -> DataFrame:
     """Insert-only merge of nested catalog rows into the Parquet table at ``path``.
 
@@ -29,10 +37,7 @@ def append_catalog(new_rows: DataFrame, path: str) -> DataFrame:
     rewritten. Returns the rows that were appended.
     """
     spark = new_rows.sparkSession
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
+    existing = existing_table(spark, path)
     fresh = new_rows
     if existing is not None:
         fresh = fresh.join(existing.select("item_url"), "item_url", "left_anti").join(
@@ -55,7 +60,8 @@ def write_wide_csv(catalog: DataFrame, path: str, slots: int = 30, on_overflow:
     (
         to_wide(catalog, slots, on_overflow)
         .orderBy("Indice")
-        .write.option("header", True)
+        .write.mode("overwrite")
+        .option("header", True)
         .option("escape", '"')
         .option("lineSep", "\r\n")
         .option("emptyValue", "")

@@ -134,8 +134,19 @@ def identifiers(rows, pages):
 
 
 def base_key(text):
-    kept = "".join(ch for ch in text if ch.isalnum() or ch in " -_")
-    return kept.rstrip(" ").replace(" ", "_")
+    """Letters, numbers, spaces, hyphens and underscores stay; then spaces at the end go and
+    the others become underscores."""
+    import unicodedata
+
+    key = ""
+    spaces = 0
+    for symbol in text:
+        if symbol == " ":
+            spaces += 1
+        elif symbol in ("-", "_") or unicodedata.category(symbol)[0] in ("L", "N"):
+            key += "_" * spaces + symbol
+            spaces = 0
+    return key
 
 
 def storage_keys(rows, idents, prior):
@@ -251,11 +262,17 @@ def stream_harvest(root):
     return rows
 
 
+PLAIN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789 '-")
+
+
 def ascii_name(raw):
+    """What remains in plain characters of a name taken apart into base letters and marks,
+    from the first to the last of them that is no space."""
     import unicodedata
 
-    kept = "".join(ch for ch in unicodedata.normalize("NFKD", raw) if ch.isascii() and (ch.isalnum() or ch in " -'"))
-    return kept.strip(" ")
+    parts = [part for symbol in raw for part in unicodedata.normalize("NFKD", symbol) if part in PLAIN]
+    solid = [i for i, part in enumerate(parts) if part != " "]
+    return "".join(parts[solid[0] : solid[-1] + 1]) if solid else ""
 
 
 def rendered(rows, pages, keys):
