@@ -10,6 +10,8 @@ of the page sees. It runs inside Spark tasks, one page at a time.
 from __future__ import annotations
 
 import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -71,6 +73,22 @@ class Document(Node):
         self.by_tag: dict = {}
 
 
+_HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*+)(?=(.?))", re.DOTALL)
+
+
+def _written_href(tag_text: str, otherwise: str) -> str:
+    """The href of a start tag. In attributes a character reference without its semicolon
+    stays text before "=", letters and digits: "?x=1&copy=2" has a parameter "copy"."""
+
+    def keep(m: re.Match) -> str:
+        plain = m[2] != ";" and (m[2] == "=" or m[1] not in html5)
+        return f"&amp;{m[1]}" if plain else m[0]
+
+    found = _HREF.search(tag_text)
+    return unescape(_REFERENCE.sub(keep, next(g for g in found.groups() if g is not None))) if found else otherwise
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -78,6 +96,7 @@ class _Builder(HTMLParser):
         self.stack = [self.root]
         self.by_tag = self.root.by_tag
         self.open_count: dict = {}
+        self.cut = False
 
     def _pop_to(self, index: int) -> None:
         for node in self.stack[index:]:
@@ -141,6 +160,8 @@ class _Builder(HTMLParser):
         for k, v in attrs:
             if k not in attr_map:
                 attr_map[k] = "" if v is None else v
+        if "href" in attr_map and "&" in (written := self.get_starttag_text() or ""):
+            attr_map["href"] = _written_href(written, attr_map["href"])
         node = Node(tag, attr_map, self.stack[-1])
         self.stack[-1].children.append(node)
         self.by_tag.setdefault(tag, []).append(node)
@@ -166,8 +187,16 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # The tokenizer delivers one text in pieces, cut at every stray "<" or "&".
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.cut:
+            children[-1] += data
+        elif data:
+            children.append(data)
+        self.cut = False
+
+    def handle_comment(self, data):
+        self.cut = True
 
 
 def parse(html: str) -> Document:
@@ -238,8 +267,10 @@ _BREAK = object()
 
 
 def _visible_tokens(node: Node, out: list, skip_headings: bool = False) -> None:
-    for child in node.children:
-        if isinstance(child, str):
+    left = node.children[::-1]
+    while left:
+        child = left.pop()
+        if isinstance(child, str) or child is _BREAK:
             out.append(child)
             continue
         tag = child.tag
@@ -248,12 +279,10 @@ def _visible_tokens(node: Node, out: list, skip_headings: bool = False) -> None:
         if tag == "br":
             out.append(_BREAK)
             continue
-        block = tag in BLOCK_TAGS
-        if block:
-            out.append(_BREAK)
-        _visible_tokens(child, out, skip_headings)
-        if block:
+        if tag in BLOCK_TAGS:
             out.append(_BREAK)
+            left.append(_BREAK)
+        left += child.children[::-1]
 
 
 def visible_text(node: Node, skip_headings: bool = False) -> str:
@@ -274,11 +303,13 @@ def visible_text(node: Node, skip_headings: bool = False) -> str:
 
 
 def _text_nodes(node: Node, out: list) -> None:
-    for child in node.children:
+    left = node.children[::-1]
+    while left:
+        child = left.pop()
         if isinstance(child, str):
             out.append(child)
         elif child.tag not in HIDDEN_TAGS:
-            _text_nodes(child, out)
+            left += child.children[::-1]
 
 
 def stripped_text(node: Node) -> str:
@@ -299,6 +330,7 @@ def resolve(base: str | None, href: str | None) -> str | None:
     if href is None:
         return None
     href = href.strip(" \t\n\r\f")
-    if base is None:
+    try:
+        return href if base is None else urljoin(base, href)
+    except ValueError:  # no valid address, as "http://[bad/": browsers leave it as written
         return href
-    return urljoin(base, href)
