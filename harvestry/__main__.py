@@ -46,7 +46,7 @@ def main(argv=None) -> int:
     if args.command == "harvest":
         from harvestry.plans.jobs import run_harvest
 
-        out = run_harvest(spark, args.input, args.output, wide=args.wide, on_overflow="truncate")
+        out = run_harvest(spark, args.input, args.output, wide=args.wide)
         print(f"appended {out['catalog'].count()} catalog rows to {args.output}/catalog")
         return 0
     getattr(queries, args.name)(spark, args.input).write.mode("overwrite").parquet(args.output)

@@ -112,27 +112,11 @@ def reachable_pages(latest_pages: DataFrame, listing_hops: int = 16) -> DataFram
     return dist.join(kinds, "url").select("url", "page_type", "depth")
 
 
-def listing_pages(
-    spark: SparkSession,
-    template: str,
-    start: int = 0,
-    step: int = 20,
-    stop_at: int = 2999,
-    max_offset: int = 5879,
-) -> DataFrame:
-    """Listing URLs to walk: one per offset from ``start`` in steps of ``step``,
-    up to and including the first offset at or beyond ``stop_at``, never past
-    ``max_offset``. ``template`` holds ``{offset}``. The defaults give offsets
-    0 to 3000, 151 pages.
-    """
-    if start >= stop_at:
-        last = start
-    else:
-        last = start + -(-(stop_at - start) // step) * step
-    last = min(last, max_offset)
-    offsets = spark.range(start, last + 1, step) if last >= start else spark.range(0)
+def listing_pages(spark: SparkSession, template: str, last_offset: int, start: int = 0, step: int = 20) -> DataFrame:
+    """Listing URLs to walk: one per offset from ``start`` in steps of ``step``, up to
+    ``last_offset``. ``template`` holds ``{offset}``."""
     head, _, tail = template.partition("{offset}")
-    return offsets.select(
+    return spark.range(start, max(start, last_offset + 1), step).select(
         F.col("id").alias("listing_offset"),
         F.concat(F.lit(head), F.col("id").cast("string"), F.lit(tail)).alias("listing_url"),
     )

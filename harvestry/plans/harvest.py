@@ -195,7 +195,8 @@ class Harvest:
     @property
     def metadata_files(self) -> DataFrame:
         """item_index and whether the item gets a metadata CSV."""
-        export = self.full_pages.filter(F.col("has_export_table")).select(
+        has_rows = F.exists("metadata", lambda m: m["in_export_table"])
+        export = self.full_pages.filter(F.col("has_export_table") & has_rows).select(
             F.col("url").alias("full_record_url"), F.lit(True).alias("has_file")
         )
         return self.items.select("item_index", "full_record_url").join(export, "full_record_url", "left").select(

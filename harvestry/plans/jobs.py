@@ -29,7 +29,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False, on_overflow: str = "error") -> dict:
+def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False) -> dict:
     """Harvest ``root`` into ``out``, adding to what earlier runs put there.
 
     Writes ``failures`` (pages that could not be used, with the reason),
@@ -50,7 +50,7 @@ def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False, on
     pending_page_urls(h.candidates, h.latest_pages).write.mode("overwrite").parquet(f"{base}/pending_pages")
     pending_attachment_urls(outcomes).write.mode("overwrite").parquet(f"{base}/pending_attachments")
     if wide:
-        sinks.write_wide_csv(spark.read.parquet(f"{base}/catalog"), f"{base}/sheet", on_overflow=on_overflow)
+        sinks.write_wide_csv(spark.read.parquet(f"{base}/catalog"), f"{base}/sheet")
     return {
         "catalog": appended,
         "failures": spark.read.parquet(f"{base}/failures"),

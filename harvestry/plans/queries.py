@@ -196,8 +196,8 @@ def catalog_items(spark, root):
 
 def wide_sheet_rows(spark, root):
     """New catalog rows in the 131-column sheet layout; items with more than 30
-    attachments keep their first 30 (``items_over_slot_limit`` lists them)."""
-    return sheet.to_wide(_harvest(spark, root).catalog, on_overflow="truncate")
+    attachments go on in further rows (``items_over_slot_limit`` lists them)."""
+    return sheet.to_wide(_harvest(spark, root).catalog)
 
 
 def quarantine_failures(spark, root):
@@ -433,7 +433,7 @@ def fetch_pending(spark, root):
     from harvestry.plans.jobs import fetch_pending as run
     from harvestry.session import new_scratch_path
 
-    return run(spark, root, new_scratch_path(spark, "fetches"), min_interval_s=1.0).drop("content")
+    return run(spark, root, new_scratch_path(spark, "fetches"), min_interval_s=1.0)
 
 
 def store_attachments(spark, root):

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from harvestry.sources.fetch import complete_bodies
 from harvestry.sources.sheet import to_wide
 
+#: Longest file name of common file systems.
+MAX_NAME_BYTES = 255
+
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet."""
@@ -51,15 +54,14 @@ def append_catalog(new_rows: DataFrame, path: str) -> DataFrame:
     return appended
 
 
-def write_wide_csv(catalog: DataFrame, path: str, slots: int = 30, on_overflow: str = "error") -> None:
+def write_wide_csv(catalog: DataFrame, path: str) -> None:
     """The 131-column sheet as CSV, ordered by index across part files.
 
     Cells are never trimmed, empty strings stay empty, quotes are doubled and
     lines end with CRLF, as spreadsheet tools expect.
     """
     (
-        to_wide(catalog, slots, on_overflow)
-        .orderBy("Indice")
+        to_wide(catalog)
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -73,7 +75,7 @@ def write_wide_csv(catalog: DataFrame, path: str, slots: int = 30, on_overflow:
 
 def _publish(folder: str, name: str, data: bytes) -> None:
     os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
+    tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
     with open(tmp, "wb") as fh:
         fh.write(data)
     os.replace(tmp, os.path.join(folder, name))
@@ -84,8 +86,14 @@ def write_metadata_files(export_rows: DataFrame, root: str) -> None:
 
     ``export_rows`` has storage_key, line_no and line (ending in CRLF). Rows of
     one item meet in one partition, sorted, and are written as one file; items
-    without rows get no file.
+    without rows get no file. Lines whose file name would be longer than file
+    systems allow are appended to the table ``metadato_long_keys`` instead.
     """
+    fits = F.octet_length("storage_key") + len(".csv") <= MAX_NAME_BYTES
+    unnamed = export_rows.filter(~fits)
+    if not unnamed.isEmpty():
+        unnamed.write.mode("append").parquet(os.path.join(root, "metadato_long_keys"))
+    export_rows = export_rows.filter(fits)
     folder = os.path.join(root, "metadato")
     os.makedirs(folder, exist_ok=True)
 

@@ -2,10 +2,12 @@
 
 URLs are grouped by host (optionally split into a few slots per host), each
 group is fetched by one task one URL after another, with a minimum interval
-between requests that reached the host, so the host's overall request rate
-stays bounded; different hosts and slots are fetched in parallel. The transport is pluggable: the default speaks HTTP(S)
-with certificate checks, timeouts and a body-size cap; tests use an in-process
-one. Results are rows, failures included, never exceptions.
+between requests, failed connections included, so the host's overall request
+rate stays bounded; different hosts and slots are fetched in parallel. The
+transport is pluggable: the default speaks HTTP(S) with certificate checks and
+timeouts; tests use an in-process one. Results are rows, failures included,
+never exceptions. A task holds one body at a time; a body is one binary cell,
+so it may have up to 2 GiB.
 
 Fetching has side effects, so callers should write the result once (e.g. to the
 fetch log) and read it back rather than recompute it; a retried task may
@@ -45,14 +47,15 @@ class Response:
 
 
 class HttpTransport:
-    """GET over HTTP(S) with certificate checks, a timeout and a body cap."""
+    """GET over HTTP(S) with certificate checks and a timeout. A body shorter than
+    its declared length is an error; only an unknown host counts as not reached."""
 
-    def __init__(self, timeout_s: float = 30.0, max_body_bytes: int = 256 * 1024 * 1024, chunk: int = 1 << 16):
+    def __init__(self, timeout_s: float = 30.0, chunk: int = 1 << 16):
         self.timeout_s = timeout_s
-        self.max_body_bytes = max_body_bytes
         self.chunk = chunk
 
     def __call__(self, url: str) -> Response:
+        import socket
         import urllib.error
         import urllib.request
 
@@ -67,16 +70,15 @@ class HttpTransport:
                         if not block:
                             break
                         size += len(block)
-                        if size > self.max_body_bytes:
-                            return Response(resp.status, resp.geturl(), declared, b"".join(parts), "body too large")
                         parts.append(block)
                 except OSError as exc:
                     return Response(resp.status, resp.geturl(), declared, b"".join(parts), f"incomplete body: {exc}")
-                return Response(resp.status, resp.geturl(), declared, b"".join(parts))
+                error = "incomplete body" if declared is not None and size < declared else None
+                return Response(resp.status, resp.geturl(), declared, b"".join(parts), error)
         except urllib.error.HTTPError as exc:
             return Response(exc.code, exc.geturl(), None, b"")
         except urllib.error.URLError as exc:
-            return Response(error=str(exc.reason), reached_host=not isinstance(exc.reason, OSError))
+            return Response(error=str(exc.reason), reached_host=not isinstance(exc.reason, socket.gaierror))
         except OSError as exc:
             return Response(error=str(exc))
 
@@ -85,7 +87,6 @@ def _fetch_partition(transport, min_interval_s: float):
     def run(batches):
         last_request = {}
         for pdf in batches:
-            out = []
             for url, host in zip(pdf["url"], pdf["_slot"]):
                 wait = last_request.get(host, 0.0) + min_interval_s - time.monotonic()
                 if wait > 0:
@@ -94,21 +95,13 @@ def _fetch_partition(transport, min_interval_s: float):
                 try:
                     resp = transport(url)
                 except Exception as exc:  # a transport bug must not stop the other URLs
-                    resp = Response(error=f"{type(exc).__name__}: {exc}", reached_host=False)
+                    resp = Response(error=f"{type(exc).__name__}: {exc}")
                 if resp.reached_host:
                     last_request[host] = time.monotonic()
                 body = resp.body
-                out.append({
-                    "url": url,
-                    "final_url": resp.final_url,
-                    "fetched_at": started,
-                    "status_code": resp.status_code,
-                    "declared_bytes": resp.declared_bytes,
-                    "received_bytes": None if body is None else len(body),
-                    "content": body,
-                    "error": resp.error,
-                })
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+                received = None if body is None else len(body)
+                row = (url, resp.final_url, started, resp.status_code, resp.declared_bytes, received, body, resp.error)
+                yield pd.DataFrame([row], columns=FETCH_SCHEMA.names)
 
     return run
 

@@ -161,21 +161,21 @@ def _wide_slot(outcome: Column, field: str, value: Column) -> Column:
     return F.when(outcome == "failed", F.lit(FAILED_STATUS)).when(outcome == "pending", F.lit("")).otherwise(value)
 
 
-def to_wide(catalog: DataFrame, slots: int = WIDE_SLOTS, on_overflow: str = "error") -> DataFrame:
+def _sheet_rows(catalog: DataFrame, slots: int) -> DataFrame:
+    """``catalog`` with one row per ``slots`` attachments: ``_part`` from 0 and ``_atts``."""
+    last = F.greatest(F.ceil(F.size("attachments") / F.lit(slots)) - 1, F.lit(0)).cast("int")
+    parts = catalog.withColumn("_part", F.explode(F.sequence(F.lit(0), last)))
+    return parts.withColumn("_atts", F.slice("attachments", F.col("_part") * slots + 1, F.lit(slots)))
+
+
+def to_wide(catalog: DataFrame, slots: int = WIDE_SLOTS) -> DataFrame:
     """The 131-column sheet layout of nested catalog rows: slot i is attachment i.
 
-    Items with more than ``slots`` attachments raise an error, or are cut to
-    ``slots`` with ``on_overflow='truncate'``; the nested catalog keeps them all.
+    An item with more than ``slots`` attachments goes on in further rows, which
+    repeat its other cells. Rows are sorted by index within each partition, an
+    item's rows together and in order.
     """
-    if on_overflow not in ("error", "truncate"):
-        raise ValueError("on_overflow must be 'error' or 'truncate'")
-    atts = F.col("attachments")
-    if on_overflow == "error":
-        atts = F.when(
-            F.size(atts) > slots,
-            F.raise_error(F.concat(F.lit("more attachments than sheet slots in item "), F.col("item_index").cast("string"))),
-        ).otherwise(atts)
-    base = catalog.withColumn("_atts", atts)
+    base = _sheet_rows(catalog, slots).repartitionByRange("item_index").sortWithinPartitions("item_index", "_part")
     lead = [
         F.col("item_index").alias("Indice"),
         F.col("identifier").alias("dc.identifier"),
@@ -216,7 +216,8 @@ def read_catalog(spark, path: str, layout: str = "nested") -> DataFrame:
     ``layout='nested'`` reads the Parquet catalog table; ``layout='wide'`` reads
     a sheet written by ``write_wide_csv`` (slot i is attachment i) back into
     nested rows, trimming cells and turning the missing-value texts into nulls.
-    Outcomes are not in the sheet and come back null.
+    Rows that continue an item's attachments are joined again. Outcomes are not
+    in the sheet and come back null.
     """
     from pyspark.errors import AnalysisException
 
@@ -248,6 +249,18 @@ def read_catalog(spark, path: str, layout: str = "nested") -> DataFrame:
         ]),
         lambda a: (a["path"] != "") | (a["url"] != "") | (a["status"] != ""),
     )
+    # Rows of one item stand together in one file, so row ids keep their order.
+    row = F.struct(F.monotonically_increasing_id().alias("row"), atts.alias("atts"))
+    wide = wide.select(*[F.col(f"`{name}`") for name in SHEET_HEADERS], row.alias("_row"))
+    wide = wide.groupBy(*[F.col(f"`{name}`") for name in SHEET_HEADERS]).agg(
+        F.array_sort(F.collect_list("_row")).alias("_rows")
+    )
+    atts = F.flatten(
+        F.transform(
+            "_rows",
+            lambda r, k: F.transform(r["atts"], lambda a: a.withField("ordinal", a["ordinal"] + k * WIDE_SLOTS)),
+        )
+    )
     text = {name: cell(name) for name in SHEET_HEADERS}
     return wide.select(
         text["Indice"].try_cast("bigint").alias("item_index"),

@@ -6,11 +6,11 @@ TEMPLATE = "https://repo.example.org/browse?type=title&rpp=20&offset={offset}"
 
 
 def test_listing_walk_bounds(spark):
-    first = listing_pages(spark, TEMPLATE).collect()
-    assert len(first) == 151 and first[0].listing_offset == 0 and first[-1].listing_offset == 3000
+    first = listing_pages(spark, TEMPLATE, last_offset=100_000).collect()
+    assert [r.listing_offset for r in first] == list(range(0, 100_001, 20))
     assert first[1].listing_url.endswith("offset=20")
-    assert [r.listing_offset for r in listing_pages(spark, TEMPLATE, start=3000).collect()] == [3000]
-    assert listing_pages(spark, TEMPLATE, start=5880).count() == 0
+    assert [r.listing_offset for r in listing_pages(spark, TEMPLATE, 3019, start=3000).collect()] == [3000]
+    assert listing_pages(spark, TEMPLATE, 2000, start=3000).count() == 0
 
 
 def test_snapshots_in_json(spark, tmp_path):

@@ -68,11 +68,19 @@ def test_metadata_files(spark):
     assert open(f"{work}/metadato/K2.csv", "rb").read() == b'""\r\n'
 
 
+def test_metadata_of_keys_too_long_for_a_file_name(spark):
+    work = tempfile.mkdtemp(prefix="meta-long-", dir="/tmp")
+    rows = [("K" * 251, 0, "a\r\n"), ("K" * 252, 0, "b\r\n")]
+    sinks.write_metadata_files(spark.createDataFrame(rows, "storage_key string, line_no int, line string"), work)
+    assert os.listdir(f"{work}/metadato") == ["K" * 251 + ".csv"]
+    assert [r.line for r in spark.read.parquet(f"{work}/metadato_long_keys").collect()] == ["b\r\n"]
+
+
 @pytest.fixture(scope="module")
 def harvest_run(spark):
     work = tempfile.mkdtemp(prefix="harvest-run-", dir="/tmp")
     root = data_dir("sf0.001")
-    out = run_harvest(spark, root, work, wide=True, on_overflow="truncate")
+    out = run_harvest(spark, root, work, wide=True)
     return root, work, out
 
 
@@ -85,7 +93,8 @@ def test_harvest_run_outputs(spark, harvest_run):
     with_file = catalog.filter(F.col("metadata_path").isNotNull()).count()
     assert len(glob.glob(f"{work}/metadato/*.csv")) == with_file
     sheet = spark.read.option("header", True).option("multiLine", True).csv(f"{work}/sheet")
-    assert len(sheet.columns) == 131 and sheet.count() == catalog.count()
+    rows = catalog.select(F.sum(F.greatest(F.ceil(F.size("attachments") / 30), F.lit(1)))).first()[0]
+    assert len(sheet.columns) == 131 and sheet.count() == rows
 
 
 def test_catalog_append_is_idempotent(spark, harvest_run):
@@ -106,7 +115,7 @@ def test_wide_sheet_reads_back(spark, harvest_run):
     for idx, row in nested.items():
         back = wide[idx]
         assert (back.title, back.item_url, back.abstract, back.collections) == (row.title, row.item_url, row.abstract, row.collections)
-        kept = [a for a in row.attachments[:30] if a.outcome in ("existing", "downloaded")]
+        kept = [a for a in row.attachments if a.outcome in ("existing", "downloaded")]
         assert [a.path for a in back.attachments if a.path.startswith("doc/")] == [a.path for a in kept]
     assert read_catalog(spark, f"{work}/no-such-table").count() == 0
 

@@ -1,6 +1,7 @@
 """Reading and checking the earlier 131-column sheet, on made-up rows."""
 
-from harvestry.sources.sheet import load_prior_sheet, to_wide, validate_prior_sheet
+from harvestry.sinks import write_wide_csv
+from harvestry.sources.sheet import CATALOG_DDL, load_prior_sheet, read_catalog, to_wide, validate_prior_sheet
 from harvestry.sources.tables import PRIOR_SHEET_SCHEMA, slot_names
 
 
@@ -77,3 +78,18 @@ def test_wide_layout_aligns_slots(spark):
     assert (wide["doc_urls"], wide["doc_urls_3"], wide["Href_doc_2"], wide["doc_urls_4"]) == (
         "https://r/f,1.pdf", "https://r/f,3.pdf", "doc/K_doc_2", ""
     )
+
+
+def test_many_attachments_go_on_in_further_rows(spark, tmp_path):
+    def item(index, n):
+        atts = [(i, f"https://r/{index}/{i}", ".pdf", f"doc/K{index}_doc_{i}", "downloaded", "ok") for i in range(1, n + 1)]
+        url = f"https://r/h/{index}"
+        return (index, "K", f"T{index}", ["A"], ["A"], None, None, None, "https://r/b", url, None, f"K{index}", None, atts)
+
+    sizes = {1: 0, 2: 30, 3: 31, 4: 95, 5: 1}
+    catalog = spark.createDataFrame([item(i, n) for i, n in sizes.items()], CATALOG_DDL)
+    assert to_wide(catalog).count() == 1 + 1 + 2 + 4 + 1
+    write_wide_csv(catalog, str(tmp_path / "sheet"))
+    back = {r.item_index: r.attachments for r in read_catalog(spark, str(tmp_path / "sheet"), layout="wide").collect()}
+    expected = {i: [(k, f"doc/K{i}_doc_{k}") for k in range(1, n + 1)] for i, n in sizes.items()}
+    assert {i: [(a.ordinal, a.path) for a in atts] for i, atts in back.items()} == expected
