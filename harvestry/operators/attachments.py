@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import extension, transfer_status
+from harvestry.operators.ordering import number_in_order
 from harvestry.profiles import STATUS_EXISTING, STATUS_LOOKUP_ERROR
 
 
@@ -98,3 +99,49 @@ def nest_attachments(items: DataFrame, reconciled: DataFrame) -> DataFrame:
 def pending_attachment_urls(reconciled: DataFrame) -> DataFrame:
     """URLs still to fetch: neither stored nor downloaded, each listed once."""
     return reconciled.filter(F.col("outcome").isin("pending", "failed") & F.col("url").isNotNull()).select("url").distinct()
+
+
+def _seconds(value: Column) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), value.cast("decimal(18,6)"))
+
+
+def fetch_plan(
+    reconciled: DataFrame, state: DataFrame, as_of: Column, min_interval_s: int = 5, wait_s: int = 420
+) -> DataFrame:
+    """When each pending URL may be sent: url, host, send_order, earliest_send_at.
+
+    A URL is free at ``as_of``, or ``wait_s`` seconds after its last attempt if that is
+    later. A host's URLs go out in the order they are free, then in catalog order, at
+    least ``min_interval_s`` seconds apart.
+
+    The n-th URL of a host can't be sent before any earlier one plus the intervals
+    between them. Of the URLs that are free at the same time only the first can hold up
+    others, so the running maximum needs one row per host and free time, and one host
+    with most of the URLs is still numbered by many tasks.
+    """
+    open_ = F.col("outcome").isin("pending", "failed")
+    first = reconciled.filter(F.col("url").isNotNull()).groupBy("url").agg(
+        F.min(F.struct("item_index", "ordinal")).alias("first"), F.max(open_).alias("open")
+    )
+    authority = F.regexp_extract("url", r"://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*$", ""))
+    free = F.greatest(as_of, F.col("last_attempt_at") + _seconds(F.lit(wait_s)))
+    urls = (
+        first.filter("open")
+        .join(state.select("url", "last_attempt_at"), "url", "left")
+        .select("url", host.alias("host"), free.alias("free"), "first")
+    )
+    ranked = number_in_order(urls, ["host", "free", "first", "url"], 0, "rank")
+    times = ranked.groupBy("host", "free").agg(F.min("rank").alias("rank_from"))
+    per_host = Window.partitionBy("host")
+    start = F.min("rank_from").over(per_host)
+    held = F.max(F.col("free") - _seconds(F.col("before") * min_interval_s)).over(per_host.orderBy("free"))
+    times = times.withColumn("start", start).withColumn("before", F.col("rank_from") - F.col("start"))
+    times = times.select(F.col("host").alias("h"), F.col("free").alias("f"), "start", held.alias("held"))
+    place = F.col("rank") - F.col("start")
+    return ranked.join(times, (F.col("host") == F.col("h")) & F.col("free").eqNullSafe(F.col("f"))).select(
+        "url",
+        "host",
+        (place + 1).alias("send_order"),
+        (F.col("held") + _seconds(place * min_interval_s)).alias("earliest_send_at"),
+    )

@@ -17,6 +17,7 @@ from harvestry.functions.text import csv_line
 from harvestry.operators import attachments as att
 from harvestry.operators import harvest as hv
 from harvestry.operators import pages as pg
+from harvestry.operators import publish
 from harvestry.operators import records as rec
 from harvestry.plans.pages import PageStore
 from harvestry.profiles import MISSING_TEXT, NO_METADATA_PATH
@@ -178,7 +179,17 @@ class Harvest:
     def nested_attachments(self) -> DataFrame:
         return att.nest_attachments(self.items, self.reconciled)
 
+    @property
+    def fetch_plan(self) -> DataFrame:
+        """Send times of the pending attachment URLs, counted from the log's last attempt."""
+        as_of = self.store.fetch_log.select(F.max("fetched_at")).scalar()
+        return att.fetch_plan(self.reconciled, self.fetch_state, as_of)
+
     # ------------------------------------------------------------ output
+    @property
+    def bibliography(self) -> DataFrame:
+        return publish.bibliography(self.items, self.issued_dates, self.full_pages)
+
     @property
     def export_rows(self) -> DataFrame:
         """Lines of each new item's metadata CSV: storage_key, line_no, line."""

@@ -34,6 +34,7 @@ def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False) ->
 
     Writes ``failures`` (pages that could not be used, with the reason),
     ``catalog`` (nested rows, insert-only), ``metadato/{key}.csv`` per item,
+    ``bibliography`` (RIS text for reference managers),
     ``attachments`` (each link's outcome), ``pending_pages`` and
     ``pending_attachments`` (inputs of the next fetch) and, on request,
     ``sheet`` (the 131-column CSV).
@@ -43,6 +44,7 @@ def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False) ->
     h.failures.write.mode("overwrite").parquet(f"{base}/failures")
     appended = sinks.append_catalog(h.catalog, f"{base}/catalog")
     sinks.write_metadata_files(h.export_rows, base)
+    sinks.append_bibliography(h.bibliography, f"{base}/bibliography")
     # Outcomes of items that earlier runs catalogued stay in the table.
     before = sinks.existing_table(spark, f"{base}/attachments")
     outcomes = h.reconciled if before is None else written(before.unionByName(h.reconciled), "outcomes")

@@ -253,6 +253,11 @@ def pending_attachment_urls(spark, root):
     return att.pending_attachment_urls(_harvest(spark, root).reconciled)
 
 
+def attachment_fetch_plan(spark, root):
+    """Per host, the order of the pending attachment URLs and when each may be sent."""
+    return _harvest(spark, root).fetch_plan
+
+
 def render_catalog_fields(spark, root):
     return _harvest(spark, root).rendered
 
@@ -324,6 +329,20 @@ def search_items_by_keyword(spark, root, term: str = "cion"):
     return rp.search_items_by_keyword(_harvest(spark, root).items, term)
 
 
+def build_search_index(spark, root):
+    """The word index of titles and abstracts, written sorted by term."""
+    from harvestry.operators.publish import search_index
+    from harvestry.session import new_scratch_path
+    from harvestry.sinks import write_search_index
+
+    return write_search_index(search_index(_harvest(spark, root).items), new_scratch_path(spark, "search-index"))
+
+
+def export_bibliography(spark, root):
+    """New catalog items as RIS records for reference managers."""
+    return _harvest(spark, root).bibliography
+
+
 def summarize_abstracts(spark, root):
     return rp.summarize_abstracts(_harvest(spark, root).items)
 

@@ -73,6 +73,20 @@ def write_wide_csv(catalog: DataFrame, path: str) -> None:
     )
 
 
+def write_search_index(index: DataFrame, path: str) -> DataFrame:
+    """The word index as a Parquet table sorted by term, so that looking a term up reads
+    only the row groups whose range has it; a frequent term may fill several files."""
+    index.repartitionByRange("term", "item_index").sortWithinPartitions("term", "item_index").write.parquet(path)
+    return index.sparkSession.read.schema(index.schema).parquet(path)
+
+
+def append_bibliography(records: DataFrame, path: str) -> None:
+    """RIS records as UTF-8 text files in item order, added to those at ``path``."""
+    text = F.regexp_replace("record", r"\r\n$", "").alias("record")  # the writer ends each record
+    ordered = records.repartitionByRange("item_index").sortWithinPartitions("item_index")
+    ordered.select(text).write.mode("append").option("lineSep", "\r\n").text(path)
+
+
 def _publish(folder: str, name: str, data: bytes) -> None:
     os.makedirs(folder, exist_ok=True)
     tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
