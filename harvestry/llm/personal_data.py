@@ -1,11 +1,16 @@
 """Find personal data, and the words that would give it away, in whole texts.
 
 Addresses, card and phone numbers are found by their form. Blanking them is not enough if
-a word beside them, such as a rare name, tells the reader whose they were. How much a word
-reveals is measured on the corpus: the pointwise mutual information of word and entity,
+a word of the same text, such as a rare name, tells the reader whose they were. How much a
+word reveals is measured on the corpus: the pointwise mutual information of word and entity,
 relative to the entity's own information content, is 1 if the word occurs only with that
 entity and near 0 if it says nothing about it. Words above the lower threshold are
-generalised to a placeholder that keeps their kind, words above the upper one are removed.
+generalised to a placeholder that keeps their kind, words above the upper one are removed,
+in every text that has an entity.
+
+Most addresses and many names occur once or twice. Two words that meet once may do so by
+chance, so the share of a word's texts that have the entity is not taken as counted, but as
+the lower end of its confidence interval. It nears the counted share as texts add up.
 """
 
 from __future__ import annotations
@@ -16,27 +21,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.tables import maybe_broadcast, written
-from harvestry.llm.words import NON_WORD, hashed_words, shingles
+from harvestry.llm.words import NON_WORD, hashed_words, mix, shingles
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-#: Words on either side of an entity that count as its company.
-COMPANY = 8
-#: Different companies in which a word must be seen with an entity: copies of one text
-#: repeat a company and prove nothing.
-SUPPORT = 3
+
+#: Standard deviations down to the lower end of a one-sided confidence interval of 99%.
+DEVIATIONS = 2.326
 #: Shares of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.6, 0.8
+#: Texts whose telling words may be broadcast, at some dozens of words each.
+TOLD_TEXTS = 100_000
 
 Span = tuple[int, int, str]
 
@@ -72,31 +74,38 @@ def entity_spans(text: str) -> list[Span]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
-def _companies(text: str, spans: list[Span]) -> Iterator[tuple[str, list[tuple[int, int, str]]]]:
-    """Each entity's normalised value with the words around it, outside all entities."""
-    covered = [(a, b) for a, b, _ in spans]
-    for start, end, kind in spans:
-        # A word is at most a few dozen characters; longer stretches have no company.
-        left, right = max(0, start - 40 * COMPANY), min(len(text), end + 40 * COMPANY)
-        words = [(m.start() + left, m.end() + left) for m in _WORD.finditer(text[left:right])]
-        words = [w for w in words if not any(w[0] < b and w[1] > a for a, b in covered)]
-        near = [w for w in words if w[1] <= start][-COMPANY:] + [w for w in words if w[0] >= end][:COMPANY]
-        value = _digits(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        yield f"{kind}:{value}", [(a, b, text[a:b].translate(_ASCII_LOWER)) for a, b in near]
+def _located(column: pa.Array) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every text with its words' hashes and their first and last places in characters."""
+    for words in hashed_words(column, NON_WORD):
+        letters = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
+        hashes, start, end = mix(words.hash).view(np.int64), letters[words.start], letters[words.end]
+        cuts = np.searchsorted(words.text, np.arange(len(words.offsets)))
+        for i, text in enumerate(column[words.rows]):
+            own, before = slice(cuts[i], cuts[i + 1]), letters[words.offsets[i]]
+            yield text.as_py() or "", hashes[own], start[own] - before, end[own] - before
+
+
+def _outside(text: str, spans: list[Span], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words share no character with an entity."""
+    covered = np.zeros(len(text) + 1, dtype=np.int64)
+    for a, b, _ in spans:
+        covered[a + 1 : b + 1] = 1
+    covered = np.cumsum(covered)
+    return covered[end] == covered[start]
 
 
 def _encounters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of every text that has any, and the hashes of all its other words."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            text = text.as_py() or ""
-            for entity, words in _companies(text, entity_spans(text)):
-                terms = sorted({w for _, _, w in words})
-                company = int.from_bytes(hashlib.blake2b(" ".join(terms).encode(), digest_size=8).digest(), "little", signed=True)
-                rows += [(doc_id, entity, term, company) for term in terms or [""]]
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        types = (pa.int64(), pa.string(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "entity", "term", "company"])
+        for doc_id, (text, hashes, start, end) in zip(batch["doc_id"].to_pylist(), _located(batch["text"]), strict=True):
+            spans = entity_spans(text)
+            if spans:
+                values = {f"{k}:{_digits(text[a:b]) if k in ('card', 'phone') else text[a:b].lower()}" for a, b, k in spans}
+                rows.append((doc_id, sorted(values), np.unique(hashes[_outside(text, spans, start, end)])))
+        columns = list(zip(*rows, strict=True)) or [[]] * 3
+        types = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "entities", "terms"])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,30 +117,52 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(count, pa.int64())], ["hash", "texts"])
 
 
-def _hashed_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, hash) of the distinct words of every text."""
     for batch in batches:
-        for words in hashed_words(batch["term"], NON_WORD):
-            _, element = shingles(words, 1)
-            yield pa.RecordBatch.from_arrays([batch["term"][words.rows], pa.array(element.view(np.int64))], ["term", "hash"])
+        for words in hashed_words(batch["text"], NON_WORD):
+            text, element = shingles(words, 1)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"][words.rows].take(pa.array(text)), pa.array(element.view(np.int64))], ["doc_id", "hash"])
 
 
-def revealing_terms(docs: DataFrame, encounters: DataFrame) -> DataFrame:
-    """(entity, term, share): words that reveal at least ``GENERALISE`` of an entity."""
-    known = encounters.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    pairs = encounters.filter("term <> ''").groupBy("entity", "term").agg(
-        F.countDistinct("doc_id").alias("together"), F.countDistinct("company").alias("companies")
-    )
-    pairs = written(pairs.filter(F.col("companies") >= SUPPORT), "term-pairs")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("share"))
-    terms = written(pairs.select("term").distinct().mapInArrow(_hashed_terms, "term string, hash long"), "terms")
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each text: copies prove nothing about its words."""
+    ids = docs.select("doc_id", F.xxhash64("text").alias("copy"))
+    repeated = written(ids.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "repeated-texts")
+    copies = written(ids.join(maybe_broadcast(repeated), "copy").filter("doc_id <> first").select("doc_id"), "text-copies")
+    return docs.join(maybe_broadcast(copies), "doc_id", "left_anti")
+
+
+def _share(together: Column, with_term: Column, with_entity: Column, total: Column) -> Column:
+    """How much of an entity's information a word reveals, by the numbers of texts."""
+    rate, z = together / with_term, DEVIATIONS
+    spread = F.sqrt(rate * (1 - rate) / with_term + z**2 / (4 * with_term * with_term))
+    low = (rate + z**2 / (2 * with_term) - z * spread) / (1 + z**2 / with_term)
+    return F.when(with_entity < total, 1 + F.log(low) / F.log(total / with_entity)).otherwise(0.0)
+
+
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """(hash, share): words that reveal at least ``GENERALISE`` of an entity that some text
+    has beside them, with the largest such share."""
+    docs = without_copies(docs)
+    met = written(docs.mapInArrow(_encounters, "doc_id long, entities array<string>, terms array<long>"), "encounters")
+    beside = met.select("doc_id", F.explode("terms").alias("hash"))
+    terms = written(beside.select("hash").distinct(), "terms")
     counts = docs.select("text").mapInArrow(_document_counts, "hash long, texts long")
-    counts = counts.join(maybe_broadcast(terms), "hash").groupBy("term").agg(F.sum("texts").alias("with_term"))
+    counts = written(counts.join(maybe_broadcast(terms), "hash").groupBy("hash").agg(F.sum("texts").alias("with_term")), "term-counts")
     total = F.lit(float(docs.count()))
-    information = F.log(total / F.col("with_entity"))
-    mutual = F.log(total * F.col("together") / (F.col("with_term") * F.col("with_entity")))
-    share = F.when(information > 0, mutual / information).otherwise(0.0)
-    return pairs.join(counts, "term").join(known, "entity").select("entity", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
+
+    # Entities of the same texts reveal the same; one stands for all of them.
+    entities = met.select("doc_id", F.explode("entities").alias("entity")).select("doc_id", F.xxhash64("entity").alias("entity"))
+    known = entities.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("texts"))
+    known = written(known.groupBy("with_entity", "texts").agg(F.min("entity").alias("entity")).drop("texts"), "entities")
+    entities = entities.join(maybe_broadcast(known), "entity")
+    pairs = beside.join(maybe_broadcast(counts), "hash").join(entities, "doc_id")
+    # Most words are too common to reveal an entity even if they were in all its texts.
+    most = _share(F.least("with_entity", "with_term"), F.col("with_term"), F.col("with_entity"), total)
+    pairs = pairs.filter(most >= GENERALISE).groupBy("entity", "hash", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    share = _share(F.col("together"), F.col("with_term"), F.col("with_entity"), total)
+    return pairs.select("hash", share.alias("share")).filter(F.col("share") >= GENERALISE).groupBy("hash").agg(F.max("share").alias("share"))
 
 
 def _placeholder(word: str) -> str:
@@ -146,14 +177,14 @@ def _applied(keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, told in zip(batch["__text"], batch["__terms"], strict=True):
-                text = value.as_py() or ""
+            told = zip(batch["__removed"], batch["__generalised"], strict=True)
+            for (text, hashes, start, end), lists in zip(_located(batch["__text"]), told, strict=True):
                 base = entity_spans(text)
-                spans, told = list(base), told.as_py()
-                if told:
-                    shares = {(t["entity"], t["term"]): t["share"] for t in told}
-                    near = {(a, b): shares.get((e, w), 0) for e, words in _companies(text, base) for a, b, w in words if (e, w) in shares}
-                    spans += [(a, b, "removed" if s >= REMOVE else "generalised") for (a, b), s in near.items()]
+                spans = list(base)
+                for kind, terms in zip(("removed", "generalised"), lists, strict=True):
+                    if base and terms.is_valid and len(terms):
+                        hit = np.isin(hashes, terms.values.to_numpy()) & _outside(text, base, start, end)
+                        spans += [(a, b, kind) for a, b in zip(start[hit].tolist(), end[hit].tolist(), strict=True)]
                 order = (*KINDS, "generalised", "removed")
                 spans.sort(key=lambda s: (s[0], order.index(s[2])))
                 clean, at = [], 0
@@ -186,13 +217,16 @@ def sanitise(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     unique; columns that are not in ``keep`` are left out.
     """
     lean = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    encounters = written(lean.mapInArrow(_encounters, "doc_id long, entity string, term string, company long"), "encounters")
-    telling = revealing_terms(lean, encounters)
-    found = encounters.join(telling, ["entity", "term"]).select("doc_id", F.struct("entity", "term", "share").alias("t"))
-    # What a text is told is bounded by its own words around its own entities.
-    terms = written(found.groupBy("doc_id").agg(F.collect_set("t").alias("__terms")), "telling-terms")
+    telling = written(revealing_terms(lean), "telling-terms")
+    found = lean.mapInArrow(_text_words, "doc_id long, hash long").join(maybe_broadcast(telling), "hash")
+    removed = F.col("share") >= REMOVE
+    # What a text is told is bounded by its own words.
+    told = found.groupBy(F.col("doc_id").alias("__id")).agg(
+        F.collect_list(F.when(removed, F.col("hash"))).alias("__removed"), F.collect_list(F.when(~removed, F.col("hash"))).alias("__generalised")
+    )
+    told = written(told, "told-texts")
     rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.col("doc_id").alias("__id"), F.col("text").alias("__text"))
-    rows = rows.join(maybe_broadcast(terms.withColumnRenamed("doc_id", "__id")), "__id", "left").drop("__id")
+    rows = rows.join(maybe_broadcast(told, TOLD_TEXTS), "__id", "left").drop("__id")
     own = [f"__{i}" for i in range(len(keep))]
     kinds = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, clean_text string"
     head = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in own)
