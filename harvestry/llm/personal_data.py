@@ -6,7 +6,7 @@ word reveals is measured on the corpus: the pointwise mutual information of word
 relative to the entity's own information content, is 1 if the word occurs only with that
 entity and near 0 if it says nothing about it. Words above the lower threshold are
 generalised to a placeholder that keeps their kind, words above the upper one are removed,
-in every text that has an entity.
+in every text that has them.
 
 Most addresses and many names occur once or twice. Two words that meet once may do so by
 chance, so the share of a word's texts that have the entity is not taken as counted, but as
@@ -182,7 +182,7 @@ def _applied(keep: list[str]):
                 base = entity_spans(text)
                 spans = list(base)
                 for kind, terms in zip(("removed", "generalised"), lists, strict=True):
-                    if base and terms.is_valid and len(terms):
+                    if terms.is_valid and len(terms):
                         hit = np.isin(hashes, terms.values.to_numpy()) & _outside(text, base, start, end)
                         spans += [(a, b, kind) for a, b in zip(start[hit].tolist(), end[hit].tolist(), strict=True)]
                 order = (*KINDS, "generalised", "removed")

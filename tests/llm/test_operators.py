@@ -133,17 +133,18 @@ def test_entities_and_revealing_words(spark):
     assert last.clean_text == "é [CARD], 1.2.3.400 [IP] and [PHONE]"
 
 
-def test_rare_names_are_blanked(spark):
+def test_rare_names_are_blanked_wherever_they_stand(spark):
     # Made-up persons and addresses, each address in one or two texts only.
     filler = "they asked him to write to them soon and then very often because of this and that"
     texts = [f"{filler} {i % 7}" + " again" * i for i in range(400)]
     texts[5] = f"Quimbell asked them to write to qb@mail.example.com soon, {filler}"
     texts[6] = f"About Zorblatt: {filler} {filler} zb@mail.example.com"
     texts[7] = f"zb@mail.example.com and then {filler}, {filler}, zorblatt"
+    texts[8] = f"{filler} Zorblatt"
     clean = {r.doc_id: r.clean_text for r in sanitise(docs(spark, texts)).collect()}
     assert clean[5] == texts[5].replace("Quimbell", "[NAME]").replace("qb@mail.example.com", "[EMAIL]")
-    assert all("zorblatt" not in clean[i].lower() and filler in clean[i] for i in (6, 7))
-    assert all(clean[i] == texts[i] for i in range(8, 400))
+    assert all("zorblatt" not in clean[i].lower() and filler in clean[i] for i in (6, 7, 8))
+    assert all(clean[i] == texts[i] for i in range(9, 400))
 
 
 @pytest.mark.parametrize("text", ["a@b.c@d.e", "1.2.3.4.5.6.7.8", "0004.1.1.255 256.1.1.1", "+1 2345678 9", "", "٣.٣.٣.٣"])
