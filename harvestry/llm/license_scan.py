@@ -4,7 +4,8 @@ Every template is a short word sequence. All rolling word pairs of all texts are
 and joined to the template positions that have the same pair. A copy of a template then
 shows as many hits with one offset between text and template, a diagonal. Hits are counted
 per diagonal; neighbouring diagonals, which inserted or missing words produce, are merged;
-and a merged span counts if it covers enough of its template.
+and a merged span counts if it has enough of its template's words, and unchanged those that
+tell the licence from its relatives.
 """
 
 from __future__ import annotations
@@ -22,36 +23,51 @@ PHRASES = (
     ("cc by", "cc-by"),
     ("mit license", "mit"),
 )
-#: Notices that may differ in a few words, with the label each gives.
+#: Notices that may differ in a few words, with the label each gives and the parts that must
+#: stand word by word, because another licence differs from this one just there.
 NOTICES = (
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3.0"),
-    ("this work is licensed under the gnu general public license version 2", "gpl-2.0"),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
-    ("licensed under cc by sa 4 0", "cc-by-sa-4.0"),
-    ("licensed under cc by 4 0", "cc-by-4.0"),
-    ("licensed under a creative commons attribution 4 0 international license", "cc-by-4.0"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("permission to use copy modify and or distribute this software for any purpose", "isc"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
+    ("licensed under the apache license version 2 0", "apache-2.0", ("apache license", "2 0")),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3.0", ("gnu general public license", "version 3")),
+    ("this work is licensed under the gnu general public license version 2", "gpl-2.0", ("gnu general public license", "version 2")),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", ("this software",)),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ("source and binary forms",)),
+    ("permission to use copy modify and or distribute this software for any purpose", "isc", ("software for any",)),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", ("mozilla public license",)),
 )
+_LONG = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+for _terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+    _label = "-".join(("cc-by", *_terms, "4.0"))
+    _short = " ".join(("by", *_terms, "4 0"))
+    _full = " ".join(("attribution", *(_LONG[t] for t in _terms), "4 0"))
+    NOTICES += (
+        (f"licensed under cc {_short}", _label, (_short,)),
+        (f"licensed under a creative commons {_full} international license", _label, (_full,)),
+    )
 #: Diagonals at most this far apart belong to one copy.
 NEIGHBOURS = 3
-#: Share of a notice's word pairs that a copy must have; the last pair, often a version
-#: number, must be there.
-COVERAGE = 0.85
+#: Share of a notice's words that a copy must have.
+COVERAGE = 0.75
+
+
+def _pairs_of(text: str, parts: tuple[str, ...]) -> int:
+    """The word pairs of ``text`` that lie in one of its ``parts``, as bits by position."""
+    words, found = text.split(), 0
+    for part in map(str.split, parts):
+        at = next(i for i in range(len(words)) if words[i : i + len(part)] == part)
+        found |= (1 << len(part) - 1) - 1 << at
+    return found
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """(hash, template, label, exact, pairs, at): each word pair of each template; the
+    """(hash, template, label, exact, pairs, firm, at): each word pair of each template; the
     row without a template lets every text's word count through the join."""
-    texts = [(i, text, label, i < len(PHRASES)) for i, (text, label) in enumerate(PHRASES + NOTICES)]
-    table = spark.createDataFrame(texts, "template int, text string, label string, exact boolean")
+    texts = [(text, label, True, _pairs_of(text, (text,))) for text, label in PHRASES]
+    texts += [(text, label, False, _pairs_of(text, parts)) for text, label, parts in NOTICES]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "template int, text string, label string, exact boolean, firm long")
     split = table.withColumn("words", F.split("text", " ")).withColumn("pairs", F.size("words") - 1)
     at = split.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("pairs") - 1)))
     pair = F.xxhash64(F.col("words")[F.col("at")], F.col("words")[F.col("at") + 1])
-    hits = at.select(pair.alias("hash"), "template", "label", "exact", "pairs", "at")
+    hits = at.select(pair.alias("hash"), "template", "label", "exact", "pairs", "firm", "at")
     count = spark.range(1).select(
         F.lit(None).cast("long").alias("hash"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in hits.dtypes[1:]),
@@ -62,7 +78,7 @@ def _templates(spark: SparkSession) -> DataFrame:
 def license_spans(docs: DataFrame) -> DataFrame:
     """Spans per document: (doc_id, n_words, spans), a span being (first, last, template,
     label, exact, coverage) with word positions from 0. A phrase's span must have all its
-    words in sequence; a notice's span must cover ``COVERAGE`` of its word pairs.
+    words in sequence; a notice's span must have ``COVERAGE`` of its words and all firm parts.
 
     Null, empty and wordless texts have no words and no spans. Every document gets a row;
     ``doc_id`` must be unique, other columns are ignored.
@@ -79,22 +95,21 @@ def license_spans(docs: DataFrame) -> DataFrame:
     templates = F.broadcast(_templates(docs.sparkSession))
     hits = rolled.join(templates, F.col("col").eqNullSafe(F.col("hash"))).withColumn("diagonal", F.col("pos") - F.col("at"))
 
-    lines = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("pos").alias("first"), (F.max("pos") + 1).alias("last"), F.max("n").alias("n"),
-        F.max("at").alias("end"),
+    lines = hits.groupBy("doc_id", "template", "label", "exact", "pairs", "firm", "diagonal").agg(
+        F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"), F.min("pos").alias("first"), (F.max("pos") + 1).alias("last"), F.max("n").alias("n"),
     )
     # Phrases never merge: each of their diagonals is a run of its own.
     by = W.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by) > NEIGHBOURS)
     runs = lines.withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by))
-    spans = runs.groupBy("doc_id", "template", "label", "exact", "pairs", "run").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("n"),
-        F.max("end").alias("end"),
+    spans = runs.groupBy("doc_id", "template", "label", "exact", "pairs", "firm", "run").agg(
+        F.bit_or("seen").alias("seen"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("n"),
     )
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    # A pair shows two of the template's words in their places.
+    coverage = F.bit_count(F.col("seen").bitwiseOR(F.shiftleft("seen", 1))) / (F.col("pairs") + 1)
     tight = F.col("last") - F.col("first") <= F.col("pairs") + 2 * NEIGHBOURS
-    whole = F.col("end") == F.col("pairs") - 1
-    valid = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise((coverage >= COVERAGE) & tight & whole)
+    firm = F.col("seen").bitwiseAND(F.col("firm")) == F.col("firm")
+    valid = firm & (F.col("exact") | (coverage >= COVERAGE) & tight)
     span = F.struct("first", "last", "template", "label", "exact", coverage.alias("coverage"))
     return spans.groupBy("doc_id").agg(
         F.max("n").cast("long").alias("n_words"),

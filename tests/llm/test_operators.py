@@ -116,6 +116,23 @@ def test_license_phrases_and_notices(spark):
     ]
 
 
+def test_notices_with_changed_words_and_their_relatives(spark):
+    footer = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    cases = [
+        ("Permission to use, copy, modify, and distribute this software for any purpose", "isc"),
+        ("Permission is hereby given, free of charge, to every person obtaining a copy of this software", "mit"),
+        ("Redistribution and use in source and binary forms, with or without changes, is permitted", "bsd"),
+        ("licensed under the GNU Lesser General Public License version 3", ""),
+        (footer.format(""), "cc-by-4.0"),
+        (footer.format("-NonCommercial"), "cc-by-nc-4.0"),
+        (footer.format("-ShareAlike"), "cc-by-sa-4.0"),
+        (footer.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd-4.0"),
+        ("Released under CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa-4.0"),
+    ]
+    got = [r.labels for r in license_labels(docs(spark, [text for text, _ in cases])).orderBy("doc_id").collect()]
+    assert got == [labels for _, labels in cases]
+
+
 def test_entities_and_revealing_words(spark):
     # Made-up persons, addresses and numbers.
     texts = [
