@@ -11,6 +11,9 @@ asks for containment: the share of an item's word shingles that the document has
 2. The hashed shingles of all documents meet these sketches in one join. Documents with
    fewer shingles than a match needs are ruled out by size.
 3. Candidates are verified by exact containment on the shingles themselves.
+
+An item shorter than a shingle is one run of all its words. For each such length that
+occurs, the documents' runs of that length are searched too.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.llm.native_words import runs, words
+from harvestry.llm.native_words import let, runs, words
 from harvestry.llm.tables import maybe_broadcast, written
 
 #: Upper ends of the item size partitions (in shingles) and their sketch lengths.
@@ -64,12 +67,18 @@ def item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
+def _short_lengths(items: DataFrame, width: int) -> list[int]:
+    """The numbers of words below ``width`` that items have."""
+    size = items.select(F.size(words("text")).alias("n")).filter(F.col("n").between(1, width - 1))
+    return sorted(row.n for row in size.distinct().collect())
+
+
 def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row (doc_id, item_id, n_item, n_found, containment) for every document that has
     at least ``threshold`` of an item's distinct ``width``-word shingles.
 
     Words are compared without case and punctuation. An item with fewer than ``width``
-    words is one shingle, found only in documents that consist of just these words. Null or
+    words is one shingle, found wherever a document has just these words in sequence. Null or
     wordless documents and items match nothing; repeated items each match. Items may be
     repeated rows of one item_id: they count as one. ``doc_id`` is expected to be unique;
     other columns are ignored.
@@ -77,19 +86,24 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
     items = items.select("item_id", "text").distinct()
     sketches = written(item_sketches(items, width, threshold), "item-sketches")
     lean = docs.select("doc_id", "text")
-    hashed = lean.select("doc_id", runs(words("text"), width, F.xxhash64).alias("hashes"))
+    lengths = [width, *_short_lengths(items, width)]
+
+    def shingled(make) -> Column:
+        return let(words("text"), lambda w: F.concat(*(runs(w, length, make) for length in lengths)))
+
+    hashed = lean.select("doc_id", shingled(F.xxhash64).alias("hashes"))
     # A document repeats few of its shingles, so its size filter uses an upper bound.
     every = hashed.select("doc_id", F.size("hashes").alias("n_doc"), F.explode("hashes").alias("hash"))
     met = every.join(maybe_broadcast(sketches), "hash").filter(F.col("n_doc") >= threshold * F.col("n_item"))
     hits = met.groupBy("doc_id", "item_id").agg(F.max("hits").alias("needed"), F.countDistinct("hash").alias("hits"))
     pairs = written(hits.filter("hits >= needed").select("doc_id", "item_id"), "contamination-candidates")
 
-    def exact(text: str) -> Column:
-        return F.array_distinct(runs(words(text), width, lambda run: F.array_join(run, " ")))
+    def joined(run: Column) -> Column:
+        return F.array_join(run, " ")
 
-    wanted = items.select("item_id", exact("text").alias("item_shingles"))
+    wanted = items.select("item_id", F.array_distinct(runs(words("text"), width, joined)).alias("item_shingles"))
     texts = lean.join(maybe_broadcast(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-    found = texts.select("doc_id", exact("text").alias("doc_shingles")).join(pairs, "doc_id").join(wanted, "item_id")
+    found = texts.select("doc_id", F.array_distinct(shingled(joined)).alias("doc_shingles")).join(pairs, "doc_id").join(wanted, "item_id")
     n_found = F.size(F.array_intersect("item_shingles", "doc_shingles"))
     return (
         found.select("doc_id", "item_id", F.size("item_shingles").alias("n_item"), n_found.alias("n_found"))

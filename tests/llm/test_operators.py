@@ -92,6 +92,15 @@ def test_contained_items_are_found_in_long_texts(spark):
     assert {r.doc_id for r in clean.collect()} == {3, 4, 5, 7}
 
 
+def test_items_shorter_than_a_shingle_are_found_in_long_texts(spark):
+    rng = random.Random(6)
+    around = " ".join(words_of(rng, 400))
+    texts = [f"{around} Two, words! {around}", f"{around} now just three", "two other words", "three", f"one two {around}", "just"]
+    table = spark.createDataFrame(enumerate(["two words", "Now just three", "THREE", "x y z w"]), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs(spark, texts), table).collect()}
+    assert found == {(0, 0), (1, 1), (1, 2), (3, 2)}
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         "Released under the MIT License. mit\nlicense",
