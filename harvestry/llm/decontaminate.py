@@ -51,13 +51,14 @@ def _by_size(size: Column, values: list) -> Column:
 
 
 def item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(item_id, n_item, hits, hash): the sampled shingles of every item."""
+    """(item_id, item_text, n_item, hits, hash): the sampled shingles of every item's texts."""
     hashes = F.array_distinct(runs(words("text"), width, F.xxhash64))
     lengths = [length for _, length in PARTITIONS]
-    sized = items.select("item_id", hashes.alias("hashes")).withColumn("n_item", F.size("hashes")).filter("n_item > 0")
+    sized = items.select("item_id", F.xxhash64("text").alias("item_text"), hashes.alias("hashes")).withColumn("n_item", F.size("hashes")).filter("n_item > 0")
     # Sorting the hashes themselves picks a random sample: they are scrambled already.
     return sized.select(
         "item_id",
+        "item_text",
         "n_item",
         # Items shorter than their sketch are in it whole; then sampling says nothing new.
         F.when(F.col("n_item") <= _by_size(F.col("n_item"), lengths), F.lit(1))
@@ -79,8 +80,8 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
 
     Words are compared without case and punctuation. An item with fewer than ``width``
     words is one shingle, found wherever a document has just these words in sequence. Null or
-    wordless documents and items match nothing; repeated items each match. Items may be
-    repeated rows of one item_id: they count as one. ``doc_id`` is expected to be unique;
+    wordless documents and items match nothing; repeated items each match. An item_id may have
+    several texts: each is searched by itself, and the one that is best contained counts. ``doc_id`` is expected to be unique;
     other columns are ignored.
     """
     items = items.select("item_id", "text").distinct()
@@ -95,15 +96,15 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
     # A document repeats few of its shingles, so its size filter uses an upper bound.
     every = hashed.select("doc_id", F.size("hashes").alias("n_doc"), F.explode("hashes").alias("hash"))
     met = every.join(maybe_broadcast(sketches), "hash").filter(F.col("n_doc") >= threshold * F.col("n_item"))
-    hits = met.groupBy("doc_id", "item_id").agg(F.max("hits").alias("needed"), F.countDistinct("hash").alias("hits"))
-    pairs = written(hits.filter("hits >= needed").select("doc_id", "item_id"), "contamination-candidates")
+    hits = met.groupBy("doc_id", "item_id", "item_text").agg(F.max("hits").alias("needed"), F.countDistinct("hash").alias("hits"))
+    pairs = written(hits.filter("hits >= needed").select("doc_id", "item_id", "item_text"), "contamination-candidates")
 
     def joined(run: Column) -> Column:
         return F.array_join(run, " ")
 
-    wanted = items.select("item_id", F.array_distinct(runs(words("text"), width, joined)).alias("item_shingles"))
+    wanted = items.select("item_id", F.xxhash64("text").alias("item_text"), F.array_distinct(runs(words("text"), width, joined)).alias("item_shingles"))
     texts = lean.join(maybe_broadcast(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-    found = texts.select("doc_id", F.array_distinct(shingled(joined)).alias("doc_shingles")).join(pairs, "doc_id").join(wanted, "item_id")
+    found = texts.select("doc_id", F.array_distinct(shingled(joined)).alias("doc_shingles")).join(pairs, "doc_id").join(wanted, ["item_id", "item_text"])
     n_found = F.size(F.array_intersect("item_shingles", "doc_shingles"))
     return (
         found.select("doc_id", "item_id", F.size("item_shingles").alias("n_item"), n_found.alias("n_found"))

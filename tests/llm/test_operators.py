@@ -101,6 +101,15 @@ def test_items_shorter_than_a_shingle_are_found_in_long_texts(spark):
     assert found == {(0, 0), (1, 1), (1, 2), (3, 2)}
 
 
+def test_each_text_of_an_item_is_searched_by_itself(spark):
+    rng = random.Random(7)
+    short, long = words_of(rng, 14), words_of(rng, 304)
+    text = " ".join([*words_of(rng, 300), *short, *words_of(rng, 50), *long[100:140]])
+    table = spark.createDataFrame([(1, " ".join(short)), (1, " ".join(long))], "item_id long, text string")
+    found = [tuple(r) for r in contaminated(docs(spark, [text]), table).collect()]
+    assert found == [(0, 1, 10, 10, 1.0)]
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         "Released under the MIT License. mit\nlicense",
