@@ -1,6 +1,6 @@
-"""Toxicity by a string-kernel support vector machine over words.
+"""Toxicity by a string-kernel support vector machine over words and short word sequences.
 
-Two words are similar if they share subsequences of three bytes, also with gaps: the
+Two strings are similar if they share subsequences of three bytes, also with gaps: the
 kernel adds up all shared triples, each weighted down by ``DECAY`` for every byte that it
 spans, up to ``SPAN`` bytes. Inserted characters and endings thus lower a similarity only
 a little. Landmarks, words that mark toxic training texts and frequent clean words, stand
@@ -8,6 +8,10 @@ for the whole vocabulary (the Nyström method), and a linear support vector mach
 to weigh them. The weighted landmarks add up to one weight per triple, so a text is scored
 by looking up its triples, without comparing it with any landmark.
 
+A space is a gap like any other character. Every word is judged by itself and together with
+the words after it, so an insult written with spaces, or made of several harmless words, is
+seen as one string.
+
 Labels are given for whole texts. A toxic text needs only one toxic sentence and a sentence
 only one toxic word, so a text is judged by its most suspicious words, and in training
 each round picks the words that best explain the toxic texts.
@@ -15,6 +19,8 @@ each round picks the words that best explain the toxic texts.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 
 from harvestry.llm.labelled import fitted, training_sample
 from harvestry.llm.quality import logistic, scored
-from harvestry.llm.words import SPACE, Words, hashed_words
+from harvestry.llm.words import SPACE, Words, hashed_words, text_buffers
 
 TRAINING_ROWS = 6_000
 DECAY, SPAN = 0.7, 5
@@ -32,6 +38,12 @@ GAPS = tuple((a, b) for b in range(2, SPAN) for a in range(1, b))
 #: Landmarks of each kind, and words of each kind that the machine learns from.
 LANDMARKS, EXAMPLES = 300, 3_000
 ROUNDS, EVIDENCE, WITNESSES = 3, 12.0, 2
+#: Most words of a sequence, and of one whose words have at most ``_SCRAP`` bytes, as in
+#: an insult with a space after every letter.
+PHRASE, SPACED = 3, 12
+_SCRAP = 2
+#: Clean sequences that the machine is tried on.
+CLEAN_PHRASES = 100_000
 _TRIPLES = 2**18
 #: Longest word with a length normaliser of its own.
 _LONG = 64
@@ -80,34 +92,53 @@ def triples(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, code, weight / _normaliser(end - start)[word]
 
 
+def _sequences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of every word, of every short sequence within one text, and of
+    every longer one of scraps. One word repeated says no more than the word itself."""
+    first = np.arange(len(words.text))
+    long = np.concatenate([[0], np.cumsum(words.end - words.start > _SCRAP)])
+    changes = np.concatenate([[0], np.cumsum(words.hash[1:] != words.hash[:-1])])
+    found = [(first, first)]
+    for k in range(1, SPACED):
+        first = first[first + k < len(words.text)]
+        first = first[words.text[first] == words.text[first + k]]
+        if k >= PHRASE:
+            first = first[long[first] == long[first + k + 1]]
+        varied = first[changes[first] != changes[first + k]]
+        found.append((varied, varied + k))
+    begin, last = zip(*found, strict=True)
+    return np.concatenate(begin), np.concatenate(last)
+
+
 class Model(NamedTuple):
-    """``weights`` of the triples, ``bias`` of a word; ``text`` weighs a text's features."""
+    """``weights`` of the triples, ``bias`` of a string; ``text`` weighs a text's features."""
 
     weights: np.ndarray
     bias: float
     text: np.ndarray
 
-    def margins(self, words: Words) -> np.ndarray:
-        """Signed distance of every word from the machine's boundary."""
+    def margins(self, words: Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Signed distance from the machine's boundary of every sequence of words."""
         symbol, start, end = _framed(words)
-        n, length = len(symbol), end - start - 1
-        # How many symbols of its word follow each position, itself included.
-        step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        left = np.zeros(n, dtype=np.int32)
-        left[np.repeat(start, length) + step] = np.repeat(length + 1, length) - step
-        sums = np.zeros(n, dtype=np.float32)
-        for a, b in GAPS:
-            if n > b:
-                code = symbol[: n - b] << 12 | symbol[a : n - b + a] << 6 | symbol[b:]
-                sums[: n - b] += np.where(left[: n - b] > b, self.weights[code], 0) * np.float32(DECAY**b)
-        total = np.zeros(n + 1)
-        np.cumsum(sums, out=total[1:])
-        return (total[end - 1] - total[start]) / _normaliser(end - start) + self.bias
+        start, end, n = start[first], end[last], len(symbol)
+        total = np.zeros(len(first))
+        for b in range(2, min(SPAN, n)):
+            weight = np.zeros(n - b, dtype=np.float32)
+            for a in range(1, b):
+                weight += self.weights[symbol[: n - b] << 12 | symbol[a : n - b + a] << 6 | symbol[b:]]
+            # Sums up to each position give that of any sequence's own triples.
+            sums = np.zeros(n + 1)
+            np.cumsum(weight, out=sums[1 : n - b + 1], dtype=np.float64)
+            total += DECAY**b * (sums[np.maximum(end - b, start)] - sums[start])
+        return total / _normaliser(end - start) + self.bias
 
     def features(self, words: Words) -> np.ndarray:
-        """Per text: the largest margin, and the number and share of suspicious words."""
+        """Per text: the largest margin, and the number and share of words that are
+        suspicious by themselves or with those after them."""
         n = len(words.offsets) - 1
-        margin = np.clip(self.margins(words), -2, 2)
+        first, last = _sequences(words)
+        margin = np.full(len(words.text), -2.0)
+        np.maximum.at(margin, first, np.clip(self.margins(words, first, last), -2, 2))
         top = np.full(n, -2.0)
         np.maximum.at(top, words.text, margin)
         hits = np.bincount(words.text, weights=margin > 0, minlength=n)
@@ -118,8 +149,11 @@ class Model(NamedTuple):
         return logistic(self.features(words) @ self.text)
 
 
-def _as_words(words: list[bytes]) -> Words:
-    return next(hashed_words(pa.array([w.decode("utf-8", "ignore") for w in words]), SPACE))
+def _as_words(strings: list[bytes]) -> Words:
+    """Each string as one word, spaces included."""
+    data, offsets = text_buffers(pa.array([s.decode("utf-8", "ignore") for s in strings], pa.string()))
+    at = np.arange(len(strings))
+    return Words(slice(0, len(strings)), at, at.astype(np.uint64), offsets[:-1], offsets[1:], data[: offsets[-1]], offsets)
 
 
 class Landmarks(NamedTuple):
@@ -157,8 +191,34 @@ class Landmarks(NamedTuple):
 
 
 def _stretched(words: list[bytes]) -> list[bytes]:
-    """The words as writers hide them, with a mark after every letter."""
-    return [b".".join(w[i : i + 1] for i in range(len(w))) for w in words if w.isalpha()]
+    """The words as writers hide them, with a mark or a space after every letter."""
+    return [mark.join(w[i : i + 1] for i in range(len(w))) for w in words if w.isalpha() for mark in (b".", b" ")]
+
+
+def _phrases(text: str | None) -> set[bytes]:
+    """All sequences of two to ``PHRASE`` words."""
+    words = (text or "").encode().lower().split()
+    return {b" ".join(words[i : i + k]) for k in range(2, PHRASE + 1) for i in range(len(words) - k + 1)}
+
+
+def _scraps(texts: list[str]) -> list[bytes]:
+    """All sequences of more than ``PHRASE`` words, which are those of scraps."""
+    found: set[bytes] = set()
+    for words in hashed_words(pa.array(texts, pa.string()), SPACE):
+        first, last = _sequences(words)
+        longer, data = last - first >= PHRASE, words.data.tobytes()
+        found.update(data[a:b] for a, b in zip(words.start[first[longer]], words.end[last[longer]], strict=True))
+    return sorted(found)
+
+
+def _marking_phrases(toxic: list[str], clean: list[str], n_toxic: int) -> list[bytes]:
+    """Sequences that mark those ``toxic`` texts which no single word explains."""
+    bags = [_phrases(text) for text in toxic]
+    counts = Counter(phrase for bag in bags for phrase in bag)
+    often = {phrase: n for phrase, n in counts.items() if n >= 3}
+    harmless = Counter(phrase for text in clean for phrase in _phrases(text) & often.keys()) if often else {}
+    marked = _marking(often, harmless, n_toxic, max(len(clean), 1))
+    return _explaining(sorted(marked, key=lambda p: (-often[p], len(p), p)), bags)
 
 
 def _machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -221,8 +281,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
     """Learn from whole labelled texts. If only one class is there, every text gets that
     class's share as its score; without texts, 0.5."""
     counts: list[dict[bytes, int]] = [{}, {}]
-    bags = []
+    bags, whole = [], ([], [])
     for text, label in zip(texts.to_pylist(), labels, strict=True):
+        whole[int(label)].append(text)
         own, bag = counts[int(label)], set((text or "").encode().lower().split())
         for word in bag:
             own[word] = own.get(word, 0) + 1
@@ -233,6 +294,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
     marked = sorted(_marking(toxic, clean, n_toxic, n_clean), key=lambda w: (-toxic[w], w))
     marked = _explaining(marked, bags)[:EXAMPLES]
     known = set(marked)
+    unexplained = [text for text, bag in zip(whole[1], bags, strict=True) if not bag & known]
+    marked += _marking_phrases(unexplained, whole[0], n_toxic)[:EXAMPLES]
     others = sorted((w for w in clean if len(w) > 2 and w not in known), key=lambda w: (-clean[w], w))
     model = Model(np.zeros(_TRIPLES, np.float32), -1.0, np.zeros(5))
     if marked and others:
@@ -243,13 +306,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
         good = values > 1e-4 * values.max()
         onto = vectors[:, good] / np.sqrt(values[good])
         x = landmarks.similarity(toxic_words + others[:EXAMPLES]) @ onto
+        # Clean texts have sequences too, and those must not look like insults.
+        tried = others + _scraps(whole[0]) + list(islice(chain.from_iterable(sorted(_phrases(text)) for text in whole[0]), CLEAN_PHRASES))
         for _ in range(ROUNDS):
             w = _machine(x, np.where(np.arange(len(x)) < len(toxic_words), 1.0, -1.0))
             model = Model(landmarks.table(onto @ w[:-1]), float(w[-1]), np.zeros(5))
-            # The clean words that look most like insults teach the next round.
-            parts = [model.margins(_as_words(others[i : i + 50_000])) for i in range(0, len(others), 50_000)]
-            margin = np.concatenate(parts)
-            hard = [others[i] for i in np.argsort(-margin)[:EXAMPLES] if margin[i] > -1]
+            # The clean strings that look most like insults teach the next round.
+            parts = [_as_words(tried[i : i + 50_000]) for i in range(0, len(tried), 50_000)]
+            margin = np.concatenate([model.margins(part, part.text, part.text) for part in parts])
+            hard = [tried[i] for i in np.argsort(-margin)[:EXAMPLES] if margin[i] > -1]
             if hard:
                 x = np.vstack([x, landmarks.similarity(hard) @ onto])
     x = np.vstack([model.features(words) for words in hashed_words(texts, SPACE)] or [np.zeros((0, 5))])

@@ -214,6 +214,28 @@ def test_classifiers_on_held_out_rows(spark):
         assert sum(held_out) >= 0.95 * len(held_out)
 
 
+def test_insults_with_spaces_and_of_harmless_words(spark):
+    # Made-up insults: one odd word, and two words that are harmless by themselves.
+    rng = random.Random(8)
+    texts, toxic = [], []
+    for i in range(600):
+        words = words_of(rng, 60)
+        words[9], words[30] = ("turnip", "bucket") if i % 2 else ("bucket", "turnip")
+        if i % 4 == 0:
+            words[20] = "blorgnak"
+        elif i % 4 == 1:
+            words[20:22] = ["turnip", "bucket"]
+        texts.append(" ".join(words))
+        toxic.append(int(i % 4 < 2))
+    for i in range(500, 600, 4):
+        texts[i] = texts[i].replace("blorgnak", "b l o r g n a k")
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    rows = [r for r in toxicity_scores(docs(spark, texts), labels, F.col("doc_id") < 500).collect() if r.doc_id >= 500]
+    for kind in range(4):
+        right = [r.predicted == toxic[r.doc_id] for r in rows if r.doc_id % 4 == kind]
+        assert sum(right) >= 0.9 * len(right), kind
+
+
 def test_exact_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in np.round(v, 1)] for v in rng.normal(size=(60, 5))]
