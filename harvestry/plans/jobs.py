@@ -21,6 +21,9 @@ from harvestry.plans.pages import PageStore
 from harvestry.session import new_scratch_path
 from harvestry.sources.fetch import HttpTransport, fetch_urls
 
+#: Tasks that share one host's URLs and its request rate: a harvest covers few hosts.
+SLOTS_PER_HOST = 4
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a scratch table, so that a table it reads can be replaced."""
@@ -62,24 +65,30 @@ def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False) ->
     }
 
 
-def fetch_pending(spark: SparkSession, root: str, out: str, transport=None, min_interval_s: float = 1.0) -> DataFrame:
+def fetch_pending(
+    spark: SparkSession, root: str, out: str, transport=None, min_interval_s: float = 1.0, slots_per_host: int = SLOTS_PER_HOST
+) -> DataFrame:
     """Fetch the pages and attachments a harvest of ``root`` still needs, and
-    write the results once to ``out`` (read them back from there)."""
+    write the results once to ``out`` (read them back from there). Each host's
+    URLs are spread over ``slots_per_host`` tasks that share its request rate."""
     h = Harvest.open(spark, root)
     urls = pending_page_urls(h.candidates, h.latest_pages).select("url").unionByName(
         pending_attachment_urls(h.reconciled)
     )
-    fetch_urls(urls, transport or HttpTransport(timeout_s=30.0), min_interval_s).write.mode("overwrite").parquet(out)
+    fetch_urls(urls, transport or HttpTransport(timeout_s=30.0), min_interval_s, slots_per_host).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def fetch_and_store(spark: SparkSession, root: str, store: str, transport=None, min_interval_s: float = 1.0) -> DataFrame:
+def fetch_and_store(
+    spark: SparkSession, root: str, store: str, transport=None, min_interval_s: float = 1.0, slots_per_host: int = SLOTS_PER_HOST
+) -> DataFrame:
     """Fetch the attachments of new items that are not stored yet and store the
-    complete bodies under their paths. Returns the rows stored."""
+    complete bodies under their paths. Returns the rows stored. Hosts are spread
+    over tasks as in ``fetch_pending``."""
     h = Harvest.open(spark, root)
     wanted = h.reconciled.filter(F.col("outcome").isin("pending", "failed") & F.col("url").isNotNull())
     fetched_path = os.path.join(store.rstrip("/") + "_fetches")
-    fetch_urls(wanted.select("url"), transport or HttpTransport(timeout_s=30.0), min_interval_s).write.mode(
+    fetch_urls(wanted.select("url"), transport or HttpTransport(timeout_s=30.0), min_interval_s, slots_per_host).write.mode(
         "overwrite"
     ).parquet(fetched_path)
     return sinks.store_attachments(spark.read.parquet(fetched_path), wanted, store)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from harvestry import sinks
-from harvestry.plans.jobs import run_harvest
+from harvestry.plans.jobs import fetch_pending, run_harvest
 from harvestry.sources.fetch import Response, fetch_urls
 
 
@@ -43,6 +43,20 @@ def test_fetch_records_every_outcome_and_spaces_requests(spark):
     assert all(g >= 0.19 for g in gaps)
 
 
+def test_pending_urls_of_a_host_are_spread_over_tasks(spark):
+    def answer(url):
+        from pyspark import TaskContext
+
+        return Response(200, url, None, str(TaskContext.get().partitionId()).encode())
+
+    work = tempfile.mkdtemp(prefix="fetches-", dir="/tmp")
+    fetched = fetch_pending(spark, data_dir("sf0.001"), f"{work}/out", answer, min_interval_s=0.0)
+    host = F.split("url", "/")[2]
+    tasks = fetched.groupBy(host).agg(F.count("*").alias("urls"), F.countDistinct("content").alias("tasks"))
+    largest = tasks.orderBy(F.desc("urls")).first()
+    assert largest.urls > 10 and largest.tasks > 1
+
+
 def test_store_keeps_only_complete_bodies(spark):
     work = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     urls = ["https://a.example/ok", "https://a.example/short", "https://a.example/gone"]
