@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.llm.byte_pairs import decode_documents
+from harvestry.llm.byte_pairs import encode_documents as encode_documents_in_tokens
+from harvestry.llm.centroids import centroid_clusters
 from harvestry.llm.decontaminate import contaminated
 from harvestry.llm.exact_search import exact_top_k
 from harvestry.llm.labelled import fold
@@ -77,3 +80,19 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = new_scratch_path(spark, "archives")
     write_archives(read(spark, folder, "pages"), path)
     return archived_pages(spark, path)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, after three updates of 16 centroids."""
+    return centroid_clusters(read(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's byte-level BPE tokens, and the digest of the
+    text that they decode to. ``tokenizers`` is the folder with the tokenizer's file, by
+    default the one that the environment variable TOKENIZER_DIR names."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = encode_documents_in_tokens(read(spark, folder, "documents"), model)
+    encoded = encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    decoded = decode_documents(encoded, model, ("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
