@@ -23,7 +23,8 @@ SCHEMA = "vec_id long, cluster int, distance long, cluster_inertia long, inertia
 
 def _distance(vector: str, centroid: list[int]) -> Column:
     """Squared Euclidean distance of an integer array to a fixed one."""
-    squares = F.zip_with(vector, F.lit(centroid).cast("array<long>"), lambda x, y: (x - y) * (x - y))
+    fixed = F.expr(f"array({','.join(f'{x}L' for x in centroid)})")
+    squares = F.zip_with(vector, fixed, lambda x, y: (x - y) * (x - y))
     return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
