@@ -193,14 +193,19 @@ class Harvest:
     @property
     def export_rows(self) -> DataFrame:
         """Lines of each new item's metadata CSV: storage_key, line_no, line."""
+        return self.metadata_lines.drop("item_index")
+
+    @property
+    def metadata_lines(self) -> DataFrame:
+        """The same lines with the item_index of each."""
         export = self.full_pages.filter(F.col("has_export_table")).select(
             F.col("url").alias("full_record_url"),
             F.filter("metadata", lambda m: m["in_export_table"]).alias("rows"),
         )
         items = self.items.select("item_index", "full_record_url").join(export, "full_record_url")
         keyed = items.join(self.storage_keys.select("item_index", "storage_key"), "item_index")
-        return keyed.select("storage_key", F.posexplode("rows").alias("line_no", "r")).select(
-            "storage_key", F.col("line_no").cast("int"), csv_line(F.col("r.cells")).alias("line")
+        return keyed.select("item_index", "storage_key", F.posexplode("rows").alias("line_no", "r")).select(
+            "item_index", "storage_key", F.col("line_no").cast("int"), csv_line(F.col("r.cells")).alias("line")
         )
 
     @property

@@ -18,51 +18,50 @@ from harvestry.operators.attachments import pending_attachment_urls
 from harvestry.operators.crawl import pending_page_urls
 from harvestry.plans.harvest import Harvest
 from harvestry.plans.pages import PageStore
-from harvestry.session import new_scratch_path
+from harvestry.plans.publish import publish
+from harvestry.releases import Releases
 from harvestry.sources.fetch import HttpTransport, fetch_urls
 
 #: Tasks that share one host's URLs and its request rate: a harvest covers few hosts.
 SLOTS_PER_HOST = 4
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a scratch table, so that a table it reads can be replaced."""
-    path = new_scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def run_harvest(spark: SparkSession, root: str, out: str, wide: bool = False) -> dict:
     """Harvest ``root`` into ``out``, adding to what earlier runs put there.
 
-    Writes ``failures`` (pages that could not be used, with the reason),
-    ``catalog`` (nested rows, insert-only), ``metadato/{key}.csv`` per item,
-    ``bibliography`` (RIS text for reference managers),
-    ``attachments`` (each link's outcome), ``pending_pages`` and
-    ``pending_attachments`` (inputs of the next fetch) and, on request,
-    ``sheet`` (the 131-column CSV).
+    All results are published in one step under ``out/releases`` (see ``plans.publish``) and
+    then written out for other tools: ``failures`` (pages that could not be used, with the
+    reason), ``metadato/{key}.csv`` per item, ``bibliography`` (RIS files for reference
+    managers), ``attachments`` (each link's outcome), ``pending_pages`` and
+    ``pending_attachments`` (inputs of the next fetch), ``catalog`` (nested rows, insert-only)
+    and, on request, ``sheet`` (the 131-column CSV). A run that broke off anywhere is completed
+    by running it again.
     """
     base = out.rstrip("/")
-    h = Harvest(PageStore.open(spark, root), sinks.existing_table(spark, f"{base}/catalog"))
-    h.failures.write.mode("overwrite").parquet(f"{base}/failures")
-    appended = sinks.append_catalog(h.catalog, f"{base}/catalog")
-    sinks.write_metadata_files(h.export_rows, base)
-    sinks.append_bibliography(h.bibliography, f"{base}/bibliography")
-    # Outcomes of items that earlier runs catalogued stay in the table.
-    before = sinks.existing_table(spark, f"{base}/attachments")
-    outcomes = h.reconciled if before is None else written(before.unionByName(h.reconciled), "outcomes")
-    outcomes.write.mode("overwrite").parquet(f"{base}/attachments")
-    pending_page_urls(h.candidates, h.latest_pages).write.mode("overwrite").parquet(f"{base}/pending_pages")
-    pending_attachment_urls(outcomes).write.mode("overwrite").parquet(f"{base}/pending_attachments")
+    releases = Releases(spark, f"{base}/releases")
+    publish(Harvest(PageStore.open(spark, root), releases.read("catalog")), releases)
+    appended = write_out(releases, base)
     if wide:
-        sinks.write_wide_csv(spark.read.parquet(f"{base}/catalog"), f"{base}/sheet")
-    return {
-        "catalog": appended,
-        "failures": spark.read.parquet(f"{base}/failures"),
-        "attachments": spark.read.parquet(f"{base}/attachments"),
-        "pending_pages": spark.read.parquet(f"{base}/pending_pages"),
-        "pending_attachments": spark.read.parquet(f"{base}/pending_attachments"),
-    }
+        sinks.write_wide_csv(releases.read("catalog"), f"{base}/sheet")
+    names = ("failures", "attachments", "pending_pages", "pending_attachments")
+    return {"catalog": appended} | {name: releases.read(name) for name in names}
+
+
+def write_out(releases: Releases, base: str) -> DataFrame:
+    """Files and plain tables of the last release. The catalog comes last: items that it lacks
+    get all their files, so a run that broke off before is made up for. Returns these items."""
+    for name in ("failures", "attachments", "pending_pages", "pending_attachments"):
+        releases.read(name).write.mode("overwrite").parquet(f"{base}/{name}")
+    fresh = releases.read("catalog")
+    earlier = sinks.existing_table(releases.spark, f"{base}/catalog")
+    if earlier is not None:
+        fresh = fresh.join(earlier.select("item_index"), "item_index", "left_anti")
+    new = fresh.select("item_index")
+    sinks.write_metadata_files(releases.read("metadata").join(new, "item_index", "left_semi"), base)
+    block = F.floor(F.col("item_index") / sinks.RECORDS_PER_FILE)
+    records = releases.read("bibliography").withColumn("block", block)
+    sinks.write_bibliography(records.join(new.select(block.alias("block")), "block", "left_semi"), base)
+    return sinks.append_catalog(fresh, f"{base}/catalog")
 
 
 def fetch_pending(

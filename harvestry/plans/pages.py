@@ -18,6 +18,7 @@ from harvestry.operators.snapshots import latest_per_url, page_type, usable_capt
 from harvestry.profiles import DEFAULT_PROFILE, SiteProfile
 from harvestry.session import arrow_batch_rows, new_scratch_path
 from harvestry.sources.tables import (
+    PRIOR_SHEET_SCHEMA,
     read_fetch_log,
     read_prior_sheet,
     read_snapshots,
@@ -42,6 +43,14 @@ def input_state(spark: SparkSession, root: str) -> tuple:
     return tuple(state)
 
 
+def with_latest(parsed: DataFrame, captures: DataFrame | None = None) -> DataFrame:
+    """``parsed`` with ``is_latest``, which marks the newest capture of each URL. The
+    ``captures`` that it comes from may tell so without being parsed first."""
+    lean = (parsed if captures is None else captures).select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
+    latest = latest_per_url(lean, columns=("capture_id",)).select("capture_id", F.lit(True).alias("is_latest"))
+    return parsed.join(latest, "capture_id", "left").withColumn("is_latest", F.coalesce(F.col("is_latest"), F.lit(False)))
+
+
 class PageStore:
     """Input tables of one harvest folder, and their parsed pages."""
 
@@ -84,13 +93,7 @@ class PageStore:
             "page_type", page_type(F.col("url"), self.profile)
         )
         parsed = parse_pages(usable, self.profile).dropDuplicates(["capture_id"])
-        lean = usable.select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
-        latest = latest_per_url(lean, columns=("capture_id",)).select(
-            "capture_id", F.lit(True).alias("is_latest")
-        )
-        return parsed.join(latest, "capture_id", "left").withColumn(
-            "is_latest", F.coalesce(F.col("is_latest"), F.lit(False))
-        )
+        return with_latest(parsed, usable)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -111,3 +114,55 @@ class PageStore:
         return self.parsed.filter(F.col("is_latest")).select(
             "url", "capture_id", "final_url", "fetched_at", "page_type"
         )
+
+
+class GrownStore(PageStore):
+    """An earlier store with further captures, download attempts and stored files. Only the
+    new captures are parsed; a capture that the store has already counts once."""
+
+    def __init__(self, earlier: PageStore, captures: DataFrame, attempts: DataFrame, files: DataFrame):
+        super().__init__(earlier.spark, earlier.root, earlier.profile)
+        self.earlier, self.captures, self.attempts, self.files = earlier, captures, attempts, files
+
+    @property
+    def snapshots(self) -> DataFrame:
+        return self.earlier.snapshots.unionByName(self.captures)
+
+    @property
+    def prior_sheet(self) -> DataFrame:
+        return self.earlier.prior_sheet
+
+    @property
+    def fetch_log(self) -> DataFrame:
+        return self.earlier.fetch_log.unionByName(self.attempts)
+
+    @property
+    def stored_files(self) -> DataFrame:
+        return self.earlier.stored_files.unionByName(self.files)
+
+    def build_parsed(self) -> DataFrame:
+        known = self.earlier.parsed.drop("is_latest")
+        usable = usable_captures(self.captures, self.profile).join(known.select("capture_id"), "capture_id", "left_anti")
+        new = parse_pages(usable.withColumn("page_type", page_type(F.col("url"), self.profile)), self.profile)
+        return with_latest(known.unionByName(new.dropDuplicates(["capture_id"])))
+
+
+class TableStore(PageStore):
+    """A store over tables that are at hand, with pages that are parsed already."""
+
+    def __init__(self, parsed: DataFrame, fetch_log: DataFrame, stored_files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE):
+        super().__init__(parsed.sparkSession, "", profile)
+        self.parsed = with_latest(parsed)
+        self._tables = fetch_log, stored_files
+
+    @property
+    def prior_sheet(self) -> DataFrame:
+        return self.spark.createDataFrame([], PRIOR_SHEET_SCHEMA)
+
+    @property
+    def fetch_log(self) -> DataFrame:
+        return self._tables[0]
+
+    @property
+    def stored_files(self) -> DataFrame:
+        return self._tables[1]

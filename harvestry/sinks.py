@@ -4,24 +4,31 @@ files and the attachment store.
 Tables are written with Spark writers. Per-item files, whose names come from
 the data, are written by the executors that hold their rows, each to a
 temporary name first and then renamed, so a reader never sees a half-written
-file and a retried task simply rewrites it. ``root`` must then be a folder all
-executors share (a mounted network or object-store file system).
+file and a retried task simply rewrites it. Their folder may be a URI of an
+object store or distributed file system, or a path that all executors share.
 """
 
 from __future__ import annotations
 
 import os
+import posixpath
 import uuid
+from collections.abc import Iterable
+from itertools import groupby
 
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.session import ship_package
 from harvestry.sources.fetch import complete_bodies
 from harvestry.sources.sheet import to_wide
 
 #: Longest file name of common file systems.
 MAX_NAME_BYTES = 255
+#: Item indexes whose records share a file for reference managers.
+RECORDS_PER_FILE = 10_000
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,7 +55,7 @@ def append_catalog(new_rows: DataFrame, path: str) -> DataFrame:
         )
     # Materialise before appending: the anti-joins read the table being written.
     staged = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    fresh.write.parquet(staged)
+    fresh.select(*new_rows.columns).write.parquet(staged)
     appended = spark.read.parquet(staged)
     appended.write.mode("append").parquet(path)
     return appended
@@ -80,54 +87,55 @@ def write_search_index(index: DataFrame, path: str) -> DataFrame:
     return index.sparkSession.read.schema(index.schema).parquet(path)
 
 
-def append_bibliography(records: DataFrame, path: str) -> None:
-    """RIS records as UTF-8 text files in item order, added to those at ``path``."""
-    text = F.regexp_replace("record", r"\r\n$", "").alias("record")  # the writer ends each record
-    ordered = records.repartitionByRange("item_index").sortWithinPartitions("item_index")
-    ordered.select(text).write.mode("append").option("lineSep", "\r\n").text(path)
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    """The file system of a URI or path, and the path there."""
+    return FileSystem.from_uri(root if "://" in root else os.path.abspath(root.removeprefix("file:")))
 
 
-def _publish(folder: str, name: str, data: bytes) -> None:
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, os.path.join(folder, name))
+def _publish(files: FileSystem, path: str, parts: Iterable[bytes]) -> None:
+    folder, name = posixpath.split(path)
+    files.create_dir(folder, recursive=True)
+    tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with files.open_output_stream(tmp) as stream:
+        for part in parts:
+            stream.write(part)
+    files.move(tmp, path)
+
+
+def write_text_files(lines: DataFrame, root: str) -> None:
+    """One UTF-8 file ``root/{name}`` per ``name``, its ``line`` values in the order of ``place``.
+    Rows of one file meet in one partition, sorted, and go to it one after another."""
+    ship_package(lines.sparkSession)
+
+    def write_part(rows):
+        files, base = _file_system(root)
+        for name, own in groupby(rows, key=lambda r: r.name):
+            _publish(files, f"{base}/{name}", (r.line.encode() for r in own))
+
+    parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lines.select("name", "place", "line").repartition(parts, "name").sortWithinPartitions("name", "place").foreachPartition(write_part)
+
+
+def write_bibliography(records: DataFrame, root: str) -> None:
+    """RIS records as ``bibliography/{block}.ris``, in item order within and across files; a
+    block has the items of ``RECORDS_PER_FILE`` indexes."""
+    block = F.format_string("bibliography/%010d.ris", F.floor(F.col("item_index") / RECORDS_PER_FILE))
+    write_text_files(records.select(block.alias("name"), F.col("item_index").alias("place"), F.col("record").alias("line")), root)
 
 
 def write_metadata_files(export_rows: DataFrame, root: str) -> None:
     """One ``metadato/{storage_key}.csv`` per item, UTF-8, lines in page order.
 
-    ``export_rows`` has storage_key, line_no and line (ending in CRLF). Rows of
-    one item meet in one partition, sorted, and are written as one file; items
-    without rows get no file. Lines whose file name would be longer than file
-    systems allow are appended to the table ``metadato_long_keys`` instead.
+    ``export_rows`` has storage_key, line_no and line (ending in CRLF); items without rows get
+    no file. Lines whose file name would be longer than file systems allow are appended to the
+    table ``metadato_long_keys`` instead.
     """
     fits = F.octet_length("storage_key") + len(".csv") <= MAX_NAME_BYTES
     unnamed = export_rows.filter(~fits)
     if not unnamed.isEmpty():
-        unnamed.write.mode("append").parquet(os.path.join(root, "metadato_long_keys"))
-    export_rows = export_rows.filter(fits)
-    folder = os.path.join(root, "metadato")
-    os.makedirs(folder, exist_ok=True)
-
-    def write_part(rows):
-        key, lines = None, []
-        for r in rows:
-            if r.storage_key != key:
-                if key is not None:
-                    _publish(folder, f"{key}.csv", "".join(lines).encode("utf-8"))
-                key, lines = r.storage_key, []
-            lines.append(r.line)
-        if key is not None:
-            _publish(folder, f"{key}.csv", "".join(lines).encode("utf-8"))
-
-    parts = max(1, int(export_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (
-        export_rows.repartition(parts, "storage_key")
-        .sortWithinPartitions("storage_key", "line_no")
-        .foreachPartition(write_part)
-    )
+        unnamed.write.mode("append").parquet(f"{root}/metadato_long_keys")
+    name = F.concat(F.lit("metadato/"), "storage_key", F.lit(".csv"))
+    write_text_files(export_rows.filter(fits).select(name.alias("name"), F.col("line_no").alias("place"), "line"), root)
 
 
 def store_attachments(fetched: DataFrame, wanted: DataFrame, store: str, as_files_under: str | None = None) -> DataFrame:
@@ -157,11 +165,12 @@ def store_attachments(fetched: DataFrame, wanted: DataFrame, store: str, as_file
     spark.read.parquet(staged).write.mode("append").parquet(store)
     stored = spark.read.parquet(store).join(wanted.select("path"), "path", "left_semi")
     if as_files_under is not None:
-        base = as_files_under
+        ship_package(spark)
 
         def write_part(batch):
+            files, base = _file_system(as_files_under)
             for r in batch:
-                _publish(os.path.join(base, os.path.dirname(r.path)), os.path.basename(r.path), bytes(r.content))
+                _publish(files, f"{base}/{r.path}", [bytes(r.content)])
 
         stored.foreachPartition(write_part)
     return stored

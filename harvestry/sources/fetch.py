@@ -16,8 +16,13 @@ repeat requests, which is harmless for GET.
 
 from __future__ import annotations
 
+import socket
 import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import quote, urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,6 +41,15 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+def sendable(url: str) -> str:
+    """``url`` as HTTP sends it: spaces and letters beyond ASCII percent-encoded, escapes and
+    delimiters kept as written, a host name with such letters in its ASCII form."""
+    parts = urlsplit(url.strip())
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
+    path, query = (quote(part, safe="%/:=&?+!$,;'()*@[]~|") for part in (parts.path, parts.query))
+    return urlunsplit((parts.scheme, host, path, query, ""))
+
+
 @dataclass
 class Response:
     status_code: int | None = None
@@ -48,19 +62,17 @@ class Response:
 
 class HttpTransport:
     """GET over HTTP(S) with certificate checks and a timeout. A body shorter than
-    its declared length is an error; only an unknown host counts as not reached."""
+    its declared length is an error; only an unknown host counts as not reached. ``opener``
+    stands in for ``urllib.request.urlopen``."""
 
-    def __init__(self, timeout_s: float = 30.0, chunk: int = 1 << 16):
+    def __init__(self, timeout_s: float = 30.0, chunk: int = 1 << 16, opener: Callable = urllib.request.urlopen):
         self.timeout_s = timeout_s
         self.chunk = chunk
+        self.opener = opener
 
     def __call__(self, url: str) -> Response:
-        import socket
-        import urllib.error
-        import urllib.request
-
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout_s) as resp:
+            with self.opener(sendable(url), timeout=self.timeout_s) as resp:
                 declared = resp.headers.get("Content-Length")
                 declared = int(declared) if declared and declared.isdigit() else None
                 parts, size = [], 0

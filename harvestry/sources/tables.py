@@ -40,6 +40,20 @@ STORED_FILES_SCHEMA = T.StructType([
 ])
 
 
+RESPONSES_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("final_url", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("declared_bytes", T.LongType()),
+    T.StructField("body", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
+
+
 def slot_names(block: str, slots: int = WIDE_SLOTS) -> list:
     """Column names of one 30-slot block of the wide sheet: ``x``, ``x_2`` … ``x_30``."""
     return [block] + [f"{block}_{i}" for i in range(2, slots + 1)]
@@ -80,5 +94,9 @@ def read_stored_files(spark: SparkSession, root: str, fmt: str = "parquet") -> D
     return _read(spark, root, "stored_files", STORED_FILES_SCHEMA, fmt)
 
 
+def read_responses(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, root, "responses", RESPONSES_SCHEMA, fmt)
+
+
 def read_prior_sheet(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return _read(spark, root, "prior_sheet", PRIOR_SHEET_SCHEMA, fmt)

@@ -1,6 +1,7 @@
 """Fetching with an in-process transport, and the harvest's outputs read back."""
 
 import glob
+import io
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from harvestry import sinks
 from harvestry.plans.jobs import fetch_pending, run_harvest
-from harvestry.sources.fetch import Response, fetch_urls
+from harvestry.sources.fetch import HttpTransport, Response, fetch_urls
 
 
 def FakeSite():
@@ -140,3 +141,19 @@ def test_fetch_spreads_a_host_over_slots(spark):
     rows = fetch_urls(df, FakeSite(), min_interval_s=0.05, slots_per_host=3).collect()
     assert sorted(r.url for r in rows) == sorted(urls)
     assert all(r.status_code == 200 for r in rows)
+
+
+def test_urls_are_encoded_before_sending():
+    class Answer(io.BytesIO):
+        status, headers = 200, {"Content-Length": "2"}
+
+        def geturl(self):
+            return "https://a.example/"
+
+    sent = []
+    transport = HttpTransport(opener=lambda url, timeout: sent.append(url) or Answer(b"ok"))
+    for url in ("https://a.example/añ o%20b;x=1.pdf?q=ü &r=%C3%A9#part", "https://ñandú.example/a", "http://a.example"):
+        assert transport(url).body == b"ok"
+    assert sent == [
+        "https://a.example/a%C3%B1%20o%20b;x=1.pdf?q=%C3%BC%20&r=%C3%A9", "https://xn--and-6ma2c.example/a", "http://a.example",
+    ]

@@ -11,7 +11,7 @@ from conftest import data_dir
 from harvestry.operators.attachments import fetch_plan
 from harvestry.operators.publish import bibliography, search_index
 from harvestry.plans import queries as q
-from harvestry.sinks import append_bibliography
+from harvestry.sinks import write_bibliography
 
 
 def test_search_index_counts_folded_terms(spark):
@@ -39,9 +39,11 @@ def test_bibliography_lines(spark, tmp_path):
     assert {r.item_index: r.record for r in records.collect()} == {
         1: "".join(line + "\r\n" for line in one), 2: "".join(line + "\r\n" for line in two)
     }
-    append_bibliography(records, str(tmp_path / "ris"))
-    text = b"".join(p.read_bytes() for p in sorted((tmp_path / "ris").glob("part-*")))
-    assert text.decode("utf-8") == "".join(line + "\r\n" for line in one + two)
+    late = records.limit(0).unionByName(spark.createDataFrame([(10_000, "late")], records.schema))
+    write_bibliography(records.unionByName(late), (tmp_path / "ris").as_uri())
+    files = sorted((tmp_path / "ris" / "bibliography").iterdir())
+    assert [f.name for f in files] == ["0000000000.ris", "0000000001.ris"]
+    assert [f.read_bytes().decode("utf-8") for f in files] == ["".join(line + "\r\n" for line in one + two), "late"]
 
 
 def sent_one_by_one(urls, interval):
