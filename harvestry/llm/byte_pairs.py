@@ -28,11 +28,11 @@ WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Bytes of a chunk on average (a power of two) and at least.
 CHUNK_BYTES, LEAST_BYTES = 512, 64
 #: Chunks whose tokens a worker remembers, at about two kilobytes each.
-REMEMBERED = 40_000
+REMEMBERED = 20_000
 #: Bytes of text that are cut at once.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_VALUE = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 # Graphic ASCII characters, and white space of which any may begin a word.
 _GRAPHIC = np.array([0x20 < b < 0x7F for b in range(256)])
 _WHITE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0D])
@@ -70,8 +70,8 @@ def cut_places(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 ``data`` where a chunk ends, by a hash of the 16 bytes before each."""
     rolling = _BYTE_VALUE[data]
     for width in (1, 2, 4, 8):
-        rolling[width:] = rolling[width:] + (rolling[:-width] << np.uint64(width))
-    bits = np.uint64(CHUNK_BYTES - 1) << np.uint64(32)
+        rolling[width:] = rolling[width:] + (rolling[:-width] << np.uint32(width))
+    bits = np.uint32(CHUNK_BYTES - 1) << np.uint32(16)
     places = np.flatnonzero(rolling[:-1] & bits == 0) + 1
     places = places[data[places] & 0xC0 != 0x80]
     # Equal bytes in a row may all be places: one close behind another is none.
