@@ -10,7 +10,9 @@ in every text that has them.
 
 Most addresses and many names occur once or twice. Two words that meet once may do so by
 chance, so the share of a word's texts that have the entity is not taken as counted, but as
-the lower end of its confidence interval. It nears the counted share as texts add up.
+the lower end of its confidence interval. It nears the counted share as texts add up. A word
+most of whose texts lack the entity doesn't reveal it: in a larger corpus the entity counts
+for more information, and such a word would else pass the threshold at some size.
 """
 
 from __future__ import annotations
@@ -18,17 +20,21 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.tables import maybe_broadcast, written
 from harvestry.llm.words import NON_WORD, hashed_words, mix, shingles
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run of characters that may begin an address, with the rest in a group if it is one. Runs
+# without it are passed over whole, so that the time grows with the text's length only.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -37,8 +43,10 @@ KINDS = ("email", "ip", "card", "phone")
 DEVIATIONS = 2.326
 #: Shares of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.6, 0.8
-#: Texts whose telling words may be broadcast, at some dozens of words each.
-TOLD_TEXTS = 100_000
+#: Share of a word's texts that must have the entity, however large the corpus is.
+LEAST_SHARE = 0.5
+#: Telling words that may be broadcast, at nine bytes each.
+MOST_TOLD = 4_000_000
 
 Span = tuple[int, int, str]
 
@@ -59,9 +67,9 @@ def entity_spans(text: str) -> list[Span]:
     """(start, end, kind) of all addresses and numbers, by start and then kind."""
     found: list[tuple[int, int, int]] = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
     if any(d in text for d in "0123456789"):
-        for m in IP.finditer(text):
+        for m in filter(lambda m: m[1], IP.finditer(text)):
             parts = (p.lstrip("0") for p in m.group().split("."))
             if all(len(p) < 3 or len(p) == 3 and p <= "255" for p in parts):
                 found.append((m.start(), 1, m.end()))
@@ -138,7 +146,7 @@ def _share(together: Column, with_term: Column, with_entity: Column, total: Colu
     rate, z = together / with_term, DEVIATIONS
     spread = F.sqrt(rate * (1 - rate) / with_term + z**2 / (4 * with_term * with_term))
     low = (rate + z**2 / (2 * with_term) - z * spread) / (1 + z**2 / with_term)
-    return F.when(with_entity < total, 1 + F.log(low) / F.log(total / with_entity)).otherwise(0.0)
+    return F.when((rate >= LEAST_SHARE) & (with_entity < total), 1 + F.log(low) / F.log(total / with_entity)).otherwise(0.0)
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -173,18 +181,28 @@ def _listed(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def _applied(keep: list[str]):
+def _applied(keep: list[str], everywhere: Broadcast | None):
+    """Blank entities and telling words: those of ``everywhere``, hashes in order and whether
+    each is removed, or else those that a row brings along."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            told = zip(batch["__removed"], batch["__generalised"], strict=True)
-            for (text, hashes, start, end), lists in zip(_located(batch["__text"]), told, strict=True):
+            own = repeat(None) if everywhere else batch["__told"]
+            for (text, hashes, start, end), told in zip(_located(batch["__text"]), own, strict=everywhere is None):
                 base = entity_spans(text)
                 spans = list(base)
-                for kind, terms in zip(("removed", "generalised"), lists, strict=True):
-                    if terms.is_valid and len(terms):
-                        hit = np.isin(hashes, terms.values.to_numpy()) & _outside(text, base, start, end)
-                        spans += [(a, b, kind) for a, b in zip(start[hit].tolist(), end[hit].tolist(), strict=True)]
+                if everywhere:
+                    terms, removed = everywhere.value
+                elif told.is_valid:
+                    terms, removed = (told.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                else:
+                    terms = ()
+                if len(terms):
+                    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+                    hit = np.flatnonzero((terms[at] == hashes) & _outside(text, base, start, end))
+                    kinds = np.where(removed[at[hit]], "removed", "generalised")
+                    spans += zip(start[hit].tolist(), end[hit].tolist(), kinds.tolist(), strict=True)
                 order = (*KINDS, "generalised", "removed")
                 spans.sort(key=lambda s: (s[0], order.index(s[2])))
                 clean, at = [], 0
@@ -217,18 +235,19 @@ def sanitise(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     unique; columns that are not in ``keep`` are left out.
     """
     lean = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    telling = written(revealing_terms(lean), "telling-terms")
-    found = lean.mapInArrow(_text_words, "doc_id long, hash long").join(maybe_broadcast(telling), "hash")
-    removed = F.col("share") >= REMOVE
-    # What a text is told is bounded by its own words.
-    told = found.groupBy(F.col("doc_id").alias("__id")).agg(
-        F.collect_list(F.when(removed, F.col("hash"))).alias("__removed"), F.collect_list(F.when(~removed, F.col("hash"))).alias("__generalised")
-    )
-    told = written(told, "told-texts")
-    rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.col("doc_id").alias("__id"), F.col("text").alias("__text"))
-    rows = rows.join(maybe_broadcast(told, TOLD_TEXTS), "__id", "left").drop("__id")
+    telling = written(revealing_terms(lean).select("hash", (F.col("share") >= REMOVE).alias("removed")), "telling-terms")
     own = [f"__{i}" for i in range(len(keep))]
+    rows = docs.select(*(F.col(c).alias(name) for c, name in zip(keep, own, strict=True)), F.col("doc_id").alias("__id"), F.col("text").alias("__text"))
+    everywhere = None
+    if telling.count() <= MOST_TOLD:
+        terms = telling.orderBy("hash").toArrow()
+        everywhere = docs.sparkSession.sparkContext.broadcast((terms["hash"].to_numpy(), terms["removed"].to_numpy()))
+    else:
+        # What a text is told is bounded by its own words.
+        found = lean.mapInArrow(_text_words, "doc_id long, hash long").join(telling, "hash")
+        told = found.groupBy(F.col("doc_id").alias("__id")).agg(F.sort_array(F.collect_list(F.struct("hash", "removed"))).alias("__told"))
+        rows = rows.join(told, "__id", "left")
     kinds = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, clean_text string"
     head = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in own)
-    out = rows.mapInArrow(_applied(own), f"{head}, {kinds}")
+    out = rows.drop("__id").mapInArrow(_applied(own, everywhere), f"{head}, {kinds}")
     return out.select(*(F.col(a).alias(b) for a, b in zip(own, keep, strict=True)), *NAMES)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -185,7 +186,8 @@ def test_rare_names_are_blanked_wherever_they_stand(spark):
 @pytest.mark.parametrize("text", ["a@b.c@d.e", "1.2.3.4.5.6.7.8", "0004.1.1.255 256.1.1.1", "+1 2345678 9", "", "٣.٣.٣.٣"])
 def test_entity_spans_follow_the_patterns(text):
     expected = []
-    for kind, pattern in enumerate((personal_data.EMAIL, personal_data.IP, personal_data.CARD, personal_data.PHONE)):
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    for kind, pattern in enumerate((email, ip, r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")):
         for m in re.finditer(pattern, text):
             digits = re.sub("[^0-9]", "", m.group())
             good = (True, all(int(p) < 256 for p in m.group().split(".")) if kind == 1 else True, False, 9 <= len(digits) <= 15)[kind]
@@ -193,6 +195,28 @@ def test_entity_spans_follow_the_patterns(text):
     assert personal_data.entity_spans(text) == sorted(expected, key=lambda s: (s[0], personal_data.KINDS.index(s[2])))
 
 
+def test_a_word_with_few_of_its_texts_beside_an_entity_stays_in_any_corpus(spark):
+    counts = [(1.0, 100.0, 1.0, 1e4), (1.0, 100.0, 1.0, 1e12), (1.0, 1.0, 1.0, 1e4), (1.0, 1.0, 1.0, 1e12)]
+    table = spark.createDataFrame(counts, "together double, with_term double, with_entity double, total double")
+    shares = [r[0] for r in table.select(personal_data._share(*(F.col(c) for c in table.columns))).collect()]
+    assert [s >= personal_data.GENERALISE for s in shares] == [False, False, True, True]
+
+
+def test_telling_words_are_blanked_alike_when_too_many_to_broadcast(spark, monkeypatch):
+    # Made-up persons and addresses.
+    texts = [f"Name{chr(97 + i)}x wrote to n{i}@mail.example.com and then to them" for i in range(20)] + [f"wrote and then to them {i}" for i in range(400)] + [None]
+    plain = {tuple(r) for r in sanitise(docs(spark, texts)).collect()}
+    monkeypatch.setattr(personal_data, "MOST_TOLD", 0)
+    assert {tuple(r) for r in sanitise(docs(spark, texts)).collect()} == plain
+    assert sum("[NAME]" in r[-1] for r in plain) == 20
+
+
+def test_long_runs_take_little_time():
+    started = time.monotonic()
+    assert personal_data.entity_spans("@" + "1" * 1_000_000 + " " + "b." * 500_000) == []
+    assert time.monotonic() - started < 5
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up insults with varied endings, and made-up junk.
     rng = random.Random(3)
