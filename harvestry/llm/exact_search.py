@@ -1,7 +1,7 @@
 """Exact nearest neighbours by inner product over integer vectors.
 
 Vectors are packed into blocks. Each block of query vectors meets each block of candidates
-in one row, where scores are accumulated one dimension (term) at a time: the queries that
+in some task, where scores are accumulated one dimension (term) at a time: the queries that
 have the dimension add their weight times the candidates' weights to a dense score array.
 Partition selection keeps the best of a block, and a merge over all blocks gives the final
 list. Nothing is approximated, and blocks bound the memory whatever the table's size.
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from harvestry.llm.tables import written
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 512, 8192
+#: Scores that are accumulated together; a tile of them stays in a processor's cache.
+QUERY_TILE, CANDIDATE_TILE = 64, 2048
+#: Query blocks that meet a candidate block in one task.
+MOST_MET = 32
 
 
 def quantised(vector: str, scale: int) -> Column:
@@ -47,39 +51,51 @@ def _matrix(vectors: list, dimensions: int) -> np.ndarray:
 def block_best(query_ids, queries: np.ndarray, ids, candidates: np.ndarray, k: int):
     """The ``k`` best candidates of each query: (query_id, id, score), ties to smaller
     ids. ``ids`` must be in ascending order."""
-    scores = np.zeros((len(queries), len(candidates)), dtype=np.int64)
-    for term in range(queries.shape[1]):
-        having, posted = np.flatnonzero(queries[:, term]), np.flatnonzero(candidates[:, term])
-        if not len(having) or not len(posted):
-            continue
-        added = queries[having, term][:, None] * candidates[posted, term][None, :]
-        if len(posted) == len(candidates):
-            scores[having] += added
-        else:
-            scores[np.ix_(having, posted)] += added
+    # Sums of 32 bits take half the time; they are used if none can overflow.
+    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0)) * queries.shape[1]
+    kind = np.int32 if largest < 2**31 - 1 else np.int64
+    postings, queries = np.ascontiguousarray(candidates.T, dtype=kind), queries.astype(kind)
+    n, k = len(ids), min(k, len(ids))
     own = np.searchsorted(ids, query_ids)
-    found = (own < len(ids)) & (ids[np.minimum(own, len(ids) - 1)] == query_ids)
+    found = (own < n) & (ids[np.minimum(own, n - 1)] == query_ids)
+    added = np.empty((QUERY_TILE, CANDIDATE_TILE), dtype=kind)
     out = []
-    for i in range(len(queries)):
-        row = scores[i]
-        allowed = np.delete(np.arange(len(ids)), own[i]) if found[i] else np.arange(len(ids))
-        if len(allowed) > k:
-            # All above the k-th score, and of those equal to it the first ones.
-            least = np.partition(row[allowed], len(allowed) - k)[len(allowed) - k]
-            above = allowed[row[allowed] > least]
-            allowed = np.concatenate([above, allowed[row[allowed] == least][: k - len(above)]])
-        out.append((np.full(len(allowed), query_ids[i]), ids[allowed], row[allowed]))
+    for top in range(0, len(queries), QUERY_TILE):
+        tile = queries[top : top + QUERY_TILE]
+        scores = np.zeros((len(tile), n), dtype=kind)
+        for left in range(0, n, CANDIDATE_TILE):
+            part = scores[:, left : left + CANDIDATE_TILE]
+            for weights, posted in zip(tile.T, postings[:, left : left + CANDIDATE_TILE], strict=True):
+                having = np.flatnonzero(weights)
+                if len(having) == len(tile):
+                    part += np.multiply(weights[:, None], posted, out=added[: len(tile), : len(posted)])
+                elif len(having):
+                    part[having] += weights[having, None] * posted
+        rows = np.flatnonzero(found[top : top + QUERY_TILE])
+        scores[rows, own[top + rows]] = np.iinfo(kind).min
+        least = np.partition(scores, n - k, axis=1)[:, n - k, None]
+        kept = scores >= least
+        if (kept.sum(axis=1) > k).any():
+            # Of those equal to the k-th score, the first ones.
+            above, equal = scores > least, scores == least
+            kept = above | (equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+        row, column = np.nonzero(kept)
+        others = ~(found[top + row] & (own[top + row] == column))
+        row, column = row[others], column[others]
+        out.append((query_ids[top + row], ids[column], scores[row, column].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
 def _searched(k: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                widest = max(len(v) for side in (row.q_vectors, row.c_vectors) for v in side)
-                queries, candidates = _matrix(row.q_vectors, widest), _matrix(row.c_vectors, widest)
-                found = block_best(np.asarray(row.q_ids), queries, np.asarray(row.c_ids), candidates, k)
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for block in candidates.itertuples(index=False):
+            widest = max(len(v) for vectors in (*queries["q_vectors"], block.c_vectors) for v in vectors)
+            ids, vectors = np.asarray(block.c_ids), _matrix(block.c_vectors, widest)
+            for row in queries.itertuples(index=False):
+                found.append(block_best(np.asarray(row.q_ids), _matrix(row.q_vectors, widest), ids, vectors, k))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     return run
 
@@ -96,13 +112,15 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
     rows = rows.select(F.col("vec_id").alias("id"), quantised("embedding", scale).alias("v"), "is_query")
     rows = written(rows.filter(F.col("v").isNotNull() & F.col("id").isNotNull()), "vectors")
-    queries = _blocks(rows.filter("is_query"), QUERY_BLOCK, "q")
+    queries = written(_blocks(rows.filter("is_query"), QUERY_BLOCK, "q"), "query-blocks")
     candidates = written(_blocks(rows, CANDIDATE_BLOCK, "c"), "candidate-blocks")
-    # Every query block is sent to every candidate block; there are few of either.
-    blocks = max(1, -(-rows.count() // CANDIDATE_BLOCK))
-    sent = queries.withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    met = sent.join(candidates, "c").repartition("q", "c").drop("q", "c")
-    best = met.mapInPandas(_searched(k), "query_id long, vec_id long, score long")
+    # Query blocks go to where a candidate block is; one meets MOST_MET of them in a task.
+    blocks, turns = max(1, -(-rows.count() // CANDIDATE_BLOCK)), -(-queries.count() // MOST_MET)
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    sent = queries.withColumn("turn", F.pmod("q", F.lit(max(1, turns)))).withColumn("c", F.explode(numbers))
+    waiting = candidates.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, turns - 1)).cast("long"))))
+    met = sent.drop("q").groupBy("c", "turn").cogroup(waiting.groupBy("c", "turn"))
+    best = met.applyInPandas(_searched(k), "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
