@@ -16,12 +16,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +28,9 @@ from harvestry.llm.words import text_buffers
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Characters of text that are segmented together.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 #: Distinct units whose pieces a worker remembers for the next batches.
-MOST_UNITS = 600_000
+MOST_UNITS = 400_000
 _SLOTS = 2**21
 
 
@@ -40,6 +38,8 @@ class Vocabulary:
     """Pieces of a merge-trained model with byte fallback, as its file lists them."""
 
     def __init__(self, model_file: str):
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         self.names = [model.id_to_piece(i) for i in ids]
@@ -142,7 +142,7 @@ class Encoder:
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging keeps piece ``left`` and the piece ``right`` behind it apart;
         the number after the last piece is a character without one, which never merges."""
-        keys = left * (len(self.pieces) + 1) + right
+        keys = left.astype(np.int64) * (len(self.pieces) + 1) + right
         slot = (keys * 0x9E3779B1 >> 8) % _SLOTS
         new = np.flatnonzero(self.slots[slot] != keys)
         out = self.answers[slot]
@@ -172,20 +172,23 @@ class Encoder:
         order = suffix_order(text[:n], self.longest)
         low = _bound(text, order, self.patterns, self.sizes, False)
         count = _bound(text, order, self.patterns, self.sizes, True) - low
-        piece = np.repeat(np.arange(len(count)), count)
-        at = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(piece))]
+        # There are several edges for each character, so they are kept in 32 bits.
+        piece = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        place = np.repeat((low - np.cumsum(count) + count).astype(np.int32), count)
+        place += np.arange(len(piece), dtype=np.int32)
+        at = order.astype(np.int32)[place]
         # A character that is no piece is an edge of its own.
         single = np.zeros(n, dtype=bool)
         single[at[self.sizes[piece] == 1]] = True
         unit = np.repeat(np.arange(len(units)), size + 1)
         inner = np.arange(n) - start[unit] < size[unit]
-        lone = np.flatnonzero(~single & inner)
+        lone = np.flatnonzero(~single & inner).astype(np.int32)
         unknown = len(self.pieces)
-        at, piece = np.concatenate([at, lone]), np.concatenate([piece, np.full(len(lone), unknown)])
-        length = np.append(self.sizes, 1)
+        at, piece = np.concatenate([at, lone]), np.concatenate([piece, np.full(len(lone), unknown, dtype=np.int32)])
+        length = np.append(self.sizes, 1).astype(np.int32)
         # Relax all units side by side: first the edges that end at their first character...
         end = at + length[piece]
-        depth = end - start[unit[at]]
+        depth = end - start.astype(np.int32)[unit[at]]
         by = np.argsort(depth.astype(np.uint16) if depth.max() < 2**16 else depth, kind="stable")
         at, piece, end = at[by], piece[by], end[by]
         last = np.full(n + 1, -1)
@@ -247,10 +250,16 @@ class Encoder:
         return ids[flat], np.diff(ends)
 
 
-@lru_cache(maxsize=1)
+_held: dict = {}
+
+
 def _encoder(vocabulary: Vocabulary) -> Encoder:
-    """One encoder for all tasks of a worker."""
-    return Encoder(vocabulary)
+    """One encoder for all tasks of a worker. Another vocabulary's goes before the new one is
+    made, so that a worker never holds two."""
+    if _held.get("vocabulary") is not vocabulary:
+        _held.clear()
+        _held.update(vocabulary=vocabulary, encoder=Encoder(vocabulary))
+    return _held["encoder"]
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
