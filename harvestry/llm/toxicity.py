@@ -20,8 +20,8 @@ each round picks the words that best explain the toxic texts.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import chain, islice
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ ROUNDS, EVIDENCE, WITNESSES = 3, 12.0, 2
 #: an insult with a space after every letter.
 PHRASE, SPACED = 3, 12
 _SCRAP = 2
-#: Clean sequences that the machine is tried on.
+#: About how many clean sequences the machine is tried on.
 CLEAN_PHRASES = 100_000
 _TRIPLES = 2**18
 #: Longest word with a length normaliser of its own.
@@ -201,6 +201,13 @@ def _phrases(text: str | None) -> set[bytes]:
     return {b" ".join(words[i : i + k]) for k in range(2, PHRASE + 1) for i in range(len(words) - k + 1)}
 
 
+def _sampled_phrases(texts: list[str]) -> list[bytes]:
+    """About ``CLEAN_PHRASES`` sequences of all the texts, chosen by their hash."""
+    total = (PHRASE - 1) * sum(len((text or "").split()) for text in texts)
+    limit = 2**32 * CLEAN_PHRASES // max(total, CLEAN_PHRASES)
+    return sorted({phrase for text in texts for phrase in _phrases(text) if crc32(phrase) < limit})
+
+
 def _scraps(texts: list[str]) -> list[bytes]:
     """All sequences of more than ``PHRASE`` words, which are those of scraps."""
     found: set[bytes] = set()
@@ -307,7 +314,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Model:
         onto = vectors[:, good] / np.sqrt(values[good])
         x = landmarks.similarity(toxic_words + others[:EXAMPLES]) @ onto
         # Clean texts have sequences too, and those must not look like insults.
-        tried = others + _scraps(whole[0]) + list(islice(chain.from_iterable(sorted(_phrases(text)) for text in whole[0]), CLEAN_PHRASES))
+        tried = others + _scraps(whole[0]) + _sampled_phrases(whole[0])
         for _ in range(ROUNDS):
             w = _machine(x, np.where(np.arange(len(x)) < len(toxic_words), 1.0, -1.0))
             model = Model(landmarks.table(onto @ w[:-1]), float(w[-1]), np.zeros(5))
