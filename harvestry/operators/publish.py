@@ -10,7 +10,7 @@ from harvestry.functions.text import fold_plain
 from harvestry.profiles import SUBJECT_LABEL
 
 
-def _terms(text: Column) -> Column:
+def terms(text: Column) -> Column:
     """Runs of letters and digits, without case and accents; none for null."""
     return F.coalesce(F.regexp_extract_all(fold_plain(text), F.lit(r"([\p{L}\p{N}]+)")), F.array().cast("array<string>"))
 
@@ -20,7 +20,7 @@ def search_index(items: DataFrame) -> DataFrame:
     occurrences in each (term, item_index, title_count, abstract_count)."""
     found = None
     for field in ("title", "abstract"):
-        terms = items.select(F.explode(_terms(F.col(field))).alias("term"), "item_index", F.lit(field).alias("field"))
+        terms = items.select(F.explode(terms(F.col(field))).alias("term"), "item_index", F.lit(field).alias("field"))
         found = terms if found is None else found.unionByName(terms)
     return found.groupBy("term", "item_index").agg(
         F.count_if(F.col("field") == "title").alias("title_count"),

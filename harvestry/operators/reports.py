@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import fold, fold_key, fold_plain
@@ -71,10 +71,14 @@ def author_name_variants(normalized: DataFrame) -> DataFrame:
     )
 
 
+def issued_year(date: Column) -> Column:
+    """The year that a date text starts with; null without four digits there."""
+    head = F.substring(date, 1, 4)
+    return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
+
+
 def items_per_issued_year(dates: DataFrame) -> DataFrame:
-    head = F.substring(F.col("date_issued"), 1, 4)
-    year = F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
-    return dates.groupBy(year.alias("issued_year")).agg(F.count(F.lit(1)).alias("items"))
+    return dates.groupBy(issued_year(F.col("date_issued")).alias("issued_year")).agg(F.count(F.lit(1)).alias("items"))
 
 
 def subject_counts(items: DataFrame, meta_rows: DataFrame) -> DataFrame:

@@ -116,6 +116,23 @@ def write_text_files(lines: DataFrame, root: str) -> None:
     lines.select("name", "place", "line").repartition(parts, "name").sortWithinPartitions("name", "place").foreachPartition(write_part)
 
 
+def write_files(files: DataFrame, root: str) -> None:
+    """Each row's ``content`` as the file ``root/{path}``. Files whose name would be longer than
+    file systems allow are appended to the table ``long_names`` instead."""
+    ship_package(files.sparkSession)
+    fits = F.octet_length(F.substring_index("path", "/", -1)) <= MAX_NAME_BYTES
+    unnamed = files.filter(~fits)
+    if not unnamed.isEmpty():
+        unnamed.write.mode("append").parquet(f"{root}/long_names")
+
+    def write_part(rows):
+        target, base = _file_system(root)
+        for r in rows:
+            _publish(target, f"{base}/{r.path}", [bytes(r.content)])
+
+    files.filter(fits).select("path", "content").foreachPartition(write_part)
+
+
 def write_bibliography(records: DataFrame, root: str) -> None:
     """RIS records as ``bibliography/{block}.ris``, in item order within and across files; a
     block has the items of ``RECORDS_PER_FILE`` indexes."""
@@ -165,12 +182,5 @@ def store_attachments(fetched: DataFrame, wanted: DataFrame, store: str, as_file
     spark.read.parquet(staged).write.mode("append").parquet(store)
     stored = spark.read.parquet(store).join(wanted.select("path"), "path", "left_semi")
     if as_files_under is not None:
-        ship_package(spark)
-
-        def write_part(batch):
-            files, base = _file_system(as_files_under)
-            for r in batch:
-                _publish(files, f"{base}/{r.path}", [bytes(r.content)])
-
-        stored.foreachPartition(write_part)
+        write_files(stored, as_files_under)
     return stored
