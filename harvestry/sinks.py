@@ -87,7 +87,7 @@ def write_search_index(index: DataFrame, path: str) -> DataFrame:
     return index.sparkSession.read.schema(index.schema).parquet(path)
 
 
-def _file_system(root: str) -> tuple[FileSystem, str]:
+def file_system(root: str) -> tuple[FileSystem, str]:
     """The file system of a URI or path, and the path there."""
     return FileSystem.from_uri(root if "://" in root else os.path.abspath(root.removeprefix("file:")))
 
@@ -108,7 +108,7 @@ def write_text_files(lines: DataFrame, root: str) -> None:
     ship_package(lines.sparkSession)
 
     def write_part(rows):
-        files, base = _file_system(root)
+        files, base = file_system(root)
         for name, own in groupby(rows, key=lambda r: r.name):
             _publish(files, f"{base}/{name}", (r.line.encode() for r in own))
 
@@ -126,7 +126,7 @@ def write_files(files: DataFrame, root: str) -> None:
         unnamed.write.mode("append").parquet(f"{root}/long_names")
 
     def write_part(rows):
-        target, base = _file_system(root)
+        target, base = file_system(root)
         for r in rows:
             _publish(target, f"{base}/{r.path}", [bytes(r.content)])
 
