@@ -7,25 +7,36 @@ declared lengths and joins the three by these identifiers into one nested row pe
 
 Archives are written by Spark's text writer, whose separator is the blank lines that end a
 WARC record: so they go to any file system Spark can reach, and a failed task leaves nothing
-behind. They are read by Spark's binary reader.
+behind. They are read by Spark's binary reader, or as a stream if they are large, plain or
+compressed.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm.tables import maybe_broadcast, written
-
-#: Pages of one archive file, which a reader holds in memory whole.
-PAGES_PER_FILE = 2_000
+from harvestry.sinks import file_system
+
+#: Bytes of pages in one archive file; only a single page may be larger.
+FILE_BYTES = 128 << 20
+#: Pages up to each of these sizes share files, so that their number bounds a file's bytes.
+PAGE_SIZES = (64 << 10, 1 << 20, 16 << 20)
+#: Larger archives are read as a stream instead of whole.
+WHOLE_BYTES = 256 << 20
+#: Bytes of payloads that a worker passes on at once.
+PASSED_BYTES = 16 << 20
 BREAK = "\r\n"
-RECORD = "record_id string, kind string, concurrent_to string, refers_to string, target string, digest string, payload_bytes long, payload string"
+RECORD = "record_id string, kind string, concurrent_to array<string>, refers_to string, target string, digest string, payload_bytes long, payload string"
 
 
 def base32_sha1(payload: str | Column) -> Column:
@@ -58,12 +69,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with the smallest
     page_id is stored and the others revisit it. A null html is an empty payload. Page ids
-    must be unique; other columns are ignored.
+    must be unique; other columns are ignored. Pages of similar size share archive files, none
+    of which has more than ``FILE_BYTES`` of several pages.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
+    weight = F.octet_length("payload") + 2 * F.coalesce(F.octet_length("url"), F.lit(0))
+    size = F.coalesce(*(F.when(weight <= most, i) for i, most in enumerate(PAGE_SIZES)), F.lit(len(PAGE_SIZES)))
     digests = written(
-        pages.select("page_id", base32_sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes")), "digests"
+        pages.select("page_id", base32_sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"), size.alias("size")), "digests"
     )
     first = digests.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     shared = digests.join(first.filter("n > 1"), "digest").filter(F.col("page_id") != F.col("first"))
@@ -98,73 +112,119 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     request = _record("request", name("page_id", "request"), "application/http; msgtype=request", asked, with_it)
     fields = F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(BREAK))
     metadata = _record("metadata", name("page_id", "metadata"), "application/warc-fields", fields, with_it)
-    rows = pages.join(maybe_broadcast(revisits), "page_id", "left")
-    rows = rows.select(F.concat_ws(BREAK * 2, response, request, metadata).alias("value"))
-    rows.write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    revisits = maybe_broadcast(revisits)
+    # Without pages there is still an archive, an empty one.
+    for i in sorted({0} | {r.size for r in digests.select("size").distinct().collect()}):
+        rows = pages.filter(size == i).join(revisits, "page_id", "left")
+        rows = rows.select(F.concat_ws(BREAK * 2, response, request, metadata).alias("value"))
+        most = FILE_BYTES // PAGE_SIZES[i] if i < len(PAGE_SIZES) else 1
+        rows.write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", most).text(f"{path}/pages-{i}")
+
+
+def split_records(archive: IO[bytes]) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+    """Headers (values by name in lower case) and block of each record, by its declared length.
+    A record that the archive's end cuts off is left out."""
+    try:
+        while line := archive.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            headers: dict[str, list[str]] = {}
+            while line := archive.readline().strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers.setdefault(name.strip().lower(), []).append(value.strip())
+            length = int(headers.get("content-length", ["0"])[0])
+            block = archive.read(length)
+            if len(block) == length:
+                yield headers, block
+    except EOFError:  # a compressed archive without its end
+        return
+
+
+def _row(headers: dict[str, list[str]], block: bytes, with_payload: bool) -> tuple:
+    def header(name: str) -> str | None:
+        return headers.get(name, [None])[0]
+
+    kind = header("warc-type")
+    size, digest, payload = None, (header("warc-payload-digest") or "").removeprefix("sha1:") or None, block
+    if "application/http" in (header("content-type") or ""):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        # A revisit keeps the HTTP headers of the payload that it leaves out.
+        declared = [x.partition(b":")[2] for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+        size = int(declared[0]) if kind == "revisit" and declared else len(payload)
+    if kind == "response":
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    text = payload.decode("utf-8", "replace") if with_payload or kind == "metadata" else None
+    return (
+        header("warc-record-id"), kind, headers.get("warc-concurrent-to", []), header("warc-refers-to"),
+        header("warc-target-uri"), digest, size, text,
+    )
 
 
-def split_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record, by its declared length."""
-    at = 0
-    while (begin := archive.find(b"WARC/", at)) >= 0:
-        head = archive.index(b"\r\n\r\n", begin)
-        lines = archive[begin:head].decode("utf-8", "replace").split(BREAK)[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = head + 4 + int(headers["content-length"])
-        yield headers, archive[head + 4 : at]
+def _parsed(with_payload: bool):
+    names = [x.split()[0] for x in RECORD.split(", ")]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
 
-def _parsed(with_payload: bool):
-    def row(headers: dict[str, str], block: bytes) -> tuple:
-        kind = headers.get("warc-type")
-        size, digest, payload = None, headers.get("warc-payload-digest", "").removeprefix("sha1:") or None, block
-        if "application/http" in headers.get("content-type", ""):
-            head, _, payload = block.partition(b"\r\n\r\n")
-            # A revisit keeps the HTTP headers of the payload that it leaves out.
-            declared = [x.partition(b":")[2] for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-            size = int(declared[0]) if kind == "revisit" and declared else len(payload)
-        if kind == "response":
-            digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        text = payload.decode("utf-8", "replace") if with_payload or kind == "metadata" else None
-        return (
-            headers.get("warc-record-id"), kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
-            headers.get("warc-target-uri"), digest, size, text,
-        )
+    def opened(path: str | None, content: bytes | None) -> IO[bytes]:
+        if content is None:
+            files, place = file_system(path)
+            stream = io.BufferedReader(files.open_input_stream(place, compression=None), 1 << 20)
+        else:
+            stream = io.BufferedReader(io.BytesIO(content))
+        return gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [x.split()[0] for x in RECORD.split(", ")]
-        for frame in frames:
-            for content in frame["content"]:
-                found = pd.DataFrame([row(*x) for x in split_records(content)], columns=names)
-                yield found.astype({"payload_bytes": "Int64"})
+        for files in frames:
+            for path, content in zip(files["path"], files["content"]):
+                rows, held = [], 0
+                with opened(path, content) as archive:
+                    for headers, block in split_records(archive):
+                        rows.append(_row(headers, block, with_payload))
+                        held += len(rows[-1][-1] or "") + 1_000
+                        if held > PASSED_BYTES:
+                            yield frame(rows)
+                            rows, held = [], 0
+                yield frame(rows)
 
     return run
 
 
-def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """All records of the archives below ``path``; digests of responses are computed anew."""
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(_parsed(with_payload), RECORD)
+def read_records(spark: SparkSession, path: str, with_payload: bool = True, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """All records of the archives below ``path``, compressed with gzip or not; digests of
+    responses are computed anew. Archives of more than ``whole_bytes`` are never held whole."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    whole = files.filter(F.col("length") <= whole_bytes).select(F.lit(None).cast("string").alias("path"), "content")
+    large = files.filter(F.col("length") > whole_bytes).select("path", F.lit(None).cast("binary").alias("content"))
+    return whole.unionByName(large).mapInPandas(_parsed(with_payload), RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row (record_id, response, request, metadata) per response or revisit record, each
-    part a struct of the record's fields; a missing request or metadata record is null. Of
-    several with the same WARC-Concurrent-To, that with the smallest record id counts."""
+    part a struct of the record's fields; a missing request or metadata record is null.
+
+    Either record of a pair may name the other in its WARC-Concurrent-To headers. Of several
+    candidates for a part, that with the smallest record id counts. ``records`` are read
+    several times, so those of many archives are best written to a table first.
+    """
     fields = [c for c in records.columns if c != "concurrent_to"]
-    main = records.filter(F.col("kind").isin("response", "revisit")).select("record_id", F.struct(*fields).alias("response"))
+    answers = records.filter(F.col("kind").isin("response", "revisit"))
+    named = answers.select(F.col("record_id").alias("owner"), F.explode("concurrent_to").alias("record_id")).distinct()
 
     def part(kind: str) -> DataFrame:
-        own = records.filter((F.col("kind") == kind) & F.col("concurrent_to").isNotNull())
-        return own.groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(F.struct(*fields)).alias(kind))
+        own = records.filter(F.col("kind") == kind)
+        links = own.select(F.explode("concurrent_to").alias("owner"), F.struct(*fields).alias("part"))
+        links = links.unionByName(own.join(named, "record_id").select("owner", F.struct(*fields).alias("part")))
+        return links.groupBy(F.col("owner").alias("record_id")).agg(F.min("part").alias(kind))
 
+    main = answers.select("record_id", F.struct(*fields).alias("response"))
     return main.join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left")
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every page in
     archives that ``write_archives`` wrote."""
-    captures = assemble_captures(read_records(spark, path, with_payload=False))
+    captures = assemble_captures(written(read_records(spark, path, with_payload=False), "records"))
     return captures.select(
         F.regexp_extract("metadata.payload", r"page-id: (-?\d+)", 1).cast("long").alias("page_id"),
         F.col("response.payload_bytes").alias("payload_bytes"),

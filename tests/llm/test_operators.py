@@ -2,7 +2,9 @@
 include null, empty and long texts, repeated texts, and columns with clashing names."""
 
 import base64
+import gzip
 import hashlib
+import io
 import os
 import random
 import re
@@ -12,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvestry.llm import personal_data
+from harvestry.llm import personal_data, warc
 from harvestry.llm.decontaminate import contaminated, without_contaminated
 from harvestry.llm.exact_search import exact_top_k
 from harvestry.llm.license_scan import license_labels
@@ -22,7 +24,7 @@ from harvestry.llm.pieces import encode_documents
 from harvestry.llm.preferences import format_preferences
 from harvestry.llm.quality import quality_scores
 from harvestry.llm.toxicity import toxicity_scores
-from harvestry.llm.warc import archived_pages, write_archives
+from harvestry.llm.warc import archived_pages, assemble_captures, read_records, write_archives
 from harvestry.session import ship_package
 
 CLASH = "doc_id long, text string, hash string, id string, component string, bands int, n int"
@@ -303,6 +305,48 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.page_id for r in rows] == [4]
 
 
+def test_archive_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "PAGE_SIZES", (100, 1_000))
+    monkeypatch.setattr(warc, "FILE_BYTES", 3_000)
+    table = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat(chr(65 + id), IF(id % 4 = 0, 5000, 20 * id)) AS html").coalesce(1)
+    write_archives(table, str(tmp_path))
+    sizes = [f.read_bytes().count(b"WARC-Type: metadata") for f in tmp_path.rglob("*.txt")]
+    assert sum(sizes) == 40 and sizes.count(1) >= 10
+    for file in tmp_path.rglob("*.txt"):
+        records = [(r["warc-type"], len(block)) for r, block in warc.split_records(io.BytesIO(file.read_bytes()))]
+        payloads = [size - 100 for (kind,), size in records if kind == "response"]
+        assert len(payloads) <= 1 or sum(payloads) <= 3_000
+    assert archived_pages(spark, str(tmp_path)).count() == 40
+    write_archives(table.limit(0), str(tmp_path / "none"))
+    assert archived_pages(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(kind, name, block, *more):
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http"
+    records = [
+        record("warcinfo", "info", b"software: made up for this test"),
+        # The response names its request; the metadata names the response.
+        record("response", "a", b"HTTP/1.1 200 OK\r\n\r\none", http, "WARC-Concurrent-To: <x>", "WARC-Concurrent-To: <a-asked>"),
+        record("request", "a-asked", b"GET / HTTP/1.1\r\n\r\n", http),
+        record("metadata", "a-about", b"via: b", "WARC-Concurrent-To: <a>"),
+        record("response", "b", b"HTTP/1.1 200 OK\r\n\r\n", http),
+    ]
+    # Each record compressed by itself, the last one cut off; and the same without compression.
+    (tmp_path / "gz").mkdir()
+    (tmp_path / "gz" / "x.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + gzip.compress(records[-1])[:-20])
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "x.warc").write_bytes(b"".join(records) + records[-1][:-12])
+    for folder in ("gz", "plain"):
+        for whole_bytes in (warc.WHOLE_BYTES, 0):
+            found = assemble_captures(read_records(spark, str(tmp_path / folder), whole_bytes=whole_bytes))
+            got = {r.record_id: (r.response.payload, r.request and r.request.record_id, r.metadata and r.metadata.payload) for r in found.collect()}
+            assert got == {"<a>": ("one", "<a-asked>", "via: b"), "<b>": ("", None, None)}
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     turns = [
