@@ -33,7 +33,46 @@ NOTICES = (
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ("source and binary forms",)),
     ("permission to use copy modify and or distribute this software for any purpose", "isc", ("software for any",)),
     ("this source code form is subject to the terms of the mozilla public license", "mpl", ("mozilla public license",)),
+    ("redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", "bsd", ("redistributions of source code",)),
+    ("neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause", ("contributors may be used to endorse",)),
+    ("this is free and unencumbered software released into the public domain", "unlicense", ("free and unencumbered software",)),
+    ("made available under the terms of the eclipse public license", "epl", ("eclipse public license",)),
+    ("has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide", "cc0-1.0", ("dedicated the work to the public domain",)),
+    # First lines of full texts.
+    ("apache license version 2 0 january 2004", "apache-2.0", ("apache license version 2 0",)),
+    ("mozilla public license version 2 0 1 definitions", "mpl", ("mozilla public license version 2 0 1 definitions",)),
+    ("gnu general public license version 3 29 june 2007", "gpl-3.0", ("gnu general public license version 3 29 june",)),
+    ("gnu general public license version 2 june 1991", "gpl-2.0", ("gnu general public license version 2 june",)),
+    ("gnu lesser general public license version 3 29 june 2007", "lgpl-3.0", ("gnu lesser general public license version 3 29 june",)),
+    ("gnu lesser general public license version 2 1 february 1999", "lgpl-2.1", ("gnu lesser general public license version 2 1 february",)),
+    ("gnu affero general public license version 3 19 november 2007", "agpl-3.0", ("gnu affero general public license version 3 19 november",)),
 )
+#: Licences of the GNU family and their versions, whose notices differ in these words alone.
+GNU = (("gpl", "gnu general", ("2", "3")), ("lgpl", "gnu lesser general", ("2.1", "3")), ("agpl", "gnu affero general", ("3",)))
+for _name, _kind, _versions in GNU:
+    for _version in _versions:
+        _label = f"{_name}-{_version if '.' in _version else _version + '.0'}"
+        _number = _version.replace(".", " ")
+        _license = f"{_kind} public license"
+        NOTICES += (
+            (
+                f"redistribute it and or modify it under the terms of the {_license} as published by the free software foundation either version {_number} of the license",
+                _label, (_license, f"version {_number} of the license"),
+            ),
+            (
+                f"under the terms of the {_license} version {_number} as published by the free software foundation",
+                _label, (f"{_license} version {_number} as published",),
+            ),
+        )
+#: Identifiers in one-line SPDX tags, with the label each gives.
+SPDX = {
+    "Apache-2.0": "apache-2.0", "MIT": "mit", "ISC": "isc", "MPL-2.0": "mpl", "EPL-2.0": "epl", "Unlicense": "unlicense", "CC0-1.0": "cc0-1.0",
+    "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd-3-clause", "GPL-2.0": "gpl-2.0", "GPL-3.0": "gpl-3.0", "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3.0", "AGPL-3.0": "agpl-3.0", "CC-BY-4.0": "cc-by-4.0", "CC-BY-SA-4.0": "cc-by-sa-4.0", "CC-BY-NC-4.0": "cc-by-nc-4.0",
+}
+for _id, _label in SPDX.items():
+    _tag = "spdx license identifier " + _id.lower().replace("-", " ").replace(".", " ")
+    NOTICES += ((_tag, _label, (_tag,)),)
 _LONG = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
 for _terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
     _label = "-".join(("cc-by", *_terms, "4.0"))

@@ -154,6 +154,32 @@ def test_notices_with_changed_words_and_their_relatives(spark):
     assert got == [labels for _, labels in cases]
 
 
+def test_standard_notices_and_tags(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    kernel = "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    cases = [
+        (gnu.format("", 3), "gpl,gpl-3.0"),
+        (gnu.format("", 2), "gpl,gpl-2.0"),
+        (gnu.format("Lesser ", "2.1"), "lgpl-2.1"),
+        (gnu.format("Affero ", 3), "agpl-3.0"),
+        (kernel, "gpl,gpl-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n", "gpl,gpl-3.0"),
+        ("Apache License\n  Version 2.0, January 2004", "apache,apache-2.0"),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", "apache-2.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2.0"),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", "cc-by,cc-by-sa-4.0"),
+        ("SPDX-License-Identifier: Zlib", ""),
+        ("* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.", "bsd"),
+        ("Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived", "bsd-3-clause"),
+        ("the terms of the general agreement as published by the foundation, either version of the text", ""),
+    ]
+    got = [r.labels for r in license_labels(docs(spark, [text for text, _ in cases])).orderBy("doc_id").collect()]
+    assert got == [labels for _, labels in cases]
+
+
 def test_entities_and_revealing_words(spark):
     # Made-up persons, addresses and numbers.
     texts = [
