@@ -20,8 +20,8 @@ def search_index(items: DataFrame) -> DataFrame:
     occurrences in each (term, item_index, title_count, abstract_count)."""
     found = None
     for field in ("title", "abstract"):
-        terms = items.select(F.explode(terms(F.col(field))).alias("term"), "item_index", F.lit(field).alias("field"))
-        found = terms if found is None else found.unionByName(terms)
+        rows = items.select(F.explode(terms(F.col(field))).alias("term"), "item_index", F.lit(field).alias("field"))
+        found = rows if found is None else found.unionByName(rows)
     return found.groupBy("term", "item_index").agg(
         F.count_if(F.col("field") == "title").alias("title_count"),
         F.count_if(F.col("field") == "abstract").alias("abstract_count"),
