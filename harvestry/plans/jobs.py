@@ -20,6 +20,7 @@ from harvestry.plans.harvest import Harvest
 from harvestry.plans.pages import PageStore
 from harvestry.plans.publish import publish
 from harvestry.releases import Releases
+from harvestry.session import new_scratch_path
 from harvestry.sources.fetch import HttpTransport, fetch_urls
 
 #: Tasks that share one host's URLs and its request rate: a harvest covers few hosts.
@@ -91,3 +92,17 @@ def fetch_and_store(
         "overwrite"
     ).parquet(fetched_path)
     return sinks.store_attachments(spark.read.parquet(fetched_path), wanted, store)
+
+
+def fetch_to_files(
+    spark: SparkSession, root: str, out: str, transport=None, min_interval_s: float = 1.0, slots_per_host: int = SLOTS_PER_HOST
+) -> DataFrame:
+    """Download the attachments of new items that are not stored yet into files
+    ``out/doc/...``, whatever their size. Returns the attempts, which are added to
+    ``out/attempts``."""
+    h = Harvest.open(spark, root)
+    wanted = h.reconciled.filter(F.col("outcome").isin("pending", "failed")).select("url", "path")
+    attempts = new_scratch_path(spark, "attempts")
+    sinks.download_files(wanted, out, transport, min_interval_s, slots_per_host).drop("content").write.parquet(attempts)
+    spark.read.parquet(attempts).write.mode("append").parquet(f"{out.rstrip('/')}/attempts")
+    return spark.read.parquet(attempts)

@@ -22,7 +22,8 @@ from harvestry.operators import reports as rp
 from harvestry.operators.snapshots import latest_snapshots as latest_snapshots_of
 from harvestry.plans.harvest import Harvest
 from harvestry.plans.pages import PageStore
-from harvestry.session import ship_package
+from harvestry.releases import Releases
+from harvestry.session import new_scratch_path, ship_package
 from harvestry.sources import sheet
 from harvestry.sources.tables import read_fetch_log, read_prior_sheet, read_snapshots, read_stored_files
 
@@ -332,7 +333,6 @@ def search_items_by_keyword(spark, root, term: str = "cion"):
 def build_search_index(spark, root):
     """The word index of titles and abstracts, written sorted by term."""
     from harvestry.operators.publish import search_index
-    from harvestry.session import new_scratch_path
     from harvestry.sinks import write_search_index
 
     return write_search_index(search_index(_harvest(spark, root).items), new_scratch_path(spark, "search-index"))
@@ -396,15 +396,22 @@ def load_prior_sheet(spark, root):
     return sheet.load_prior_sheet(read_prior_sheet(spark, root))
 
 
-def validate_prior_sheet(spark, root):
-    return sheet.validate_prior_sheet(read_prior_sheet(spark, root))
+def validate_prior_sheet(spark, root, releases: Releases | None = None):
+    """Issues of the earlier sheet's rows. Its ``clean`` rows and, apart from them, the
+    ``flagged`` ones are published in ``releases``, by default in a fresh folder."""
+    prior = read_prior_sheet(spark, root)
+    draft = (releases or Releases(spark, new_scratch_path(spark, "checked-sheet"))).draft()
+    for name, rows in zip(("clean", "flagged"), sheet.split_prior_sheet(prior), strict=True):
+        draft.write(name, rows)
+    issues = draft.write("issues", sheet.validate_prior_sheet(prior))
+    draft.commit()
+    return issues
 
 
 # -------------------------------------------------------------- streaming
 
 def snapshot_stream_dedup(spark, root):
     """Stream the captures into a capture table once each; returns the table."""
-    from harvestry.session import new_scratch_path
     from harvestry.streaming import ingest
 
     work = new_scratch_path(spark, "capture-stream")
@@ -417,7 +424,6 @@ def snapshot_stream_dedup(spark, root):
 
 def track_fetch_state(spark, root):
     """Stream the download log into the per-URL fetch state; returns the state."""
-    from harvestry.session import new_scratch_path
     from harvestry.streaming import ingest
 
     work = new_scratch_path(spark, "fetch-state")
@@ -430,7 +436,6 @@ def track_fetch_state(spark, root):
 
 def harvest_stream(spark, root):
     """Run the incremental harvest over the captures as a stream; returns the rows."""
-    from harvestry.session import new_scratch_path
     from harvestry.streaming import harvest as sh
     from harvestry.streaming.ingest import capture_stream
 
@@ -450,7 +455,6 @@ def fetch_pending(spark, root):
     """Fetch what the harvest still needs (pages, then attachments) over HTTP;
     every attempt is a row, failures included."""
     from harvestry.plans.jobs import fetch_pending as run
-    from harvestry.session import new_scratch_path
 
     return run(spark, root, new_scratch_path(spark, "fetches"), min_interval_s=1.0)
 
@@ -459,7 +463,6 @@ def store_attachments(spark, root):
     """Fetch attachments not stored yet and store complete bodies; returns the
     stored paths and sizes."""
     from harvestry.plans.jobs import fetch_and_store
-    from harvestry.session import new_scratch_path
 
     return fetch_and_store(spark, root, new_scratch_path(spark, "store"), min_interval_s=1.0).select(
         "path", "size_bytes", "stored_at"

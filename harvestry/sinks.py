@@ -16,13 +16,13 @@ import uuid
 from collections.abc import Iterable
 from itertools import groupby
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.session import ship_package
-from harvestry.sources.fetch import complete_bodies
+from harvestry.sources.fetch import HttpTransport, Response, complete_bodies, fetch_each
 from harvestry.sources.sheet import to_wide
 
 #: Longest file name of common file systems.
@@ -184,3 +184,46 @@ def store_attachments(fetched: DataFrame, wanted: DataFrame, store: str, as_file
     if as_files_under is not None:
         write_files(stored, as_files_under)
     return stored
+
+
+def _saver(transport, root: str):
+    """Answers a URL by saving its body under each of its paths, if it arrives whole."""
+
+    def save(url: str, paths: Iterable[str]) -> Response:
+        files, base = file_system(root)
+        files.create_dir(base, recursive=True)
+        arriving = f"{base}/.{uuid.uuid4().hex}.tmp"
+        try:
+            with files.open_output_stream(arriving) as out:
+                for piece in transport.stream(url):
+                    if isinstance(piece, Response):
+                        response = piece
+                    else:
+                        out.write(piece)
+            whole = response.declared_bytes in (None, response.received_bytes)
+            if response.status_code == 200 and response.error is None and whole:
+                first, *others = paths
+                for path in others:
+                    with files.open_input_stream(arriving, compression=None) as body:
+                        _publish(files, f"{base}/{path}", iter(lambda: body.read(1 << 20), b""))
+                files.create_dir(posixpath.dirname(f"{base}/{first}"), recursive=True)
+                files.move(arriving, f"{base}/{first}")
+        finally:
+            if files.get_file_info(arriving).type != FileType.NotFound:
+                files.delete_file(arriving)
+        return response
+
+    return save
+
+
+def download_files(
+    wanted: DataFrame, root: str, transport: HttpTransport | None = None, min_interval_s: float = 1.0, slots_per_host: int = 1
+) -> DataFrame:
+    """Download attachments of any size straight into files ``root/{path}``.
+
+    ``wanted`` has url and path; one body may serve several paths. Bodies pass through the
+    workers block by block, and a file appears once its body is complete. Returns the attempts
+    as rows of the fetcher, without content; write them once, since reading them downloads.
+    """
+    urls = wanted.filter("url IS NOT NULL").groupBy("url").agg(F.collect_set("path").alias("paths"))
+    return fetch_each(urls, _saver(transport or HttpTransport(), root), min_interval_s, slots_per_host)

@@ -7,7 +7,7 @@ rate stays bounded; different hosts and slots are fetched in parallel. The
 transport is pluggable: the default speaks HTTP(S) with certificate checks and
 timeouts; tests use an in-process one. Results are rows, failures included,
 never exceptions. A task holds one body at a time; a body is one binary cell,
-so it may have up to 2 GiB.
+so it may have up to 2 GiB. ``sinks.download_files`` takes bodies of any size.
 
 Fetching has side effects, so callers should write the result once (e.g. to the
 fetch log) and read it back rather than recompute it; a retried task may
@@ -20,7 +20,7 @@ import socket
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit, urlunsplit
 
@@ -58,6 +58,7 @@ class Response:
     body: bytes | None = None
     error: str | None = None
     reached_host: bool = True
+    received_bytes: int | None = None
 
 
 class HttpTransport:
@@ -71,78 +72,88 @@ class HttpTransport:
         self.opener = opener
 
     def __call__(self, url: str) -> Response:
+        *blocks, response = self.stream(url)
+        if response.status_code is not None:
+            response.body = b"".join(blocks)
+        return response
+
+    def stream(self, url: str) -> Iterator[bytes | Response]:
+        """The blocks of the body as they arrive, then the response without a body."""
         try:
             with self.opener(sendable(url), timeout=self.timeout_s) as resp:
                 declared = resp.headers.get("Content-Length")
                 declared = int(declared) if declared and declared.isdigit() else None
-                parts, size = [], 0
+                size, error = 0, None
                 try:
-                    while True:
-                        block = resp.read(self.chunk)
-                        if not block:
-                            break
+                    while block := resp.read(self.chunk):
                         size += len(block)
-                        parts.append(block)
+                        yield block
                 except OSError as exc:
-                    return Response(resp.status, resp.geturl(), declared, b"".join(parts), f"incomplete body: {exc}")
-                error = "incomplete body" if declared is not None and size < declared else None
-                return Response(resp.status, resp.geturl(), declared, b"".join(parts), error)
+                    error = f"incomplete body: {exc}"
+                if error is None and declared is not None and size < declared:
+                    error = "incomplete body"
+                yield Response(resp.status, resp.geturl(), declared, error=error, received_bytes=size)
         except urllib.error.HTTPError as exc:
-            return Response(exc.code, exc.geturl(), None, b"")
+            yield Response(exc.code, exc.geturl(), received_bytes=0)
         except urllib.error.URLError as exc:
-            return Response(error=str(exc.reason), reached_host=not isinstance(exc.reason, socket.gaierror))
+            yield Response(error=str(exc.reason), reached_host=not isinstance(exc.reason, socket.gaierror))
         except OSError as exc:
-            return Response(error=str(exc))
+            yield Response(error=str(exc))
 
 
-def _fetch_partition(transport, min_interval_s: float):
+def _fetch_partition(answer: Callable, min_interval_s: float):
     def run(batches):
         last_request = {}
         for pdf in batches:
-            for url, host in zip(pdf["url"], pdf["_slot"]):
+            for url, host, *more in pdf.itertuples(index=False):
                 wait = last_request.get(host, 0.0) + min_interval_s - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 started = pd.Timestamp.now()
                 try:
-                    resp = transport(url)
+                    resp = answer(url, *more)
                 except Exception as exc:  # a transport bug must not stop the other URLs
                     resp = Response(error=f"{type(exc).__name__}: {exc}")
                 if resp.reached_host:
                     last_request[host] = time.monotonic()
                 body = resp.body
-                received = None if body is None else len(body)
+                received = resp.received_bytes if body is None else len(body)
                 row = (url, resp.final_url, started, resp.status_code, resp.declared_bytes, received, body, resp.error)
                 yield pd.DataFrame([row], columns=FETCH_SCHEMA.names)
 
     return run
 
 
-def fetch_urls(urls: DataFrame, transport=None, min_interval_s: float = 1.0, slots_per_host: int = 1) -> DataFrame:
-    """Fetch every distinct URL of ``urls`` (column ``url``) once.
-
-    Each host's URLs are split by a hash of the URL into ``slots_per_host``
-    slots; a slot is fetched by one task, with ``min_interval_s *
-    slots_per_host`` between its requests, so a host still gets at most one
-    request per ``min_interval_s`` on average while a large host's URLs are
-    spread over several tasks.
-    """
+def fetch_each(urls: DataFrame, answer: Callable, min_interval_s: float, slots_per_host: int) -> DataFrame:
+    """One row of ``FETCH_SCHEMA`` per row of ``urls``, from what ``answer`` returns for its url
+    and its further columns. Hosts are spread and spaced as in ``fetch_urls``."""
     from harvestry.session import ship_package
 
     ship_package(urls.sparkSession)
-    transport = transport or HttpTransport()
     slots = max(1, int(slots_per_host))
-    distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
     host = F.lower(F.split(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), "/").getItem(0))
     slot = F.concat(host, F.lit("#"), F.pmod(F.xxhash64("url"), F.lit(slots)).cast("string"))
     parts = max(1, int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = (
-        distinct.withColumn("_slot", slot)
+        urls.withColumn("_slot", slot)
         .repartition(parts, "_slot")
         .sortWithinPartitions("_slot", "url")
-        .select("url", "_slot")
+        .select("url", "_slot", *(c for c in urls.columns if c != "url"))
     )
-    return spread.mapInPandas(_fetch_partition(transport, min_interval_s * slots), FETCH_SCHEMA)
+    return spread.mapInPandas(_fetch_partition(answer, min_interval_s * slots), FETCH_SCHEMA)
+
+
+def fetch_urls(urls: DataFrame, transport=None, min_interval_s: float = 1.0, slots_per_host: int = 1) -> DataFrame:
+    """Fetch every distinct URL of ``urls`` (column ``url``) once.
+
+    Each host's URLs are split by a hash of the URL into ``slots_per_host``
+    slots; a slot is fetched by one task, with ``min_interval_s *
+    slots_per_host`` between its requests, so a host still gets at most one
+    request per ``min_interval_s`` on average while a large host's URLs are
+    spread over several tasks.
+    """
+    distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
+    return fetch_each(distinct, transport or HttpTransport(), min_interval_s, slots_per_host)
 
 
 def complete_bodies(fetched: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def split_prior_sheet(prior_sheet: DataFrame):
     keys = flagged_rows.select(F.col("item_index").alias("indice"), F.col("item_url").alias("url_repo")).distinct()
     clean = prior_sheet.join(keys, ["indice", "url_repo"], "left_anti").distinct()
     flagged = prior_sheet.join(keys, ["indice", "url_repo"], "left_semi")
-    return clean, flagged
+    return clean.select(*prior_sheet.columns), flagged.select(*prior_sheet.columns)
 
 
 # ------------------------------------------------------------------ export

@@ -75,6 +75,39 @@ def test_store_keeps_only_complete_bodies(spark):
     assert spark.read.parquet(f"{work}/store").count() == 2
 
 
+def test_large_bodies_pass_in_blocks(spark, tmp_path):
+    def opener(url, timeout):
+        """A made-up server whose bodies are generated while they are read."""
+        import io
+
+        size = 40_000_000
+
+        class Answer(io.RawIOBase):
+            status, headers, left = 200, {"Content-Length": str(size)}, size if "cut" not in url else size // 2
+
+            def read(self, most):
+                assert 0 < most <= 1 << 16
+                block = b"x" * min(most, self.left)
+                self.left -= len(block)
+                return block
+
+            def geturl(self):
+                return url
+
+        return Answer()
+
+    wanted = [("https://a.example/1", "doc/K_doc_1"), ("https://a.example/1", "doc/J_doc_1"), ("https://a.example/cut", "doc/K_doc_2"), (None, "doc/L_doc_1")]
+    table = spark.createDataFrame(wanted, "url string, path string")
+    rows = {r.url: r for r in sinks.download_files(table, tmp_path.as_uri(), HttpTransport(opener=opener), 0.0).collect()}
+    assert {u: (r.received_bytes, r.error, r.content) for u, r in rows.items()} == {
+        "https://a.example/1": (40_000_000, None, None), "https://a.example/cut": (20_000_000, "incomplete body", None),
+    }
+    assert {str(f.relative_to(tmp_path)): f.stat().st_size for f in tmp_path.rglob("*_doc_*")} == {
+        "doc/K_doc_1": 40_000_000, "doc/J_doc_1": 40_000_000,
+    }
+    assert not list(tmp_path.rglob("*.tmp"))
+
+
 def test_metadata_files(spark):
     work = tempfile.mkdtemp(prefix="meta-", dir="/tmp")
     rows = [("K1", 1, "b|c\r\n"), ("K1", 0, "a\r\n"), ("K2", 0, '""\r\n')]

@@ -1,5 +1,13 @@
-"""Reading and checking the earlier 131-column sheet, on made-up rows."""
+"""Reading and checking the earlier 131-column sheet, on made-up rows and whole folders."""
 
+from collections import Counter
+
+import pytest
+
+import brute
+from conftest import data_dir
+from harvestry.plans import queries
+from harvestry.releases import Releases
 from harvestry.sinks import write_wide_csv
 from harvestry.sources.sheet import CATALOG_DDL, load_prior_sheet, read_catalog, to_wide, validate_prior_sheet
 from harvestry.sources.tables import PRIOR_SHEET_SCHEMA, slot_names
@@ -93,3 +101,16 @@ def test_many_attachments_go_on_in_further_rows(spark, tmp_path):
     back = {r.item_index: r.attachments for r in read_catalog(spark, str(tmp_path / "sheet"), layout="wide").collect()}
     expected = {i: [(k, f"doc/K{i}_doc_{k}") for k in range(1, n + 1)] for i, n in sizes.items()}
     assert {i: [(a.ordinal, a.path) for a in atts] for i, atts in back.items()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flagged_rows_are_kept_apart(spark, tmp_path, folder):
+    root = data_dir(folder)
+    releases = Releases(spark, str(tmp_path))
+    issues = {(r.item_index, r.item_url) for r in queries.validate_prior_sheet(spark, root, releases).collect()}
+    rows = Counter(tuple(r.values()) for r in brute.table(root, "prior_sheet"))
+    clean, flagged = (Counter(map(tuple, releases.read(name).collect())) for name in ("clean", "flagged"))
+    names = list(brute.table(root, "prior_sheet")[0])
+    key = names.index("indice"), names.index("url_repo")
+    assert flagged == Counter({r: n for r, n in rows.items() if (r[key[0]], r[key[1]]) in issues})
+    assert clean == rows - flagged and clean and flagged
