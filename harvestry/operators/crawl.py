@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from harvestry.operators.pages import item_links, listing_offset
 from harvestry.session import scratch_dir
 
+#: Jumps between pages that a search may hold, for each of their links.
+JUMPS_PER_EDGE = 4
+
 
 def pending_page_urls(candidates: DataFrame, latest: DataFrame) -> DataFrame:
     """Item and full-record URLs the crawl met but has no usable capture of.
@@ -38,26 +41,28 @@ def link_edges(latest_pages: DataFrame) -> DataFrame:
     return edges.join(nodes, "dst", "left_semi")
 
 
-def hop_table(edges: DataFrame, hops: int) -> DataFrame:
-    """Shortest distance (at most ``hops`` edges) between every pair of pages
-    joined by such a path: ``src, dst, w``. Built by squaring: each step joins
-    the table with itself, doubling the reach, and keeps the minimum per pair."""
-    table = edges.select("src", "dst", F.lit(1).cast("bigint").alias("w")).distinct().checkpoint(eager=True)
-    reach = 1
-    while reach < hops:
-        a, b = table.alias("a"), table.alias("b")
-        longer = a.join(b, F.col("a.dst") == F.col("b.src")).select(
-            F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.w") + F.col("b.w")).alias("w")
-        )
-        table = (
-            table.unionByName(longer)
-            .filter(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.min("w").alias("w"))
-            .checkpoint(eager=True)
-        )
-        reach *= 2
-    return table
+def chain_depths(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """Fewest hops from the pages of ``start`` (url, depth 0) along ``edges`` (src, dst).
+
+    ``jumps`` leads 1, 2, 4, ... hops on, so the rounds grow with the logarithm of a
+    chain's length. With one link onwards from each page, jumps are never more than pages.
+    In a denser graph they would be, and the search stops early, with the depths that are
+    surely right; ``relax`` finds the others from there.
+    """
+    jumps, hops = edges.select("src", "dst").distinct().checkpoint(eager=True), 1
+    most, reached = JUMPS_PER_EDGE * jumps.count(), start.count()
+    dist = start
+    while True:
+        offers = dist.join(jumps, F.col("url") == F.col("src")).select(F.col("dst").alias("url"), F.col("depth") + hops)
+        dist = dist.union(offers).groupBy("url").agg(F.min("depth").alias("depth")).checkpoint(eager=True)
+        before, reached = reached, dist.count()
+        if reached == before:
+            return dist
+        onwards = jumps.select(F.col("src").alias("dst"), F.col("dst").alias("end"))
+        jumps = jumps.join(onwards, "dst").select("src", F.col("end").alias("dst")).filter("src <> dst").distinct()
+        jumps, hops = jumps.checkpoint(eager=True), 2 * hops
+        if jumps.count() > most:
+            return dist
 
 
 def relax(dist: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,16 +87,14 @@ def relax(dist: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return dist
 
 
-def reachable_pages(latest_pages: DataFrame, listing_hops: int = 16) -> DataFrame:
+def reachable_pages(latest_pages: DataFrame) -> DataFrame:
     """Fewest link hops from the listing page with the smallest offset to every
     captured page it can reach.
 
-    Long paths run through chains of listing pages, so distances between
-    listing pages are first found over a table of shortcuts of up to
-    ``listing_hops`` hops (one round per ``listing_hops`` levels instead of one
-    per level); a final relaxation over all edges then reaches item and
-    full-record pages and corrects anything the listing-only step could not
-    see. The result is the exact breadth-first depth.
+    Long paths run through chains of listing pages, whose depths ``chain_depths`` finds in
+    few rounds. A relaxation over all edges then reaches item and full-record pages and
+    corrects anything that the first step could not see. The result is the exact
+    breadth-first depth.
     """
     spark = latest_pages.sparkSession
     scratch_dir(spark)
@@ -106,7 +109,7 @@ def reachable_pages(latest_pages: DataFrame, listing_hops: int = 16) -> DataFram
     )
     seed = offsets.agg(F.min_by("url", F.struct("off", "url")).alias("url")).filter(F.col("url").isNotNull())
     start = seed.select("url", F.lit(0).cast("bigint").alias("depth")).checkpoint(eager=True)
-    near = relax(start, start, hop_table(between_listings, listing_hops))
+    near = chain_depths(start, between_listings)
     weighted = edges.select("src", "dst", F.lit(1).cast("bigint").alias("w"))
     dist = relax(near, near, weighted)
     return dist.join(kinds, "url").select("url", "page_type", "depth")

@@ -22,10 +22,12 @@ def is_outage(final_url: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Colu
 
 
 def usable_captures(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Captures with real content: status 200, some HTML, not the maintenance page."""
+    """Captures with real content: status 200, some HTML, not the maintenance page.
+    A table without the pages tells by ``has_html`` which captures have one."""
+    filled = F.col("has_html") if "has_html" in snapshots.columns else F.col("html").isNotNull()
     return snapshots.filter(
         (F.col("http_status") == 200)
-        & F.col("html").isNotNull()
+        & filled
         & (F.col("final_url") != F.lit(profile.maintenance_url))
     )
 
@@ -62,6 +64,12 @@ def distinct_captures(snapshots: DataFrame, columns) -> DataFrame:
     return snapshots.select(*columns).dropDuplicates(["capture_id"])
 
 
+def without_pages(snapshots: DataFrame) -> DataFrame:
+    """Every capture once, with ``has_html`` in place of its page."""
+    columns = ("capture_id", "url", "final_url", "http_status", "fetched_at", "ingested_at", "has_html")
+    return distinct_captures(snapshots.withColumn("has_html", F.col("html").isNotNull()), columns)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for tests of the
 # functions above.
 LATEST_SNAPSHOTS_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.operators.extract import parse_pages
-from harvestry.operators.snapshots import latest_per_url, page_type, usable_captures
+from harvestry.operators.snapshots import latest_per_url, page_type, usable_captures, without_pages
 from harvestry.profiles import DEFAULT_PROFILE, SiteProfile
 from harvestry.session import arrow_batch_rows, new_scratch_path
 from harvestry.sources.tables import (
@@ -43,30 +43,36 @@ def input_state(spark: SparkSession, root: str) -> tuple:
     return tuple(state)
 
 
-def with_latest(parsed: DataFrame, captures: DataFrame | None = None) -> DataFrame:
-    """``parsed`` with ``is_latest``, which marks the newest capture of each URL. The
-    ``captures`` that it comes from may tell so without being parsed first."""
-    lean = (parsed if captures is None else captures).select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
+def with_latest(parsed: DataFrame, captures: DataFrame) -> DataFrame:
+    """``parsed`` with ``is_latest``, which marks the newest of ``captures`` for each URL."""
+    lean = captures.select("capture_id", "url", "final_url", "fetched_at", "ingested_at")
     latest = latest_per_url(lean, columns=("capture_id",)).select("capture_id", F.lit(True).alias("is_latest"))
     return parsed.join(latest, "capture_id", "left").withColumn("is_latest", F.coalesce(F.col("is_latest"), F.lit(False)))
 
 
 class PageStore:
-    """Input tables of one harvest folder, and their parsed pages."""
+    """Input tables of one harvest folder, and their parsed pages. With the store of an
+    ``earlier`` state of the folder, only the capture files added since are parsed."""
 
-    def __init__(self, spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE):
+    def __init__(
+        self, spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE, earlier: PageStore | None = None
+    ):
         self.spark = spark
         self.root = root
         self.profile = profile
+        self.earlier = earlier
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE) -> "PageStore":
-        """The store of ``root`` for this Spark application, parsed once for each state
-        of its input tables."""
-        key = (spark.sparkContext.applicationId, root, profile, input_state(spark, root))
-        if key not in _STORES:
-            _STORES[key] = cls(spark, root, profile)
-        return _STORES[key]
+        """The store of ``root`` for this Spark application, renewed whenever its input
+        tables have changed."""
+        key, state = (spark.sparkContext.applicationId, root, profile), input_state(spark, root)
+        before, store = _STORES.get(key, (None, None))
+        if before != state:
+            # A store that never parsed anything has nothing to go on from.
+            store = cls(spark, root, profile, store if store and "parsed" in vars(store) else None)
+            _STORES[key] = state, store
+        return store
 
     # -- raw inputs
     @property
@@ -85,15 +91,43 @@ class PageStore:
     def stored_files(self) -> DataFrame:
         return read_stored_files(self.spark, self.root)
 
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    @cached_property
+    def capture_list(self) -> DataFrame:
+        """Every capture once, without its page. Whoever needs no fields of a page reads
+        this instead of the far larger capture table."""
+        return self._kept(without_pages(self.snapshots), "captures")
+
+    @cached_property
+    def capture_files(self) -> DataFrame:
+        """The files of the capture table, with their sizes and times."""
+        facts = ("file_path", "file_size", "file_modification_time")
+        return self._kept(self.snapshots.select(*[F.col(f"_metadata.{fact}") for fact in facts]).distinct(), "capture-files")
+
     # -- parsed pages
+    def to_parse(self) -> tuple[DataFrame, DataFrame | None]:
+        """Captures to parse, and the pages that were parsed before. If an earlier file has
+        changed or gone, everything is parsed again."""
+        files, earlier = self.capture_files, self.earlier
+        if earlier is None or not earlier.capture_files.exceptAll(files).isEmpty():
+            return self.snapshots, None
+        added = [row.file_path for row in files.exceptAll(earlier.capture_files).collect()]
+        return self.snapshots.filter(F.col("_metadata.file_path").isin(added)), earlier.parsed
+
     def build_parsed(self) -> DataFrame:
         """Plan of the parsed table: every distinct usable capture, parsed, with
         ``is_latest`` marking the newest usable capture of each URL."""
-        usable = usable_captures(self.snapshots, self.profile).withColumn(
-            "page_type", page_type(F.col("url"), self.profile)
-        )
+        captures, known = self.to_parse()
+        usable = usable_captures(captures, self.profile).withColumn("page_type", page_type(F.col("url"), self.profile))
         parsed = parse_pages(usable, self.profile).dropDuplicates(["capture_id"])
-        return with_latest(parsed, usable)
+        if known is not None:
+            # Copies are dropped after parsing: pages are too large to shuffle.
+            parsed = known.drop("is_latest").unionByName(parsed.join(known.select("capture_id"), "capture_id", "left_anti"))
+        return with_latest(parsed, usable_captures(self.capture_list, self.profile))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -101,6 +135,7 @@ class PageStore:
         with arrow_batch_rows(self.spark, PAGES_PER_BATCH):
             parsed = self.build_parsed()
             parsed.write.partitionBy("page_type").parquet(path)
+        self.earlier = None
         # Without any usable page there are no files to take a schema from.
         return self.spark.read.schema(parsed.schema).parquet(path)
 
@@ -120,31 +155,33 @@ class GrownStore(PageStore):
     """An earlier store with further captures, download attempts and stored files. Only the
     new captures are parsed; a capture that the store has already counts once."""
 
-    def __init__(self, earlier: PageStore, captures: DataFrame, attempts: DataFrame, files: DataFrame):
-        super().__init__(earlier.spark, earlier.root, earlier.profile)
-        self.earlier, self.captures, self.attempts, self.files = earlier, captures, attempts, files
+    def __init__(self, base: PageStore, captures: DataFrame, attempts: DataFrame, files: DataFrame):
+        super().__init__(base.spark, base.root, base.profile)
+        self.base, self.captures, self.attempts, self.files = base, captures, attempts, files
 
     @property
     def snapshots(self) -> DataFrame:
-        return self.earlier.snapshots.unionByName(self.captures)
+        return self.base.snapshots.unionByName(self.captures)
 
     @property
     def prior_sheet(self) -> DataFrame:
-        return self.earlier.prior_sheet
+        return self.base.prior_sheet
 
     @property
     def fetch_log(self) -> DataFrame:
-        return self.earlier.fetch_log.unionByName(self.attempts)
+        return self.base.fetch_log.unionByName(self.attempts)
 
     @property
     def stored_files(self) -> DataFrame:
-        return self.earlier.stored_files.unionByName(self.files)
+        return self.base.stored_files.unionByName(self.files)
 
-    def build_parsed(self) -> DataFrame:
-        known = self.earlier.parsed.drop("is_latest")
-        usable = usable_captures(self.captures, self.profile).join(known.select("capture_id"), "capture_id", "left_anti")
-        new = parse_pages(usable.withColumn("page_type", page_type(F.col("url"), self.profile)), self.profile)
-        return with_latest(known.unionByName(new.dropDuplicates(["capture_id"])))
+    @cached_property
+    def capture_list(self) -> DataFrame:
+        both = self.base.capture_list.unionByName(without_pages(self.captures))
+        return self._kept(both.dropDuplicates(["capture_id"]), "captures")
+
+    def to_parse(self) -> tuple[DataFrame, DataFrame | None]:
+        return self.captures, self.base.parsed
 
 
 class TableStore(PageStore):
@@ -152,7 +189,7 @@ class TableStore(PageStore):
 
     def __init__(self, parsed: DataFrame, fetch_log: DataFrame, stored_files: DataFrame, profile: SiteProfile = DEFAULT_PROFILE):
         super().__init__(parsed.sparkSession, "", profile)
-        self.parsed = with_latest(parsed)
+        self.parsed = with_latest(parsed, parsed)
         self._tables = fetch_log, stored_files
 
     @property

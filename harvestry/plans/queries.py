@@ -42,7 +42,7 @@ def _store(spark: SparkSession, root: str) -> PageStore:
 
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Latest usable capture of every requested URL, with its page type."""
-    return latest_snapshots_of(read_snapshots(spark, root)).select(
+    return latest_snapshots_of(_store(spark, root).capture_list).select(
         "url", "capture_id", "final_url", "fetched_at", "page_type"
     )
 
@@ -73,7 +73,7 @@ def listing_coverage_gaps(spark, root):
 
 
 def approx_distinct_captured_urls_per_day(spark, root):
-    return cap.approx_distinct_captured_urls_per_day(read_snapshots(spark, root))
+    return cap.approx_distinct_captured_urls_per_day(_store(spark, root).capture_list)
 
 
 def listing_offsets(spark, root):

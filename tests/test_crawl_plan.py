@@ -1,6 +1,10 @@
 """The listing walk and the link graph."""
 
-from harvestry.operators.crawl import listing_pages
+import pytest
+from pyspark.sql import functions as F
+
+from harvestry.operators.crawl import chain_depths, listing_pages, relax
+from harvestry.session import scratch_dir
 
 TEMPLATE = "https://repo.example.org/browse?type=title&rpp=20&offset={offset}"
 
@@ -21,3 +25,16 @@ def test_snapshots_in_json(spark, tmp_path):
     read_snapshots(spark, root).drop("html").write.json(str(tmp_path / "snapshots.json"))
     back = read_snapshots(spark, str(tmp_path), fmt="json")
     assert back.count() == read_snapshots(spark, root).count()
+
+
+@pytest.mark.parametrize("onwards", [1, 9])
+def test_depths_along_chains_and_dense_listings(spark, onwards):
+    """Page i links to the next pages and back to the one before it."""
+    scratch_dir(spark)
+    last = 70
+    links = [(str(i), str(j)) for i in range(last) for j in (*range(i + 1, min(i + onwards, last) + 1), i - 1) if j >= 0]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    start = spark.createDataFrame([("0", 0)], "url string, depth long")
+    near = chain_depths(start, edges)
+    found = relax(near, near, edges.withColumn("w", F.lit(1).cast("long")))
+    assert {int(r.url): r.depth for r in found.collect()} == {i: -(-i // onwards) for i in range(last + 1)}

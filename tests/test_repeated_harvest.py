@@ -6,6 +6,7 @@ import tempfile
 
 from test_harvest_scenarios import browse, capture, full, handle, item, listing, t, write_site
 
+from harvestry.plans import pages
 from harvestry.plans import queries as q
 from harvestry.plans.jobs import run_harvest
 from harvestry.sources.tables import FETCH_LOG_SCHEMA, STORED_FILES_SCHEMA
@@ -44,3 +45,30 @@ def test_later_pages_get_free_indexes_and_keys(spark):
 def test_only_outages_give_no_rows(spark):
     root = write_site([capture(1, browse(0), "<p>down</p>", t(1), status=503)])
     assert q.harvest_catalog(spark, root).count() == 0
+
+
+def test_only_added_capture_files_are_parsed(spark, monkeypatch):
+    parsed, parse = [], pages.parse_pages
+
+    def counting(captures, profile):
+        parsed.append(captures.count())
+        return parse(captures, profile)
+
+    monkeypatch.setattr(pages, "parse_pages", counting)
+    first = [capture(1, browse(0), listing(0, [1]), t(1)), capture(2, handle(1), item("A"), t(2))]
+    root = write_site(first)
+    os.rename(f"{root}/snapshots.parquet", f"{root}/first.parquet")
+    os.mkdir(f"{root}/snapshots.parquet")
+    shutil.copy(f"{root}/first.parquet", f"{root}/snapshots.parquet/a.parquet")
+    assert [r.title for r in q.item_titles(spark, root).collect()] == ["A"]
+    # The same page again with another title.
+    later = f"{write_site([capture(3, handle(1), item('B'), t(3))])}/snapshots.parquet"
+    shutil.copy(later, f"{root}/snapshots.parquet/b c.parquet")
+    assert [r.title for r in q.item_titles(spark, root).collect()] == ["B"]
+    assert parsed == [2, 1]
+    shutil.copy(f"{write_site(first[:1])}/snapshots.parquet", f"{root}/snapshots.parquet/d.parquet")
+    assert pages.PageStore.open(spark, root).parsed.count() == 3
+    # A file that is replaced makes what was read from it worthless.
+    shutil.copy(f"{write_site(first[:1])}/snapshots.parquet", f"{root}/snapshots.parquet/a.parquet")
+    assert pages.PageStore.open(spark, root).parsed.count() == 2
+    assert parsed == [2, 1, 1, 3]
