@@ -6,9 +6,10 @@
    joined to the smallest class of that key, never to each other, and the connected
    groups of these edges hold every pair that the sketches propose.
 3. Each group gets its members' full shingle sets and links those whose exact Jaccard
-   similarity reaches the threshold. A member is compared with all others at once, and
-   members that already hang together need no further comparison. Groups with many
-   shingles are cut into blocks, and every two blocks meet in a task of their own.
+   similarity reaches the threshold. A member is compared with those that share one of
+   its rarest shingles, and members that already hang together need no further comparison.
+   Groups with many shingles are first taken apart by the same rule. What still is too
+   large for one task is cut into blocks, and every two blocks meet in a task of their own.
 4. The links' connected components are the duplicate groups.
 
 A pair at the threshold is missed with a probability of ``(1 - s**rows)**bands``: about
@@ -31,6 +32,8 @@ from harvestry.llm.words import hashed_words, mix, shingles
 BANDS, ROWS = 40, 6
 #: Shingles of one block: 8 bytes each in memory.
 BLOCK_SHINGLES = 2_000_000
+#: Counters that tell rare shingles from frequent ones; several shingles share each.
+COUNTERS = 2**18
 
 
 def _sketched(width: int, bands: int, rows: int):
@@ -72,29 +75,57 @@ def _sets(width: int):
     return run
 
 
+def _telling(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's elements, in an order that all sets share, suffice to meet any
+    set that is ``percent`` alike: that has at least this share of the set's elements, so
+    it cannot miss all of these."""
+    return size - -(-percent * size // 100) + 1
+
+
 def link_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the position of a set that stands for its linked group: sets are
-    linked if ``100 * |intersection| >= percent * |union|``, directly or through others."""
+    linked if ``100 * |intersection| >= percent * |union|``, directly or through others.
+
+    A set is compared with those that share one of its rarest elements, so passages that
+    all sets have in common cost nothing."""
     n = len(sets)
     group = np.arange(n)
     size = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(size)[:-1]])
-    values, element = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(size)])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(n), size)
+    # Every set's elements, rarest first.
+    element = element[np.lexsort((element, times[element], owner))]
+    rare = np.arange(len(element)) - starts[owner] < _telling(size, percent)[owner]
+    by_element = np.argsort(element[rare], kind="stable")
+    holder = owner[rare][by_element]
+    bounds = np.searchsorted(element[rare][by_element], np.arange(len(times) + 1))
+    mark = np.zeros(len(times), dtype=np.int32)
     compared = np.zeros(n, dtype=bool)
     while True:
         # Whoever is outside the largest group must be compared with everyone once.
-        largest = np.bincount(group, minlength=n).argmax()
-        open_ = np.flatnonzero(~compared & (group != largest))
+        hub = np.flatnonzero(group == np.bincount(group, minlength=n).argmax())[0]
+        open_ = np.flatnonzero(~compared & (group != group[hub]))
         if not len(open_):
             return group
-        one = open_[0]
-        compared[one] = True
-        mark = np.zeros(len(values), dtype=np.int64)
-        mark[element[starts[one] : starts[one] + size[one]]] = 1
-        common = np.add.reduceat(mark[element], starts)
-        near = 100 * common >= percent * (size + size[one] - common)
-        joined = np.isin(group, group[near])
-        group[joined] = group[joined].min()
+        for one in open_:
+            if group[one] == group[hub]:
+                continue
+            compared[one] = True
+            own = element[starts[one] : starts[one + 1]]
+            met = [holder[bounds[e] : bounds[e + 1]] for e in own[: _telling(size[one], percent)]]
+            others = np.unique(np.concatenate(met))
+            others = others[group[others] != group[one]]
+            if not len(others):
+                continue
+            mark[own] = 1
+            first = np.concatenate([[0], np.cumsum(size[others])])
+            at = np.arange(first[-1]) + np.repeat(starts[others] - first[:-1], size[others])
+            common = np.add.reduceat(mark[element[at]], first[:-1])
+            mark[own] = 0
+            near = 100 * common >= percent * (size[one] + size[others] - common)
+            joined = np.isin(group, np.append(group[others[near]], group[one]))
+            group[joined] = group[joined].min()
 
 
 def _links(percent: int):
@@ -131,18 +162,72 @@ def _links(percent: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Groups of classes connected by shared band keys: (id, component, n_shingles)."""
-    keys = classes.select("id", F.explode("bands").alias("key"))
+def _slot(element: np.ndarray) -> np.ndarray:
+    return (element % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        element = np.frombuffer(b"".join(batch["shingles"].to_pylist()), dtype=np.uint64)
+        total += np.bincount(_slot(element), minlength=COUNTERS)
+    slot = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "times"])
+
+
+def _rarest(times: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for one, component, members in zip(*(batch[c].to_pylist() for c in ("id", "component", "shingles")), strict=True):
+                element = np.frombuffer(members, dtype=np.uint64)
+                rare = element[np.lexsort((element, times[_slot(element)]))][: _telling(len(element), percent)]
+                keys.append(mix(rare ^ np.uint64(component % 2**64)))
+                ids.append(np.full(len(rare), one))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
+
+    return run
+
+
+def _connected(keys: DataFrame) -> DataFrame:
+    """Groups (id, component) of ids that are connected by shared keys."""
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
     pairs = keys.join(hubs.select("key", "hub"), "key").filter("id <> hub").select("id", "hub").distinct()
     near = components(pairs, "id", "hub")
-    roots = near.select(F.col("component").alias("id"), "component").distinct()
-    return near.unionByName(roots).join(classes.select("id", "n_shingles"), "id")
+    return near.unionByName(near.select(F.col("component").alias("id"), "component").distinct())
+
+
+def _member_sets(lean: DataFrame, near: DataFrame, width: int) -> DataFrame:
+    members = lean.withColumnRenamed("doc_id", "id").join(maybe_broadcast(near.select("id", "component")), "id")
+    return members.mapInArrow(_sets(width), "id long, component long, shingles binary")
+
+
+def _blocks(near: DataFrame, size: int) -> DataFrame:
+    """The groups too large for one task, and the number of blocks that each is cut into."""
+    return near.groupBy("component").agg(F.ceil(F.sum("n_shingles") / F.lit(size)).alias("blocks")).filter("blocks > 1")
+
+
+def _separated(lean: DataFrame, near: DataFrame, crowded: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near`` with its ``crowded`` groups taken apart: only sets that share one of their
+    rarest shingles can be alike. Texts that merely follow one template come apart here."""
+    crowded = maybe_broadcast(crowded.select("component"))
+    inside = written(near.join(crowded, "component", "left_semi"), "crowded")
+    sets = _member_sets(lean, inside, width)
+    times = np.zeros(COUNTERS, dtype=np.int64)
+    for slot, n in sets.mapInArrow(_frequencies, "slot long, times long").groupBy("slot").agg(F.sum("times")).collect():
+        times[slot] = n
+    keys = written(sets.mapInArrow(_rarest(times, percent), "id long, key long"), "rare-shingles")
+    apart = _connected(keys).join(inside.select("id", "n_shingles"), "id")
+    return near.join(crowded, "component", "left_anti").unionByName(apart)
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    bands: int = BANDS,
+    rows: int = ROWS,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """One row per document (doc_id, n_shingles, component_id, kept).
 
@@ -161,14 +246,17 @@ def near_duplicates(
     classes = sketched.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
     classes = written(classes, "classes")
 
-    near = written(_candidates(classes), "candidates")
-    blocks = near.groupBy("component").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
-    members = lean.withColumnRenamed("doc_id", "id").join(maybe_broadcast(near.select("id", "component")), "id")
-    sets = members.mapInArrow(_sets(width), "id long, component long, shingles binary")
+    near = _connected(classes.select("id", F.explode("bands").alias("key")))
+    near = written(near.join(classes.select("id", "n_shingles"), "id"), "candidates")
+    blocks = written(_blocks(near, block_shingles), "blocks")
+    if not blocks.isEmpty():
+        near = written(_separated(lean, near, blocks, width, percent), "candidates")
+        blocks = written(_blocks(near, block_shingles), "blocks")
+    sets = _member_sets(lean, near, width)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = (
-        sets.join(maybe_broadcast(blocks.filter("blocks > 1")), "component", "left")
+        sets.join(maybe_broadcast(blocks), "component", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
         .withColumn("own", own)
         .withColumn("other", other)

@@ -18,7 +18,7 @@ from harvestry.llm import personal_data, warc
 from harvestry.llm.decontaminate import contaminated, without_contaminated
 from harvestry.llm.exact_search import exact_top_k
 from harvestry.llm.license_scan import license_labels
-from harvestry.llm.near_duplicates import link_members, near_duplicates
+from harvestry.llm.near_duplicates import BLOCK_SHINGLES, link_members, near_duplicates
 from harvestry.llm.personal_data import sanitise
 from harvestry.llm.pieces import encode_documents
 from harvestry.llm.preferences import format_preferences
@@ -47,12 +47,16 @@ def edited(rng, words, share):
     return [f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in words]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 400])
+def test_near_duplicates_equal_brute_force(spark, block_shingles):
     rng = random.Random(1)
     texts = [None, "", " \n", "one", "ONE", "one two", "a b a b a b", "B a\tb a"]
     for _ in range(12):
         base = words_of(rng, rng.choice([6, 40, 300]))
         texts += [" ".join(edited(rng, base, rng.choice([0, 0.02, 0.06, 0.12]))) for _ in range(8)]
+    # Half of each of these is one common passage.
+    form = words_of(rng, 60)
+    texts += [" ".join(form + words_of(rng, 30)) for _ in range(20)]
     sets = []
     for text in texts:
         w = (text or "").lower().split()
@@ -63,7 +67,7 @@ def test_near_duplicates_equal_brute_force(spark):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs(spark, texts), 2).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs(spark, texts), 2, block_shingles=block_shingles).collect()}
     assert got == {i: (len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, component, strict=True))}
 
 
@@ -72,6 +76,23 @@ def test_members_link_through_others():
     assert link_members(chain, 80).tolist() == [0, 0, 0, 0, 4]
 
 
+def test_members_equal_all_pairs():
+    rng = np.random.default_rng(1)
+    for _ in range(100):
+        common = np.arange(rng.integers(1, 30))
+        sets = []
+        for _ in range(12):
+            kept = common[rng.random(len(common)) > rng.choice([0, 0.1, 0.2])]
+            sets.append(np.union1d(kept, rng.integers(1000, 10**6, 1 + rng.integers(4))).astype(np.uint64))
+        group = list(range(len(sets)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
+                    low, high = sorted((group[i], group[j]))
+                    group = [low if g == high else g for g in group]
+        assert link_members(sets, 80).tolist() == group
+
+
 def test_contained_items_are_found_in_long_texts(spark):
     rng = random.Random(2)
     items = [" ".join(words_of(rng, n)) for n in (15, 30, 200)] + [None, "", "two words"]
