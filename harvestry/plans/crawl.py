@@ -19,7 +19,7 @@ from harvestry.operators.ordering import number_in_order
 from harvestry.operators.pages import item_links
 from harvestry.operators.snapshots import page_type, usable_captures
 from harvestry.plans.harvest import Harvest
-from harvestry.plans.pages import PAGES_PER_BATCH, TableStore
+from harvestry.plans.pages import PAGES_PER_BATCH, TableStore, written
 from harvestry.plans.publish import publish
 from harvestry.profiles import DEFAULT_PROFILE, SiteProfile
 from harvestry.releases import Releases
@@ -66,15 +66,20 @@ class Crawl:
     def _pages(self, kind: str) -> DataFrame:
         return self.releases.read("pages").filter(F.col("page_type") == kind)
 
-    def _round(self, kind: str, urls: DataFrame) -> bool:
-        """Request up to ``round_urls`` of ``urls`` that nobody has requested; False if none is left."""
-        draft = self.releases.draft()
+    def _request_all(self, kind: str, urls: DataFrame) -> None:
+        """Request those of ``urls`` that nobody has requested, in rounds. They are listed once,
+        in order of URL, so that each round reads only its own part of the list."""
         asked = self.requests
-        new = urls.filter(F.col("url").isNotNull()).distinct().join(asked.select("url"), "url", "left_anti").limit(self.round_urls)
-        numbered = number_in_order(new, ["url"], asked.count() + 1, "request_id")
-        requests = draft.write("requests", numbered.select("url", F.lit(kind).alias("kind"), "request_id"), add=True)
-        if requests.isEmpty():
-            return False
+        new = urls.filter(F.col("url").isNotNull()).distinct().join(asked.select("url"), "url", "left_anti")
+        first = asked.count() + 1
+        listed = written(number_in_order(new, ["url"], first, "request_id").select("url", F.lit(kind).alias("kind"), "request_id"), "to-request")
+        for start in range(first, first + listed.count(), self.round_urls):
+            self._round(kind, listed.filter(F.col("request_id").between(start, start + self.round_urls - 1)))
+
+    def _round(self, kind: str, urls: DataFrame) -> None:
+        """Request ``urls`` (url, kind, request_id) and publish the answers."""
+        draft = self.releases.draft()
+        requests = draft.write("requests", urls, add=True)
         # A round has a bounded number of URLs, so they may be broadcast.
         answers = self.fetch(requests.select("url", "kind")).join(F.broadcast(requests.select("url", "request_id")), "url")
         if kind == "attachment":
@@ -89,15 +94,13 @@ class Crawl:
             with arrow_batch_rows(self.spark, PAGES_PER_BATCH):
                 draft.write("pages", parse_pages(usable, self.profile), add=True)
         draft.commit()
-        return True
 
     def run(self) -> None:
         """Crawl until nothing is pending, then store the attachments under their paths and
         publish the catalog with all that belongs to it."""
         ship_package(self.spark)
         for kind, urls in self._named():
-            while self._round(kind, urls()):
-                pass
+            self._request_all(kind, urls())
         if self.releases.read("catalog") is None:
             publish(self.harvest(), self.releases)
         paths = self.releases.read("attachments").filter(F.col("url").isNotNull()).select("url", "path")

@@ -53,6 +53,12 @@ def test_crawl_until_nothing_is_pending(spark, tmp_path):
         crawl.run()
         urls = [u for own in asked for u in own]
         assert len(urls) == len(set(urls)) == 9 and all(len(own) <= 2 for own in asked)
+        if broken_after is None:
+            # Each kind is asked for in order of URL, so a round needs only one stretch of the site.
+            kinds = {r.url: r.kind for r in crawl.report().collect()}
+            for kind in set(kinds.values()):
+                rounds = [own for own in asked if kinds[own[0]] == kind]
+                assert all(max(a) < min(b) for a, b in zip(rounds, rounds[1:]))
         found = {tuple(r) for r in crawl.report().collect()}
         catalog = {(r.item_index, r.title, r.storage_key, len(r.attachments)) for r in releases.read("catalog").collect()}
         files = {(r.path, bytes(r.content)) for r in releases.read("stored_files").collect()}
