@@ -36,3 +36,14 @@ def test_one_text_is_one_node_and_a_comment_parts_two():
 def test_deeply_nested_pages_are_read():
     root = parse("<div>" * 5000 + "x")
     assert visible_text(root) == stripped_text(root) == "x"
+
+
+def test_plainly_and_otherwise_written_tags_give_the_same_tree():
+    page = "<DIV class={q}a b{q} ID={q}1{q}><p>one<p class={q}a{q}>two</P><script>if (a<b) {{ '</p>' }}</script><br>three</DIV>"
+
+    def tree(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, node.classes, [tree(c) for c in node.children])
+
+    plain, other = (parse(page.format(q=q)) for q in ('"', "'"))
+    assert tree(plain) == tree(other)
+    assert visible_text(plain) == "one\ntwo\nthree"
