@@ -65,7 +65,7 @@ class Draft:
         the rows as written."""
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.releases.base}/{folder}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         earlier = self.tables[table]["folders"] if add and table in self.tables else []
         self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
