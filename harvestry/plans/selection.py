@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from harvestry.operators.publish import terms
 from harvestry.operators.reports import issued_year
 from harvestry.plans.harvest import Harvest
-from harvestry.session import new_scratch_path, ship_package
+from harvestry.session import arrow_batch_rows, new_scratch_path, ship_package
 from harvestry.sinks import write_bibliography, write_files
 
+#: Items whose texts a Python worker folds at once: it holds every abstract several times.
+ITEMS_PER_BATCH = 500
+
 
 @dataclass(frozen=True)
 class Request:
@@ -82,7 +85,9 @@ def deliver(harvest: Harvest, request: Request, target: str) -> DataFrame:
     """
     spark = harvest.spark
     path = new_scratch_path(spark, "selection")
-    selected_items(harvest.items, harvest.issued_dates, request).join(harvest.bibliography, "item_index").write.parquet(path)
+    items, dates, records = harvest.items, harvest.issued_dates, harvest.bibliography
+    with arrow_batch_rows(spark, ITEMS_PER_BATCH):
+        selected_items(items, dates, request).join(records, "item_index").write.parquet(path)
     selected = spark.read.parquet(path)
     files = harvest.store.stored_files
     documents = documents_of(selected, harvest.reconciled, files)

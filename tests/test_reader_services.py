@@ -13,12 +13,14 @@ import brute
 from conftest import data_dir
 from harvestry.functions.page_fields import page_fields
 from harvestry.operators.history import RECORD, records_at
+from harvestry.plans import selection
 from harvestry.plans.harvest import Harvest
 from harvestry.plans.history import extend_history, item_history
 from harvestry.plans.selection import Request, deliver, deliver_selection
 from harvestry.plans.storage import compact, compact_attachment_store, stored_files
 from harvestry.profiles import DEFAULT_PROFILE
 from harvestry.releases import Releases
+from harvestry.session import arrow_batch_rows
 from harvestry.sources.tables import STORED_FILES_SCHEMA, read_snapshots, read_stored_files
 
 FOLDERS = ["sf0.001", "odd"]
@@ -158,3 +160,17 @@ def test_delivered_selection(spark, tmp_path, folder):
         and year(x) is not None
     )
     assert delivered(deliver(harvest, request, str(tmp_path / "some"))) == some
+
+
+def test_texts_of_a_selection_are_folded_in_small_batches(spark, monkeypatch):
+    sizes, select = [], selection.selected_items
+
+    def selected(items, dates, request):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return select(items, dates, request)
+
+    monkeypatch.setattr(selection, "selected_items", selected)
+    with arrow_batch_rows(spark, 10_000):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+        deliver_selection(spark, data_dir("sf0.001"))
+    assert sizes == [selection.ITEMS_PER_BATCH]
