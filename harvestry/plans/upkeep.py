@@ -10,7 +10,7 @@ from harvestry.operators import repair
 from harvestry.operators import responses as rs
 from harvestry.operators.crawl import pending_page_urls
 from harvestry.plans.harvest import Harvest
-from harvestry.plans.pages import GrownStore, PageStore
+from harvestry.plans.pages import GrownStore, PageStore, written
 from harvestry.plans.publish import publish
 from harvestry.releases import Releases
 from harvestry.session import new_scratch_path, ship_package
@@ -35,7 +35,7 @@ def take_in(spark: SparkSession, root: str, releases: Releases, responses: DataF
     stored under the paths that have no file yet. Of earlier items only the attachments'
     outcomes change. One release shows all of it; the same responses again change nothing.
     """
-    responses = responses.dropDuplicates(["response_id"])
+    responses = written(responses.dropDuplicates(["response_id"]), "responses")
     captures, new_captures = _grown(releases, "captures", rs.as_captures(responses), "capture_id")
     attempts, new_attempts = _grown(releases, "fetch_log", rs.as_attempts(responses), "attempt_id")
     base = PageStore.open(spark, root)
